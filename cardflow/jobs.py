@@ -174,3 +174,51 @@ def arbitrage_band_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def set_rarity_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.set_rarity_valuation(_lazy(spark, source_dir).stage_card_sets)
+
+
+# -- reports and quality ----------------------------------------------------------------
+
+def ingestion_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.ingestion_run_summary(landing.read_table(spark, source_dir, landing.ENVELOPES))
+
+
+def duplicate_envelope_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.duplicate_envelope_ids(landing.read_table(spark, source_dir, landing.ENVELOPES))
+
+
+def unknown_ban_status_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    ids = [s for s, _ in lookups.BAN_STATUSES]
+    return reports.unknown_ban_status_values(_lazy(spark, source_dir).stage_card_banlists, ids)
+
+
+def orphan_archetype_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = _stored(spark, source_dir, "orphan_archetype_keys", store_observations=False)
+    return reports.orphan_archetype_keys(p.stage_cards, p.ref_archetypes)
+
+
+def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.not_null_violations(_lazy(spark, source_dir).stage_cards)
+
+
+def landing_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _lazy(spark, source_dir).landing_quality()
+
+
+def flat_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, source_dir, "flat_quality_report").flat_quality()
+
+
+def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, source_dir, "silver_quality_report").silver_quality()
+
+
+def dimension_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, source_dir, "dimension_quality_report").dimension_quality()
+
+
+def fact_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, source_dir, "fact_quality_report").fact_quality()
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _stored(spark, source_dir, "quality_report").quality()

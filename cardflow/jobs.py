@@ -13,11 +13,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardflow.plans import dimensions, facts, history, reports, staging
+from cardflow.operators.incremental import rows_after_high_water, upsert_by_key
+from cardflow.plans import builds, dimensions, facts, flat, history, ingest, reports, staging
 from cardflow.plans.flat import MarketMock
 from cardflow.plans.pipeline import DEFAULT_AS_OF, Pipeline
 from cardflow.sources import landing, lookups
 from cardflow.storage import TableStore, new_run_dir
+from cardflow.streaming import landing_flatten, response_ingest, snapshot_apply
 
 # The processing time of the single-run history fold, and the run it folds.
 LATEST_RUN_TS = datetime(2025, 5, 26, 6, 1, 25)
@@ -222,3 +224,75 @@ def fact_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, source_dir, "quality_report").quality()
+
+
+# -- ingestion, incremental loads and whole builds ---------------------------------------
+
+FULL_REFRESH_AS_OF = DEFAULT_AS_OF
+DAILY_RUN_AS_OF = datetime(2025, 7, 15)
+
+
+def ingest_saved_responses(spark: SparkSession, source_dir: str, env: str = "pre", size: int = 100) -> DataFrame:
+    """Packs saved responses into envelopes and appends them to the landing log."""
+    store = TableStore(spark, new_run_dir(spark, "ingest_saved_responses"))
+    responses = landing.read_table(spark, source_dir, landing.RESPONSES)
+    return store.write("landing_appends", ingest.pack_envelopes(responses, env, size))
+
+
+def incremental_flat_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored flat tables merged with the newly ingested envelopes past their high-water mark."""
+    p = _stored(spark, source_dir, "incremental_flat_load")
+    store = p.store
+    responses = landing.read_table(spark, source_dir, landing.RESPONSES)
+    new_envelopes = store.write("landing_appends", ingest.pack_envelopes(responses, p.env))
+    target = p.flat_cards
+    fresh = rows_after_high_water(new_envelopes, target, "ingesta_ts")
+    obs = flat.card_observations(fresh)
+    merged_sets = upsert_by_key(p.flat_card_sets, flat.flatten_card_sets(obs, p.processed_at), flat.FLAT_SET_KEYS)
+    merged_images = upsert_by_key(p.flat_card_images, flat.flatten_card_images(obs, p.processed_at),
+                                  flat.FLAT_IMAGE_KEYS)
+    store.write("flat_card_sets", merged_sets)
+    store.write("flat_card_images", merged_images)
+    merged = upsert_by_key(target, flat.flatten_cards(obs, p.processed_at, p.mock), flat.FLAT_CARD_KEYS)
+    return store.write("flat_cards", merged)
+
+
+def full_refresh_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds and stores every layer; one row per stored table with its row count."""
+    p = _stored(spark, source_dir, "full_refresh_build", as_of=FULL_REFRESH_AS_OF, store_staging=True)
+    return builds.full_refresh(p)
+
+
+def incremental_build_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A full build, then the daily run over the saved responses at the daily processing time."""
+    p = _stored(spark, source_dir, "incremental_build_run", as_of=FULL_REFRESH_AS_OF, store_staging=True)
+    builds.build_all(p, quality=False)
+    responses = landing.read_table(spark, source_dir, landing.RESPONSES)
+    return builds.daily_run(p, responses, DAILY_RUN_AS_OF)
+
+
+# -- streaming ---------------------------------------------------------------------------
+
+def streaming_landing_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flat cards kept current by a checkpointed stream over the landing log."""
+    root = new_run_dir(spark, "streaming_landing_flatten")
+    landing_flatten.flatten_stream(spark, source_dir, f"{landing.ENVELOPES}.parquet", f"{root}/tables",
+                                   f"{root}/checkpoint", processed_at=DEFAULT_AS_OF)
+    return landing_flatten.read_merged(spark, f"{root}/tables", "flat_cards").select(*flat.FLAT_CARD_COLUMNS)
+
+
+def streaming_response_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Envelopes appended to the landing log by a checkpointed stream of saved responses."""
+    root = new_run_dir(spark, "streaming_response_ingest")
+    response_ingest.ingest_stream(spark, source_dir, f"{landing.RESPONSES}.parquet", f"{root}/landing",
+                                  f"{root}/checkpoint")
+    return response_ingest.read_appended(spark, f"{root}/landing")
+
+
+def streaming_snapshot_apply(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The price history after a checkpointed stream of landing envelopes folded into it."""
+    root = new_run_dir(spark, "streaming_snapshot_apply")
+    seed = landing.read_table(spark, source_dir, landing.PRICE_VERSIONS)
+    snapshot_apply.apply_stream(spark, source_dir, f"{landing.ENVELOPES}.parquet", seed, f"{root}/state",
+                                f"{root}/checkpoint")
+    return snapshot_apply.read_state(spark, f"{root}/state", seed)

@@ -26,7 +26,7 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
     kept; repeats inside the updates are all kept.
     """
     keys = list(keys)
-    untouched = target.join(updates.select(*keys), keys, "left_anti")
+    untouched = target.join(updates.select(*keys), keys, "left_anti").select(*target.columns)
     return untouched.unionByName(updates.select(*target.columns))
 
 

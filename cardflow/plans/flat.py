@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions import noise
+from cardflow.operators.incremental import rows_after_high_water
 from cardflow.operators.nested import explode_payload, explode_children, explode_with_position, first_element
 from cardflow.sources.schemas import PAYLOAD_SCHEMA, PRICE_COLUMNS
 
@@ -178,3 +179,11 @@ def flatten_card_images(observations: DataFrame, processed_at: datetime) -> Data
         i.getField("image_url_cropped").alias("image_url_cropped"),
         _ts(processed_at).alias("flat_processed_ts"),
     )
+
+
+def load_new_envelopes(target_cards: DataFrame, new_envelopes: DataFrame, processed_at: datetime,
+                       mock: MarketMock | None = None) -> DataFrame:
+    """Flat card rows of the envelopes strictly newer than the stored table's newest
+    ``ingesta_ts`` (all of them on a first run); late envelopes are skipped."""
+    fresh = rows_after_high_water(new_envelopes, target_cards, "ingesta_ts")
+    return flatten_cards(card_observations(fresh), processed_at, mock)

@@ -39,6 +39,7 @@ class Pipeline:
         mock: MarketMock | None = None,
         calendar: tuple[date, date] = (dimensions.CALENDAR_START, dimensions.CALENDAR_END),
         store_observations: bool = True,
+        store_staging: bool = False,
     ):
         self.spark = spark
         self.envelopes = envelopes
@@ -51,6 +52,7 @@ class Pipeline:
         self.mock = mock
         self.calendar = calendar
         self.store_observations = store_observations
+        self.store_staging = store_staging
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, **kwargs) -> "Pipeline":
@@ -67,6 +69,14 @@ class Pipeline:
         """Stores ``df`` under ``name`` when the pipeline has a store."""
         return self.store.write(name, df) if self.store is not None else df
 
+    def use(self, name: str, df: DataFrame) -> "Pipeline":
+        """Takes ``df`` as the table ``name`` instead of building it."""
+        self.__dict__[name] = df
+        return self
+
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        return self.keep(name, df) if self.store_staging else df
+
     # -- bronze -----------------------------------------------------------------
     @cached_property
     def landing(self) -> DataFrame:
@@ -92,23 +102,23 @@ class Pipeline:
     # -- silver -----------------------------------------------------------------
     @cached_property
     def stage_cards(self) -> DataFrame:
-        return staging.stage_cards(self.flat_cards)
+        return self._staged("stage_cards", staging.stage_cards(self.flat_cards))
 
     @cached_property
     def stage_card_prices(self) -> DataFrame:
-        return staging.stage_card_prices(self.flat_cards)
+        return self._staged("stage_card_prices", staging.stage_card_prices(self.flat_cards))
 
     @cached_property
     def stage_card_banlists(self) -> DataFrame:
-        return staging.stage_card_banlists(self.flat_cards)
+        return self._staged("stage_card_banlists", staging.stage_card_banlists(self.flat_cards))
 
     @cached_property
     def stage_card_sets(self) -> DataFrame:
-        return staging.stage_card_sets(self.flat_card_sets)
+        return self._staged("stage_card_sets", staging.stage_card_sets(self.flat_card_sets))
 
     @cached_property
     def stage_card_images(self) -> DataFrame:
-        return staging.stage_card_images(self.flat_card_images)
+        return self._staged("stage_card_images", staging.stage_card_images(self.flat_card_images))
 
     @cached_property
     def ref_archetypes(self) -> DataFrame:

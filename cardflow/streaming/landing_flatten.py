@@ -10,7 +10,7 @@ and are all kept.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ def flatten_stream(spark: SparkSession, source_folder: str, file_glob: str, out_
     """Runs the stream over what is available now; resumes from ``checkpoint``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        at = processed_at or datetime.utcnow().replace(microsecond=0)
+        at = processed_at or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
         obs = flat.card_observations(scan_landing(batch, env))
         outputs = {
             "flat_cards": flat.flatten_cards(obs, at),

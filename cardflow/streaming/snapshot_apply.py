@@ -9,7 +9,7 @@ A batch whose history is already committed is not applied again.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +42,7 @@ def apply_stream(spark: SparkSession, source_folder: str, file_glob: str, seed_h
             return
         mark = _mark(spark, state_root, seed_history)
         prices = staging.stage_card_prices(flat.flatten_cards(
-            flat.card_observations(scan_landing(batch, env)), datetime.utcnow().replace(microsecond=0)))
+            flat.card_observations(scan_landing(batch, env)), datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)))
         fresh = prices.where(mark.isNull() | (F.col("ingesta_ts") > mark))
         state = read_state(spark, state_root, seed_history)
         out = batch_path(state_root, batch_id)

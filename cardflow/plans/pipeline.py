@@ -14,6 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardflow.operators.nested import spread_for_parsing
 from cardflow.plans import dimensions, facts, flat, history, staging
 from cardflow.plans.flat import MarketMock
 from cardflow.plans.quality_rules import (
@@ -80,7 +81,7 @@ class Pipeline:
     # -- bronze -----------------------------------------------------------------
     @cached_property
     def landing(self) -> DataFrame:
-        return landing.scan_landing(self.envelopes, self.env)
+        return spread_for_parsing(landing.scan_landing(self.envelopes, self.env))
 
     @cached_property
     def observations(self) -> DataFrame:

@@ -84,13 +84,16 @@ def extend_history(
             *[F.col(c) for c in payload],
         )
     )
+    # The sequence is read by several branches of the plan below; checkpointing it
+    # computes the observations (and any parse behind them) once, and cuts lineage.
+    seq = seq.checkpoint(eager=True)
     seq = neighbour_in_key(seq, [key], ["_t", "_kind"], "_tuple", "_prev", bucket(F.col("_t")))
     starts = seq.where(
         (F.col("_kind") == 0) | F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("_tuple"))
     ).drop("_prev")
     starts = neighbour_in_key(
         starts, [key], ["_t", "_kind"], F.col("_t"), "_next", bucket(F.col("_t")), direction="next"
-    )
+    ).checkpoint(eager=True)
 
     opened = starts.where(F.col("_kind") == 1).select(
         *[F.col(c) for c in copy_cols],

@@ -91,34 +91,68 @@ def _row(rule: Rule, count: Column) -> list[Column]:
     ]
 
 
+def _tagged_values(df: DataFrame, rules: Sequence[Rule], cond) -> DataFrame:
+    """One row (rule index, value as text) per row and rule whose value meets ``cond``."""
+    tagged = [
+        F.struct(F.lit(i).alias("_rule"), F.when(cond(r), F.col(r.column).cast("string")).alias("_value"))
+        for i, r in enumerate(rules)
+    ]
+    return df.select(F.explode(F.array(*tagged)).alias("_t")).select("_t._rule", "_t._value").where(
+        F.col("_value").isNotNull()
+    )
+
+
+def _with_where(r: Rule, cond: Column) -> Column:
+    return cond & F.expr(r.where) if r.where else cond
+
+
 def evaluate(spark: SparkSession, tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: table_name, column_name, rule, violations, passed."""
+    """One row per rule: table_name, column_name, rule, violations, passed.
+
+    Per table: every not-null rule in one aggregation; every accepted-values rule in
+    one shuffle of the (rule, value) pairs that break a list; every unique rule in
+    one shuffle of (rule, value) pairs.  Relationship rules are one anti join each.
+    """
     pieces: list[DataFrame] = []
     by_table: dict[str, list[Rule]] = {}
     for r in rules:
         by_table.setdefault(r.table, []).append(r)
+
+    def counts_frame(trules: list[Rule], per_rule: DataFrame) -> DataFrame:
+        names = spark.createDataFrame(
+            [(i, r.table, r.column, r.kind) for i, r in enumerate(trules)],
+            "_rule int, table_name string, column_name string, rule string",
+        )
+        return names.join(per_rule, "_rule", "left").select(
+            "table_name", "column_name", "rule", F.coalesce("_n", F.lit(0)).cast("long").alias("violations")
+        )
+
     for table, trules in by_table.items():
         df = tables[table]
         nn = [r for r in trules if r.kind == "not_null"]
         if nn:
             counts = df.agg(*[
-                F.count_if(F.col(r.column).isNull() & (F.expr(r.where) if r.where else F.lit(True))).alias(f"_c{i}")
-                for i, r in enumerate(nn)
+                F.count_if(_with_where(r, F.col(r.column).isNull())).alias(f"_c{i}") for i, r in enumerate(nn)
             ])
             rows = F.explode(F.array(*[F.struct(*_row(r, F.col(f"_c{i}"))) for i, r in enumerate(nn)]))
             pieces.append(counts.select(rows.alias("_r")).select("_r.*"))
+        av = [r for r in trules if r.kind == "accepted_values"]
+        if av:
+            bad = _tagged_values(df, av, lambda r: _with_where(r, ~F.col(r.column).isin(list(r.values))))
+            per_rule = bad.groupBy("_rule").agg(F.count_distinct("_value").alias("_n"))
+            pieces.append(counts_frame(av, per_rule))
+        uq = [r for r in trules if r.kind == "unique"]
+        if uq:
+            vals = _tagged_values(df, uq, lambda r: _with_where(r, F.col(r.column).isNotNull()))
+            repeated = vals.groupBy("_rule", "_value").count().where(F.col("count") > 1)
+            per_rule = repeated.groupBy("_rule").agg(F.count(F.lit(1)).alias("_n"))
+            pieces.append(counts_frame(uq, per_rule))
         for r in trules:
-            if r.kind == "not_null":
-                continue
-            if r.kind == "unique":
-                bad = check_unique(df, r.column, r.where)
-            elif r.kind == "accepted_values":
-                bad = check_accepted_values(df, r.column, r.values, r.where)
-            elif r.kind == "relationships":
+            if r.kind == "relationships":
                 bad = check_relationships(df, r.column, tables[r.parent], r.field, r.where)
-            else:
+                pieces.append(bad.agg(*_row(r, F.count(F.lit(1)))))
+            elif r.kind not in ("not_null", "accepted_values", "unique"):
                 raise ValueError(f"unknown rule kind {r.kind!r}")
-            pieces.append(bad.agg(*_row(r, F.count(F.lit(1)))))
     if not pieces:
         return spark.createDataFrame([], REPORT_SCHEMA)
     out = pieces[0]

@@ -170,7 +170,7 @@ def integrity_problems(history: DataFrame, key: str, bucket=day_bucket) -> DataF
     Sorted by start, a set of intervals overlaps exactly when two neighbours do,
     so a previous-row lookup per key suffices and no pairs are formed.
     """
-    versions = history.where(F.col(key).isNotNull()).dropDuplicates()
+    versions = history.where(F.col(key).isNotNull()).select(key, "scd_id", "valid_from", "valid_to").distinct()
     far = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
     end = F.coalesce(F.col("valid_to"), far)
     empty = versions.where(F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.col("valid_from")))

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.operators.keyed import latest_per_key
-from cardflow.sources.schemas import ENVELOPE_COLUMNS, RAW_RECORDS_SCHEMA
+from cardflow.sources.responses import response_records
+from cardflow.sources.schemas import ENVELOPE_COLUMNS
 
 
 def kept_pages(responses: DataFrame) -> DataFrame:
@@ -46,12 +47,7 @@ def pack_envelopes(responses: DataFrame, env: str = "pre", size: int = 100) -> D
     empty array add none, and a fetch without records gives no envelope.
     """
     pages = kept_pages(responses)
-    records = pages.select(
-        "fetched_at", "page_no", "endpoint_url",
-        F.posexplode(F.from_json("body", RAW_RECORDS_SCHEMA, {"mode": "FAILFAST"}).getField("data")).alias(
-            "pos", "record"
-        ),
-    )
+    records = response_records(pages, "body", keep=("fetched_at", "page_no", "endpoint_url"))
     page_sizes = records.groupBy("fetched_at", "page_no").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("fetched_at").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
     offsets = page_sizes.select(

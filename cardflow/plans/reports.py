@@ -33,17 +33,23 @@ def ingestion_run_summary(envelopes: DataFrame) -> DataFrame:
 
 
 def duplicate_envelope_ids(envelopes: DataFrame) -> DataFrame:
-    """Envelope ids stored more than once, with their row count and distinct payloads."""
-    return (
+    """Envelope ids stored more than once, with their row count and distinct payloads.
+
+    Ids are counted first, and only the rows of repeated ids take part in the
+    distinct-payload count, so payload text is shuffled for replays alone.
+    """
+    repeated = (
         envelopes.where(F.col("ingesta_id").isNotNull())
         .groupBy("ingesta_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_records"),
-            F.count_distinct("raw_payload").alias("distinct_payloads"),
-        )
+        .agg(F.count(F.lit(1)).alias("n_records"))
         .where(F.col("n_records") > 1)
-        .select("ingesta_id", "n_records", "distinct_payloads")
     )
+    payloads = (
+        envelopes.join(repeated.select("ingesta_id"), "ingesta_id", "left_semi")
+        .groupBy("ingesta_id")
+        .agg(F.count_distinct("raw_payload").alias("distinct_payloads"))
+    )
+    return repeated.join(payloads, "ingesta_id").select("ingesta_id", "n_records", "distinct_payloads")
 
 
 def unknown_ban_status_values(stage_bans: DataFrame, status_ids: list[str]) -> DataFrame:

@@ -67,3 +67,14 @@ def test_sync_columns_policies(spark):
         sync_columns(old, new, "fail")
     same, _ = sync_columns(old, old, "fail")
     assert same.columns == old.columns
+
+
+def test_response_files_give_their_records(spark, tmp_path):
+    # made-up saved responses: one page with two records, one error body
+    (tmp_path / "page1.json").write_text('{"data": [{"id": 1, "extra": {"k": null}}, {"id": 2}]}')
+    (tmp_path / "page2.json").write_text('{"error": "rate limited"}')
+    from cardflow.sources.responses import read_response_files
+
+    rows = read_response_files(spark, str(tmp_path)).collect()
+    assert sorted((r.pos, json.loads(r.record)["id"]) for r in rows) == [(0, 1), (1, 2)]
+    assert json.loads(sorted(rows, key=lambda r: r.pos)[0].record)["extra"] == {"k": None}

@@ -106,26 +106,29 @@ def _with_where(r: Rule, cond: Column) -> Column:
     return cond & F.expr(r.where) if r.where else cond
 
 
+def _one_row_per_rule(rules: Sequence[Rule], counts: DataFrame) -> DataFrame:
+    """Turns a one-row frame of counts ``_c0, _c1 ...`` into one report row per rule."""
+    rows = F.explode(F.array(*[F.struct(*_row(r, F.col(f"_c{i}"))) for i, r in enumerate(rules)]))
+    return counts.select(rows.alias("_r")).select("_r.*")
+
+
 def evaluate(spark: SparkSession, tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: table_name, column_name, rule, violations, passed.
 
-    Per table: every not-null rule in one aggregation; every accepted-values rule in
-    one shuffle of the (rule, value) pairs that break a list; every unique rule in
-    one shuffle of (rule, value) pairs.  Relationship rules are one anti join each.
+    Per table: every not-null rule in one aggregation; every accepted-values rule
+    in one shuffle of the distinct (rule, value) pairs that break a list; every
+    unique rule in one shuffle of (rule, value) pairs.  Each group ends in a single
+    row of per-rule counts, so rules with no violation report 0 without a join.
+    Relationship rules are one anti join each.
     """
     pieces: list[DataFrame] = []
     by_table: dict[str, list[Rule]] = {}
     for r in rules:
         by_table.setdefault(r.table, []).append(r)
 
-    def counts_frame(trules: list[Rule], per_rule: DataFrame) -> DataFrame:
-        names = spark.createDataFrame(
-            [(i, r.table, r.column, r.kind) for i, r in enumerate(trules)],
-            "_rule int, table_name string, column_name string, rule string",
-        )
-        return names.join(per_rule, "_rule", "left").select(
-            "table_name", "column_name", "rule", F.coalesce("_n", F.lit(0)).cast("long").alias("violations")
-        )
+    def per_rule_counts(group: list[Rule], keyed: DataFrame) -> DataFrame:
+        counts = keyed.agg(*[F.count_if(F.col("_rule") == F.lit(i)).alias(f"_c{i}") for i in range(len(group))])
+        return _one_row_per_rule(group, counts)
 
     for table, trules in by_table.items():
         df = tables[table]
@@ -134,19 +137,16 @@ def evaluate(spark: SparkSession, tables: dict[str, DataFrame], rules: Sequence[
             counts = df.agg(*[
                 F.count_if(_with_where(r, F.col(r.column).isNull())).alias(f"_c{i}") for i, r in enumerate(nn)
             ])
-            rows = F.explode(F.array(*[F.struct(*_row(r, F.col(f"_c{i}"))) for i, r in enumerate(nn)]))
-            pieces.append(counts.select(rows.alias("_r")).select("_r.*"))
+            pieces.append(_one_row_per_rule(nn, counts))
         av = [r for r in trules if r.kind == "accepted_values"]
         if av:
             bad = _tagged_values(df, av, lambda r: _with_where(r, ~F.col(r.column).isin(list(r.values))))
-            per_rule = bad.groupBy("_rule").agg(F.count_distinct("_value").alias("_n"))
-            pieces.append(counts_frame(av, per_rule))
+            pieces.append(per_rule_counts(av, bad.distinct()))
         uq = [r for r in trules if r.kind == "unique"]
         if uq:
             vals = _tagged_values(df, uq, lambda r: _with_where(r, F.col(r.column).isNotNull()))
             repeated = vals.groupBy("_rule", "_value").count().where(F.col("count") > 1)
-            per_rule = repeated.groupBy("_rule").agg(F.count(F.lit(1)).alias("_n"))
-            pieces.append(counts_frame(uq, per_rule))
+            pieces.append(per_rule_counts(uq, repeated))
         for r in trules:
             if r.kind == "relationships":
                 bad = check_relationships(df, r.column, tables[r.parent], r.field, r.where)

@@ -52,6 +52,10 @@ READS: dict[str, list[str]] = {
     "not_null_violations": ["stage_cards"],
     "landing_quality_report": [],
     "history_integrity_check": [],
+    "flat_quality_report": ["flat_cards", "flat_card_sets", "flat_card_images"],
+    "dimension_quality_report": ["dim_date", "dim_cards", "dim_sets", "dim_archetypes"],
+    "fact_quality_report": ["fact_price_history", "fact_arbitrage", "fact_popularity", "dim_cards",
+                            "dim_archetypes", "dim_date"],
 }
 
 # Query names whose relation another query reads under a different name.

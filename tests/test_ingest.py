@@ -78,3 +78,38 @@ def test_response_files_give_their_records(spark, tmp_path):
     rows = read_response_files(spark, str(tmp_path)).collect()
     assert sorted((r.pos, json.loads(r.record)["id"]) for r in rows) == [(0, 1), (1, 2)]
     assert json.loads(sorted(rows, key=lambda r: r.pos)[0].record)["extra"] == {"k": None}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_packed_envelopes_match_a_plain_numbering(spark, data_dir, scale):
+    import os
+
+    import duckdb
+
+    from cardflow import jobs
+
+    src = os.path.join(data_dir, scale)
+    con = duckdb.connect()
+    expected = con.execute(f"""
+        WITH pages AS (
+            SELECT * FROM (
+                SELECT *, row_number() OVER (PARTITION BY fetched_at, page_no ORDER BY response_id) AS k
+                FROM read_parquet('{src}/api_responses.parquet')) WHERE k = 1
+        ), recs AS (
+            SELECT fetched_at, page_no, endpoint_url,
+                   unnest(json_extract(body, '$.data[*]')) AS rec,
+                   unnest(range(CAST(json_array_length(body, '$.data') AS BIGINT))) AS pos
+            FROM pages WHERE json_array_length(body, '$.data') > 0
+        ), numbered AS (
+            SELECT *, row_number() OVER (PARTITION BY fetched_at ORDER BY page_no, pos) AS n FROM recs
+        )
+        SELECT fetched_at, endpoint_url, (n - 1) // 100 AS env, list(rec::VARCHAR ORDER BY n) AS recs
+        FROM numbered GROUP BY ALL
+    """).fetchall()
+    want = sorted((ts, url, json.dumps([json.loads(r) for r in recs], sort_keys=True))
+                  for ts, url, _, recs in expected)
+    got = sorted(
+        (r.ingesta_ts, r.endpoint_url, json.dumps(json.loads(r.raw_payload)["data"], sort_keys=True))
+        for r in jobs.ingest_saved_responses(spark, src).collect()
+    )
+    assert got == want

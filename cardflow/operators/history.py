@@ -105,15 +105,19 @@ def extend_history(
     closing = starts.where((F.col("_kind") == 0) & F.col("_next").isNotNull()).select(
         F.col(key), F.col("_scd").alias("scd_id"), F.col("_next").alias("_close_at")
     )
-    kept = (
-        history.join(closing, [key, "scd_id"], "left")
-        .withColumn(
-            "valid_to",
-            F.when(F.col("valid_to").isNull(), F.col("_close_at")).otherwise(F.col("valid_to")),
-        )
+    # only open versions can close, so closed versions pass through without a shuffle
+    reopened = (
+        history.where(F.col("valid_to").isNull())
+        .join(closing, [key, "scd_id"], "left")
+        .withColumn("valid_to", F.col("_close_at"))
         .drop("_close_at")
     )
-    return kept.select(*history.columns).unionByName(opened.select(*history.columns))
+    closed = history.where(F.col("valid_to").isNotNull())
+    return (
+        closed.select(*history.columns)
+        .unionByName(reopened.select(*history.columns))
+        .unionByName(opened.select(*history.columns))
+    )
 
 
 def apply_batch(
@@ -151,15 +155,18 @@ def apply_batch(
     closing = joined.where(F.col("_changed") & F.col("_old").isNotNull()).select(
         F.col(key), F.col("_scd").alias("scd_id"), F.lit(True).alias("_close")
     )
-    kept = (
-        history.join(closing, [key, "scd_id"], "left")
-        .withColumn(
-            "valid_to",
-            F.when(F.col("_close") & F.col("valid_to").isNull(), at).otherwise(F.col("valid_to")),
-        )
+    reopened = (
+        history.where(F.col("valid_to").isNull())
+        .join(closing, [key, "scd_id"], "left")
+        .withColumn("valid_to", F.when(F.col("_close"), at))
         .drop("_close")
     )
-    return kept.select(*history.columns).unionByName(opened.select(*history.columns))
+    closed = history.where(F.col("valid_to").isNotNull())
+    return (
+        closed.select(*history.columns)
+        .unionByName(reopened.select(*history.columns))
+        .unionByName(opened.select(*history.columns))
+    )
 
 
 def integrity_problems(history: DataFrame, key: str, bucket=day_bucket) -> DataFrame:

@@ -40,6 +40,34 @@ def envelope_id(env: Column, url: Column, fetched_at: Column, number: Column) ->
     )
 
 
+# Pages per block when summing the record counts of earlier pages.
+PAGE_BLOCK = 4096
+
+
+def records_before_page(page_sizes: DataFrame, block: int = PAGE_BLOCK) -> DataFrame:
+    """Per (fetch, page): the number of records on the fetch's earlier pages.
+
+    A running total inside blocks of ``block`` consecutive page numbers, plus the
+    totals of the fetch's earlier blocks; no window holds more than one block of
+    pages or one row per block, however large a fetch is.
+    """
+    sized = page_sizes.withColumn("_block", F.floor(F.col("page_no") / F.lit(block)))
+    in_block = Window.partitionBy("fetched_at", "_block").orderBy("page_no").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    sized = sized.withColumn("_within", F.coalesce(F.sum("_n").over(in_block), F.lit(0)))
+    totals = sized.groupBy("fetched_at", "_block").agg(F.sum("_n").alias("_total"))
+    earlier_blocks = Window.partitionBy("fetched_at").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    totals = totals.select(
+        "fetched_at", "_block", F.coalesce(F.sum("_total").over(earlier_blocks), F.lit(0)).alias("_before")
+    )
+    return sized.join(totals, ["fetched_at", "_block"]).select(
+        "fetched_at", "page_no", (F.col("_before") + F.col("_within")).alias("_offset")
+    )
+
+
 def pack_envelopes(responses: DataFrame, env: str = "pre", size: int = 100) -> DataFrame:
     """Landing envelopes of at most ``size`` records, one timestamp per fetch.
 
@@ -49,10 +77,7 @@ def pack_envelopes(responses: DataFrame, env: str = "pre", size: int = 100) -> D
     pages = kept_pages(responses)
     records = response_records(pages, "body", keep=("fetched_at", "page_no", "endpoint_url"))
     page_sizes = records.groupBy("fetched_at", "page_no").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("fetched_at").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = page_sizes.select(
-        "fetched_at", "page_no", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
-    )
+    offsets = records_before_page(page_sizes)
     numbered = records.join(offsets, ["fetched_at", "page_no"]).withColumn(
         "_n", F.col("_offset") + F.col("pos") + F.lit(1)
     )

@@ -113,3 +113,16 @@ def test_packed_envelopes_match_a_plain_numbering(spark, data_dir, scale):
         for r in jobs.ingest_saved_responses(spark, src).collect()
     )
     assert got == want
+
+
+def test_page_offsets_span_blocks(spark):
+    from cardflow.plans.ingest import records_before_page
+
+    rows = [(FETCH, p, p % 3) for p in range(1, 40)] + [(datetime(2025, 7, 2), p, 1) for p in range(5)]
+    df = spark.createDataFrame(rows, "fetched_at timestamp_ntz, page_no long, _n long")
+    got = {(r.fetched_at, r.page_no): r._offset for r in records_before_page(df, block=4).collect()}
+    for fetch in {r[0] for r in rows}:
+        total = 0
+        for _, p, n in sorted(r for r in rows if r[0] == fetch):
+            assert got[(fetch, p)] == total
+            total += n

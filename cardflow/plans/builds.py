@@ -18,6 +18,7 @@ from cardflow.plans import flat, history, staging
 from cardflow.plans.ingest import pack_envelopes
 from cardflow.plans.pipeline import Pipeline
 from cardflow.sources.landing import scan_landing
+from cardflow.sources.schemas import ENVELOPE_SCHEMA
 
 BUILD_ORDER = [
     "flat_cards", "flat_card_sets", "flat_card_images", "ref_archetypes",
@@ -77,12 +78,15 @@ def daily_run(
        run applied before, so this equals rebuilding the histories).
     4. Rebuild dimensions and facts from the merged tables at ``as_of``.
 
-    Returns the stored tables' row counts plus ``skipped_envelopes``.
+    Returns the stored tables' row counts plus ``skipped_envelopes``.  Run again on
+    the same store with the same responses, it appends nothing and changes no table.
     """
     p0 = previous
     store = p0.store
     packed = pack_envelopes(responses, p0.env, size)
-    landed = scan_landing(p0.envelopes, p0.env)
+    # the landing log is the source log plus every envelope appended to this store
+    log = p0.envelopes.unionByName(store.read_appended("landing_appends", ENVELOPE_SCHEMA))
+    landed = scan_landing(log, p0.env)
     new_envelopes = store.write("landing_appends", rows_after_high_water(packed, landed, "ingesta_ts"))
     mark = landed.agg(F.max("ingesta_ts")).scalar()
     skipped = packed.where(mark.isNotNull() & (F.col("ingesta_ts") <= mark))
@@ -93,7 +97,7 @@ def daily_run(
     new_images = flat.flatten_card_images(obs, as_of)
 
     p = Pipeline(
-        p0.spark, p0.envelopes.unionByName(new_envelopes), p0.price_snapshot, p0.ban_snapshot,
+        p0.spark, log.unionByName(new_envelopes), p0.price_snapshot, p0.ban_snapshot,
         store=store, env=p0.env, as_of=as_of, processed_at=as_of, mock=p0.mock, calendar=p0.calendar,
         store_staging=p0.store_staging,
     )

@@ -89,6 +89,13 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current_path(name))
 
+    def read_appended(self, name: str, schema) -> DataFrame:
+        """An append-only table: the union of all committed versions (empty if none)."""
+        paths = [f"{self.root}/{name}/v{v:05d}" for v in self._versions(name)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Store ``df`` as a new version of ``name`` and return the stored rows."""
         existing = self._all_versions(name)

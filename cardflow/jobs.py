@@ -12,6 +12,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardflow.operators.incremental import rows_after_high_water, upsert_by_key
 from cardflow.plans import builds, dimensions, facts, flat, history, ingest, reports, staging
@@ -296,3 +297,32 @@ def streaming_snapshot_apply(spark: SparkSession, source_dir: str) -> DataFrame:
     snapshot_apply.apply_stream(spark, source_dir, f"{landing.ENVELOPES}.parquet", seed, f"{root}/state",
                                 f"{root}/checkpoint")
     return snapshot_apply.read_state(spark, f"{root}/state", seed)
+
+
+# -- further reports of the price and arbitrage data ---------------------------------------
+
+def price_volatility_by_card(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions and the largest buy-price move between consecutive versions, per card."""
+    p = _stored(spark, source_dir, "price_volatility_by_card", store_observations=False)
+    return facts.price_volatility_by_card(p.price_snapshot)
+
+
+def arbitrage_by_archetype(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The arbitrage fact rolled up per archetype."""
+    p = _stored(spark, source_dir, "arbitrage_by_archetype")
+    return facts.arbitrage_by_archetype(p.fact_arbitrage, p.dim_cards)
+
+
+def attribute_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The attribute lookup with how many staged rows and cards use each attribute."""
+    p = _lazy(spark, source_dir)
+    return reports.lookup_usage(lookups.attributes(spark), "attribute_id", p.stage_cards, "attribute_id")
+
+
+def ban_status_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ban-status lookup with how many staged rows and cards carry each TCG status
+    (a missing status counts as Unlimited)."""
+    bans = _lazy(spark, source_dir).stage_card_banlists.withColumn(
+        "_status", F.coalesce(F.col("ban_tcg"), F.lit("Unlimited"))
+    )
+    return reports.lookup_usage(lookups.ban_statuses(spark), "ban_status_id", bans, "_status")

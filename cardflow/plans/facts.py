@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions import pricing
 from cardflow.functions.calendar import date_key
-from cardflow.operators.keyed import latest_per_key, number_rows
+from cardflow.operators.keyed import day_bucket, latest_per_key, neighbour_in_key, number_rows
 from cardflow.plans.dimensions import LATEST_ORDER
 from cardflow.sources.schemas import PRICE_COLUMNS
 
@@ -156,3 +156,42 @@ def set_rarity_valuation(stage_sets: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("_price_rank").getField("p")), F.lit(0.0)).alias("set_value"),
         F.count_if(F.col("is_high_rarity")).alias("high_rarity_printings"),
     )
+
+
+def price_volatility_by_card(price_history: DataFrame, places: int = 4) -> DataFrame:
+    """Per card: number of price versions, first version start, current Cardmarket
+    price, and the largest relative Cardmarket move between consecutive versions
+    (``|p - p_prev| / p_prev`` over versions ordered by start, both prices known and
+    the earlier one positive; null when no pair qualifies).
+
+    The previous version comes from ``neighbour_in_key``, so a card with very many
+    versions is spread over as many tasks as it has version days.
+    """
+    versions = price_history.where(F.col("card_id").isNotNull()).select(
+        "card_id", "valid_from", "scd_id", "cardmarket_price", F.col("valid_to").isNull().alias("_open")
+    )
+    with_prev = neighbour_in_key(versions, ["card_id"], ["valid_from", "scd_id"], "cardmarket_price", "_prev",
+                                 day_bucket("valid_from"))
+    prev = F.col("_prev")
+    move = F.when(prev > F.lit(0.0), F.abs(F.col("cardmarket_price") - prev) / prev)
+    return with_prev.groupBy("card_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min("valid_from").alias("first_seen"),
+        F.max(F.when(F.col("_open"), F.struct("valid_from", "cardmarket_price"))).getField(
+            "cardmarket_price").alias("current_cardmarket_price"),
+        F.round(F.max(move), places).alias("max_move_pct"),
+    )
+
+
+def arbitrage_by_archetype(arbitrage: DataFrame, dim_cards: DataFrame) -> DataFrame:
+    """Per archetype (null for cards without one): cards in the arbitrage fact, their
+    mean score, the cards in each band, and the best-ranked card."""
+    rows = arbitrage.join(dim_cards.select("card_id", "archetype"), "card_id", "left")
+    return rows.groupBy("archetype").agg(
+        F.count(F.lit(1)).alias("cards"),
+        F.round(F.avg("iva_score"), 4).alias("avg_score"),
+        F.count_if(F.col("iva_semaforo") == F.lit("Alta")).alias("alta"),
+        F.count_if(F.col("iva_semaforo") == F.lit("Media")).alias("media"),
+        F.count_if(F.col("iva_semaforo") == F.lit("Baja")).alias("baja"),
+        F.min(F.struct("arbitrage_sk", "card_id")).getField("card_id").alias("best_card_id"),
+    )

@@ -53,6 +53,8 @@ READS: dict[str, list[str]] = {
     "landing_quality_report": [],
     "history_integrity_check": [],
     "flat_quality_report": ["flat_cards", "flat_card_sets", "flat_card_images"],
+    "price_volatility_by_card": ["price_snapshot"],
+    "arbitrage_by_archetype": ["fact_arbitrage", "dim_cards"],
     "dimension_quality_report": ["dim_date", "dim_cards", "dim_sets", "dim_archetypes"],
     "fact_quality_report": ["fact_price_history", "fact_arbitrage", "fact_popularity", "dim_cards",
                             "dim_archetypes", "dim_date"],

@@ -26,9 +26,16 @@ from cardflow.streaming import landing_flatten, response_ingest, snapshot_apply
 LATEST_RUN_TS = datetime(2025, 5, 26, 6, 1, 25)
 
 
-def _stored(spark: SparkSession, source_dir: str, job: str, **kwargs) -> Pipeline:
+# Layers read by several later steps of a query, worth storing once.
+SHARED_LAYERS = {"card_observations", "flat_cards"}
+
+
+def _stored(spark: SparkSession, source_dir: str, job: str, keep: set[str] | None = None, **kwargs) -> Pipeline:
+    """A pipeline writing under a fresh folder; with ``keep`` only the shared layers
+    and the named tables are stored."""
     store = TableStore(spark, new_run_dir(spark, job))
-    return Pipeline.from_dir(spark, source_dir, store=store, **kwargs)
+    keep_only = None if keep is None else SHARED_LAYERS | keep
+    return Pipeline.from_dir(spark, source_dir, store=store, keep_only=keep_only, **kwargs)
 
 
 def _lazy(spark: SparkSession, source_dir: str, **kwargs) -> Pipeline:
@@ -103,11 +110,11 @@ def race_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- histories -----------------------------------------------------------------------
 
 def price_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(spark, source_dir, "price_snapshot", store_observations=False).price_snapshot
+    return _stored(spark, source_dir, "price_snapshot", keep={"price_snapshot"}, store_observations=False).price_snapshot
 
 
 def ban_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(spark, source_dir, "ban_snapshot", store_observations=False).ban_snapshot
+    return _stored(spark, source_dir, "ban_snapshot", keep={"ban_snapshot"}, store_observations=False).ban_snapshot
 
 
 def price_history_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,11 +134,11 @@ def scd2_apply_latest_run(spark: SparkSession, source_dir: str, run_ts: datetime
 
 
 def current_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(spark, source_dir, "current_prices", store_observations=False).current_prices
+    return _stored(spark, source_dir, "current_prices", keep={"price_snapshot"}, store_observations=False).current_prices
 
 
 def current_bans(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(spark, source_dir, "current_bans", store_observations=False).current_bans
+    return _stored(spark, source_dir, "current_bans", keep={"ban_snapshot"}, store_observations=False).current_bans
 
 
 def history_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,31 +155,31 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_cards(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(spark, source_dir, "dim_cards").dim_cards
+    return _stored(spark, source_dir, "dim_cards", keep={"dim_cards"}).dim_cards
 
 
 def dim_sets(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(spark, source_dir, "dim_sets", store_observations=False).dim_sets
+    return _stored(spark, source_dir, "dim_sets", keep={"dim_sets", "flat_card_sets"}, store_observations=False).dim_sets
 
 
 def dim_archetypes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(spark, source_dir, "dim_archetypes", store_observations=False).dim_archetypes
+    return _stored(spark, source_dir, "dim_archetypes", keep={"dim_archetypes"}, store_observations=False).dim_archetypes
 
 
 def fact_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(spark, source_dir, "fact_price_history").fact_price_history
+    return _stored(spark, source_dir, "fact_price_history", keep={"fact_price_history"}).fact_price_history
 
 
 def fact_arbitrage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(spark, source_dir, "fact_arbitrage").fact_arbitrage
+    return _stored(spark, source_dir, "fact_arbitrage", keep={"fact_arbitrage"}).fact_arbitrage
 
 
 def fact_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(spark, source_dir, "fact_popularity").fact_popularity
+    return _stored(spark, source_dir, "fact_popularity", keep={"fact_popularity"}).fact_popularity
 
 
 def arbitrage_band_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return facts.arbitrage_band_summary(_stored(spark, source_dir, "arbitrage_band_summary").fact_arbitrage)
+    return facts.arbitrage_band_summary(_stored(spark, source_dir, "arbitrage_band_summary", keep={"fact_arbitrage"}).fact_arbitrage)
 
 
 def set_rarity_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -303,13 +310,13 @@ def streaming_snapshot_apply(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_volatility_by_card(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions and the largest buy-price move between consecutive versions, per card."""
-    p = _stored(spark, source_dir, "price_volatility_by_card", store_observations=False)
+    p = _stored(spark, source_dir, "price_volatility_by_card", keep={"price_snapshot"}, store_observations=False)
     return facts.price_volatility_by_card(p.price_snapshot)
 
 
 def arbitrage_by_archetype(spark: SparkSession, source_dir: str) -> DataFrame:
     """The arbitrage fact rolled up per archetype."""
-    p = _stored(spark, source_dir, "arbitrage_by_archetype")
+    p = _stored(spark, source_dir, "arbitrage_by_archetype", keep={"fact_arbitrage"})
     return facts.arbitrage_by_archetype(p.fact_arbitrage, p.dim_cards)
 
 

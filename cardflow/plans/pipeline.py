@@ -4,7 +4,10 @@ Tables are built on first use.  With a ``TableStore`` every stored layer (parsed
 observations, flat tables, archetype lookup, histories, dimensions, facts) is
 written once and read back, so later layers read Parquet instead of recomputing
 the JSON parse; staging tables stay lazy projections of the stored flat tables.
-Without a store everything stays lazy, which suits one-table queries.
+Without a store everything stays lazy, which suits one-table queries.  With
+``keep_only`` a store keeps just the named tables: a query that needs one table
+stores what several later steps read (the parsed observations, the flat cards)
+and its own result, and leaves single-use layers lazy.
 """
 
 from __future__ import annotations
@@ -41,6 +44,7 @@ class Pipeline:
         calendar: tuple[date, date] = (dimensions.CALENDAR_START, dimensions.CALENDAR_END),
         store_observations: bool = True,
         store_staging: bool = False,
+        keep_only: set[str] | None = None,
     ):
         self.spark = spark
         self.envelopes = envelopes
@@ -54,6 +58,7 @@ class Pipeline:
         self.calendar = calendar
         self.store_observations = store_observations
         self.store_staging = store_staging
+        self.keep_only = keep_only
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, **kwargs) -> "Pipeline":
@@ -67,8 +72,11 @@ class Pipeline:
         )
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
-        """Stores ``df`` under ``name`` when the pipeline has a store."""
-        return self.store.write(name, df) if self.store is not None else df
+        """Stores ``df`` under ``name`` when the pipeline has a store (and, with
+        ``keep_only``, when ``name`` is one of the tables to keep)."""
+        if self.store is None or (self.keep_only is not None and name not in self.keep_only):
+            return df
+        return self.store.write(name, df)
 
     def use(self, name: str, df: DataFrame) -> "Pipeline":
         """Takes ``df`` as the table ``name`` instead of building it."""

@@ -167,15 +167,21 @@ def dim_archetypes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(spark, source_dir, "fact_price_history", keep={"fact_price_history"}).fact_price_history
+    p = _stored(spark, source_dir, "fact_price_history", keep={"fact_price_history"})
+    p.flat_cards
+    return p.build("price_snapshot", "dim_cards", "dim_date").fact_price_history
 
 
 def fact_arbitrage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(spark, source_dir, "fact_arbitrage", keep={"fact_arbitrage"}).fact_arbitrage
+    p = _stored(spark, source_dir, "fact_arbitrage", keep={"fact_arbitrage"})
+    p.flat_cards
+    return p.build("price_snapshot", "ban_snapshot", "dim_cards", "dim_date").fact_arbitrage
 
 
 def fact_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(spark, source_dir, "fact_popularity", keep={"fact_popularity"}).fact_popularity
+    p = _stored(spark, source_dir, "fact_popularity", keep={"fact_popularity"})
+    p.flat_cards
+    return p.build("ban_snapshot", "dim_cards", "dim_archetypes", "dim_date").fact_popularity
 
 
 def arbitrage_band_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -231,7 +237,9 @@ def fact_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(spark, source_dir, "quality_report").quality()
+    p = _stored(spark, source_dir, "quality_report")
+    builds.build_all(p, quality=False)
+    return p.quality()
 
 
 # -- ingestion, incremental loads and whole builds ---------------------------------------

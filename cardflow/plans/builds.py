@@ -8,6 +8,7 @@ again rebuilds the same tables without touching what other readers see.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,19 +21,25 @@ from cardflow.plans.pipeline import Pipeline
 from cardflow.sources.landing import scan_landing
 from cardflow.sources.schemas import ENVELOPE_SCHEMA
 
-BUILD_ORDER = [
-    "flat_cards", "flat_card_sets", "flat_card_images", "ref_archetypes",
-    "stage_cards", "stage_card_prices", "stage_card_banlists", "stage_card_sets", "stage_card_images",
-    "price_snapshot", "ban_snapshot",
-    "dim_cards", "dim_sets", "dim_archetypes", "dim_date",
-    "fact_price_history", "fact_arbitrage", "fact_popularity",
+# Tables in dependency waves: a wave reads only tables of earlier waves, so the
+# tables of one wave are built concurrently (separate Spark jobs sharing the
+# cluster), each quality report alongside the wave after its layer.
+BUILD_WAVES = [
+    ["flat_cards", "flat_card_sets", "flat_card_images"],
+    ["ref_archetypes", "stage_cards", "stage_card_prices", "stage_card_banlists", "stage_card_sets",
+     "stage_card_images"],
+    ["price_snapshot", "ban_snapshot", "dim_date", "dim_sets"],
+    ["dim_cards", "dim_archetypes"],
+    ["fact_price_history", "fact_arbitrage", "fact_popularity"],
 ]
-QUALITY_AFTER = {
-    "flat_card_images": ("quality_landing_and_flat", lambda p: p.landing_quality().unionByName(p.flat_quality())),
-    "stage_card_images": ("quality_silver", lambda p: p.silver_quality()),
-    "dim_date": ("quality_dimensions", lambda p: p.dimension_quality()),
-    "fact_popularity": ("quality_facts", lambda p: p.fact_quality()),
+BUILD_ORDER = [name for wave in BUILD_WAVES for name in wave]
+QUALITY_AFTER_WAVE = {
+    0: ("quality_landing_and_flat", lambda p: p.landing_quality().unionByName(p.flat_quality())),
+    1: ("quality_silver", lambda p: p.silver_quality()),
+    3: ("quality_dimensions", lambda p: p.dimension_quality()),
+    4: ("quality_facts", lambda p: p.fact_quality()),
 }
+MAX_CONCURRENT_JOBS = 4
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -44,14 +51,23 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def build_all(p: Pipeline, quality: bool = True) -> dict[str, DataFrame]:
-    """Builds every table of ``p`` in order, storing quality reports after each layer."""
-    built = {}
-    for name in BUILD_ORDER:
-        built[name] = getattr(p, name)
-        if quality and name in QUALITY_AFTER:
-            table, report = QUALITY_AFTER[name]
-            p.keep(table, report(p))
+def build_all(p: Pipeline, quality: bool = True, max_workers: int = MAX_CONCURRENT_JOBS) -> dict[str, DataFrame]:
+    """Builds every table of ``p`` wave by wave, storing quality reports after each layer."""
+    p.observations  # parsed once, before the tables that read it
+    built: dict[str, DataFrame] = {}
+    pending_report = None
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        for i, wave in enumerate(BUILD_WAVES):
+            tasks = {name: pool.submit(getattr, p, name) for name in wave}
+            if pending_report is not None:
+                tasks[pending_report[0]] = pool.submit(p.keep, pending_report[0], pending_report[1](p))
+            for name, task in tasks.items():
+                result = task.result()
+                if name in wave:
+                    built[name] = result
+            pending_report = QUALITY_AFTER_WAVE.get(i) if quality else None
+        if pending_report is not None:
+            p.keep(pending_report[0], pending_report[1](p))
     return built
 
 

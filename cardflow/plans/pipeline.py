@@ -12,6 +12,7 @@ and its own result, and leaves single-use layers lazy.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from functools import cached_property
 
@@ -83,6 +84,17 @@ class Pipeline:
         self.__dict__[name] = df
         return self
 
+    def build(self, *names: str, max_workers: int = 4) -> "Pipeline":
+        """Builds independent tables concurrently, as separate Spark jobs.
+
+        The tables must not store a common dependency that is not built yet; build
+        shared layers (``flat_cards``) first.
+        """
+        with ThreadPoolExecutor(max_workers=max_workers) as pool:
+            for task in [pool.submit(getattr, self, name) for name in names]:
+                task.result()
+        return self
+
     def _staged(self, name: str, df: DataFrame) -> DataFrame:
         return self.keep(name, df) if self.store_staging else df
 

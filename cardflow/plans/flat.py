@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions import noise
-from cardflow.operators.incremental import rows_after_high_water, sync_columns, upsert_by_key
+from cardflow.operators.incremental import sync_columns, upsert_by_key
 from cardflow.operators.nested import explode_payload, explode_children, explode_with_position, first_element
 from cardflow.sources.schemas import PAYLOAD_SCHEMA, PRICE_COLUMNS
 
@@ -181,14 +181,6 @@ def flatten_card_images(observations: DataFrame, processed_at: datetime) -> Data
     )
 
 
-def load_new_envelopes(target_cards: DataFrame, new_envelopes: DataFrame, processed_at: datetime,
-                       mock: MarketMock | None = None) -> DataFrame:
-    """Flat card rows of the envelopes strictly newer than the stored table's newest
-    ``ingesta_ts`` (all of them on a first run); late envelopes are skipped."""
-    fresh = rows_after_high_water(new_envelopes, target_cards, "ingesta_ts")
-    return flatten_cards(card_observations(fresh), processed_at, mock)
-
-
 def merge_card_sets(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Merges replayed flat printing rows into the stored printings on their key:
     update rows replace target rows with the same key; merging twice changes nothing."""

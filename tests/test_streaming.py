@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 from cardflow import jobs
 from cardflow.plans import flat
@@ -44,3 +45,28 @@ def test_response_stream_appends_each_envelope_once(spark, data_dir):
     expected = jobs.ingest_saved_responses(spark, src)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_snapshot_stream_over_several_batches_skips_only_late_runs(spark, data_dir, tmp_path):
+    """Envelopes arriving as two files, newest first: the second batch's runs are all
+    late, so the history equals the snapshot of the first file's runs alone."""
+    from pyspark.sql import functions as F
+
+    from cardflow.plans import history, staging
+    from cardflow.plans.pipeline import Pipeline
+
+    src = os.path.join(data_dir, "odd")
+    envelopes = landing.read_table(spark, src, landing.ENVELOPES)
+    cut = datetime(2025, 4, 1)
+    inbox = tmp_path / "inbox"
+    envelopes.where(F.col("ingesta_ts") >= F.lit(cut)).write.mode("append").parquet(str(inbox))
+    seed = landing.read_table(spark, src, landing.PRICE_VERSIONS)
+    root = _fresh("stream-late-")
+    snapshot_apply.apply_stream(spark, str(inbox), "*.parquet", seed, f"{root}/s", f"{root}/c")
+    envelopes.where(F.col("ingesta_ts") < F.lit(cut)).write.mode("append").parquet(str(inbox))
+    snapshot_apply.apply_stream(spark, str(inbox), "*.parquet", seed, f"{root}/s", f"{root}/c")
+    got = snapshot_apply.read_state(spark, f"{root}/s", seed)
+    newer = envelopes.where(F.col("ingesta_ts") >= F.lit(cut))
+    p = Pipeline(spark, newer, seed, seed)
+    expected = history.price_snapshot(seed, staging.stage_card_prices(p.flat_cards))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

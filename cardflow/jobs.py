@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.operators.incremental import rows_after_high_water, upsert_by_key
-from cardflow.plans import builds, dimensions, facts, flat, history, ingest, reports, staging
+from cardflow.plans import builds, dimensions, facts, flat, history, ingest, reports
 from cardflow.plans.flat import MarketMock
 from cardflow.plans.pipeline import DEFAULT_AS_OF, Pipeline
 from cardflow.sources import landing, lookups

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions import pricing
-from cardflow.functions.calendar import date_key
 from cardflow.operators.keyed import day_bucket, latest_per_key, neighbour_in_key, number_rows
 from cardflow.plans.dimensions import LATEST_ORDER
 from cardflow.sources.schemas import PRICE_COLUMNS

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardflow.functions import noise
 from cardflow.operators.incremental import sync_columns, upsert_by_key
 from cardflow.operators.nested import explode_payload, explode_children, explode_with_position, first_element
-from cardflow.sources.schemas import PAYLOAD_SCHEMA, PRICE_COLUMNS
+from cardflow.sources.schemas import PRICE_COLUMNS, payload_schema
 
 ENVELOPE_LINEAGE = ["ingesta_id", "entorno", "ingesta_ts", "es_mock"]
 
@@ -57,10 +57,11 @@ class MarketMock:
     viewsweek_change: tuple = noise.VIEWSWEEK_CHANGE
 
 
-def card_observations(envelopes: DataFrame) -> DataFrame:
-    """Envelope lineage, ``record_index`` and ``card`` for every element of ``data``."""
+def card_observations(envelopes: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Envelope lineage, ``record_index`` and ``card`` for every element of ``data``;
+    ``fields`` narrows the card to the named fields."""
     return explode_payload(
-        envelopes, "raw_payload", PAYLOAD_SCHEMA, keep=ENVELOPE_LINEAGE,
+        envelopes, "raw_payload", payload_schema(fields), keep=ENVELOPE_LINEAGE,
         element="card", position="record_index",
     )
 

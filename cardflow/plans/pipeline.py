@@ -24,7 +24,7 @@ from cardflow.plans.flat import MarketMock
 from cardflow.plans.quality_rules import (
     DIMENSION_RULES, FACT_RULES, FLAT_RULES, LANDING_RULES, SILVER_RULES, report,
 )
-from cardflow.sources import landing, lookups
+from cardflow.sources import landing, lookups, schemas
 from cardflow.storage import TableStore
 
 DEFAULT_AS_OF = datetime(2025, 7, 1)
@@ -108,17 +108,26 @@ class Pipeline:
         obs = flat.card_observations(self.landing)
         return self.keep("card_observations", obs) if self.store_observations else obs
 
+    def _observations_for(self, fields: list[str]) -> DataFrame:
+        """Stored observations when kept; otherwise a parse of just ``fields``."""
+        if self.store_observations:
+            return self.observations
+        return flat.card_observations(self.landing, fields)
+
     @cached_property
     def flat_cards(self) -> DataFrame:
-        return self.keep("flat_cards", flat.flatten_cards(self.observations, self.processed_at, self.mock))
+        obs = self._observations_for(schemas.CARD_FIELDS)
+        return self.keep("flat_cards", flat.flatten_cards(obs, self.processed_at, self.mock))
 
     @cached_property
     def flat_card_sets(self) -> DataFrame:
-        return self.keep("flat_card_sets", flat.flatten_card_sets(self.observations, self.processed_at))
+        obs = self._observations_for(schemas.SET_FIELDS)
+        return self.keep("flat_card_sets", flat.flatten_card_sets(obs, self.processed_at))
 
     @cached_property
     def flat_card_images(self) -> DataFrame:
-        return self.keep("flat_card_images", flat.flatten_card_images(self.observations, self.processed_at))
+        obs = self._observations_for(schemas.IMAGE_FIELDS)
+        return self.keep("flat_card_images", flat.flatten_card_images(obs, self.processed_at))
 
     # -- silver -----------------------------------------------------------------
     @cached_property

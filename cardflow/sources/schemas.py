@@ -70,6 +70,23 @@ CARD_SCHEMA = _struct(
 # The payload: ``{"data": [card, ...]}`` or an error body without ``data``.
 PAYLOAD_SCHEMA = _struct(("data", T.ArrayType(CARD_SCHEMA)))
 
+
+def payload_schema(fields: list[str] | None = None) -> T.StructType:
+    """The payload schema reading only the named card fields (all when ``None``).
+
+    Parsing builds no values for fields it is not asked for, so a job that needs
+    one part of the card (its printings, say) parses less."""
+    if fields is None:
+        return PAYLOAD_SCHEMA
+    card = T.StructType([f for f in CARD_SCHEMA.fields if f.name in set(fields)])
+    return _struct(("data", T.ArrayType(card)))
+
+
+# Card fields each flat table reads.
+SET_FIELDS = ["id", "name", "card_sets"]
+IMAGE_FIELDS = ["id", "name", "card_images"]
+CARD_FIELDS = [f.name for f in CARD_SCHEMA.fields if f.name not in ("card_sets", "card_images")]
+
 # The same payload with every record kept as its own JSON text, for re-packing
 # records without touching keys the card schema does not name.
 RAW_RECORDS_SCHEMA = _struct(("data", T.ArrayType(S)))

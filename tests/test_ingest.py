@@ -4,7 +4,6 @@ import json
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from cardflow.operators.incremental import SchemaDriftError, rows_after_high_water, sync_columns, upsert_by_key
 from cardflow.plans.ingest import pack_envelopes

@@ -32,3 +32,34 @@ def test_counter_moves(spark):
     assert 150 <= rows[0].v <= 650 and 90 <= rows[0].w <= 120
     assert rows[1].v is None and rows[1].w is None
     assert rows[2].w == 0
+
+
+def test_mock_job_moves_only_effective_values_within_bounds(spark, data_dir):
+    import os
+
+    from cardflow import jobs
+    from cardflow.functions.noise import PRICE_VOLATILITY
+
+    src = os.path.join(data_dir, "odd")
+    mocked = jobs.mock_market_noise(spark, src)
+    plain = jobs.flatten_cards(spark, src)
+    moved = set(PRICE_VOLATILITY) | {"views", "viewsweek", "is_mocked", "flat_processed_ts"}
+    same = [c for c in plain.columns if c not in moved]
+    assert mocked.select(*same).exceptAll(plain.select(*same)).count() == 0
+    assert plain.select(*same).exceptAll(mocked.select(*same)).count() == 0
+    for r in mocked.collect():
+        assert r.is_mocked
+        for col, v in PRICE_VOLATILITY.items():
+            p, q = getattr(r, f"api_{col}"), getattr(r, col)
+            if p is None or p == 0.0:
+                assert q == p
+            else:
+                assert abs(q - p) <= v * p + 0.005 + 1e-9 and 0.3 * p - 1e-9 <= q <= 4 * p + 1e-9
+        if r.api_views is None:
+            assert r.views is None
+        else:
+            assert r.api_views + 50 <= r.views <= r.api_views + 550 or r.views == 0
+        if r.api_viewsweek is None:
+            assert r.viewsweek is None
+        else:
+            assert round(r.api_viewsweek * 0.9) - 1 <= r.viewsweek <= round(r.api_viewsweek * 1.2) + 1

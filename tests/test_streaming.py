@@ -5,7 +5,6 @@ import tempfile
 from datetime import datetime
 
 from cardflow import jobs
-from cardflow.plans import flat
 from cardflow.sources import landing
 from cardflow.streaming import landing_flatten, response_ingest, snapshot_apply
 

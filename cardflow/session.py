@@ -17,9 +17,14 @@ PIPELINE_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings above to an existing session."""
+    """Apply the runtime settings above to an existing session, and let
+    ``checkpoint()`` use the shared folder the session names in
+    ``spark.checkpoint.dir`` when the context has none yet."""
     for key, value in PIPELINE_CONF.items():
         spark.conf.set(key, value)
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared)
     return spark
 
 

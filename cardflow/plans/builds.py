@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.operators.incremental import rows_after_high_water, upsert_by_key
+from cardflow.operators.incremental import rows_after_high_water
 from cardflow.plans import flat, history, staging
 from cardflow.plans.ingest import pack_envelopes
 from cardflow.plans.pipeline import Pipeline
@@ -89,7 +89,7 @@ def daily_run(
        the newest envelope already landed for the environment; the others are late
        and skipped.  The kept envelopes are appended to the landing log.
     2. Flatten the new envelopes and merge them into the three flat tables on
-       their keys.
+       their keys; being newer than every stored row, they append.
     3. Fold the new runs into both stored histories (they are all later than every
        run applied before, so this equals rebuilding the histories).
     4. Rebuild dimensions and facts from the merged tables at ``as_of``.
@@ -117,11 +117,12 @@ def daily_run(
         store=store, env=p0.env, as_of=as_of, processed_at=as_of, mock=p0.mock, calendar=p0.calendar,
         store_staging=p0.store_staging,
     )
-    p.use("flat_cards", store.write("flat_cards", upsert_by_key(p0.flat_cards, new_cards, flat.FLAT_CARD_KEYS)))
-    p.use("flat_card_sets", store.write(
-        "flat_card_sets", upsert_by_key(p0.flat_card_sets, new_sets, flat.FLAT_SET_KEYS)))
-    p.use("flat_card_images", store.write(
-        "flat_card_images", upsert_by_key(p0.flat_card_images, new_images, flat.FLAT_IMAGE_KEYS)))
+    # Every loaded envelope is newer than every stored row, and its id is derived
+    # from its own fetch, so no stored row shares a merge key with a loaded row:
+    # the keyed merge into the flat tables is an append, and stored files stay put.
+    p.use("flat_cards", store.append("flat_cards", new_cards))
+    p.use("flat_card_sets", store.append("flat_card_sets", new_sets))
+    p.use("flat_card_images", store.append("flat_card_images", new_images))
     p.use("price_snapshot", store.write("price_snapshot", history.price_snapshot(
         p0.price_snapshot, staging.stage_card_prices(new_cards))))
     p.use("ban_snapshot", store.write("ban_snapshot", history.ban_snapshot(

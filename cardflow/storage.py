@@ -89,6 +89,14 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.current_path(name))
 
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Adds ``df``'s rows to the current version of ``name`` (Spark's append mode:
+        new files beside the existing ones, committed by the job) and returns the
+        whole table.  Nothing already stored is rewritten."""
+        path = self.current_path(name)
+        df.write.mode("append").parquet(path)
+        return self.spark.read.parquet(path)
+
     def read_appended(self, name: str, schema) -> DataFrame:
         """An append-only table: the union of all committed versions (empty if none)."""
         paths = [f"{self.root}/{name}/v{v:05d}" for v in self._versions(name)]

@@ -8,7 +8,7 @@ Layers, from raw to gold:
 * ``functions`` - Column builders for prices, penalties, flags, calendars and noise.
 * ``plans``     - the pipeline tables (flat, staging, history, dimensions, facts),
   quality rule sets, reports and whole builds.
-* ``streaming`` - Structured Streaming drivers of the same operators.
+* ``streaming`` - Structured Streaming jobs built from the same operators.
 * ``jobs``      - one ``(spark, source_dir)`` function per runnable query.
 """
 

@@ -1,4 +1,4 @@
-"""Structured Streaming drivers of the pipeline's operators.
+"""Structured Streaming jobs built from the pipeline's operators.
 
 Each stream reads a folder of Parquet files, commits its progress to a
 checkpoint, and hands every micro-batch to ``foreachBatch``, which writes the

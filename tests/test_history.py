@@ -14,6 +14,7 @@ PRICES = COPY[4:9]
 
 
 def _obs(spark, rows):
+    # made-up staged price observations: (card, envelope id, run time, Cardmarket price)
     full = [(cid, iid, ts, False, p, 1.0, 1.0, 1.0, 1.0, 1.0, 0.0) for cid, iid, ts, p in rows]
     schema = ("card_id long, ingesta_id string, ingesta_ts timestamp_ntz, es_mock boolean, cardmarket_price double, "
               "tcgplayer_price double, ebay_price double, amazon_price double, coolstuffinc_price double, "

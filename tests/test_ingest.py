@@ -13,6 +13,7 @@ URL = "https://api.example.test/cards?misc=yes"
 
 
 def _page(resp_id, page_no, ids, status=200, fetched=FETCH):
+    # a made-up saved response page: records are invented cards with an id and a name
     body = json.dumps({"data": [{"id": i, "name": f"card {i}"} for i in ids]}) if ids is not None else \
         json.dumps({"error": "rate limited"})
     return (resp_id, fetched, page_no, URL, status, body)

@@ -5,6 +5,7 @@ from cardflow.plans.quality_rules import ALL_RULES
 
 
 def test_rule_kinds_count_violations(spark):
+    # made-up child and parent rows with one planted fault per rule kind
     child = spark.createDataFrame(
         [(1, "a", "x"), (2, None, "x"), (2, "b", "bad"), (3, "c", "worse"), (None, "d", "bad"), (9, "e", None)],
         "k long, name string, code string",

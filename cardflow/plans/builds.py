@@ -90,8 +90,9 @@ def daily_run(
        and skipped.  The kept envelopes are appended to the landing log.
     2. Flatten the new envelopes and merge them into the three flat tables on
        their keys; being newer than every stored row, they append.
-    3. Fold the new runs into both stored histories (they are all later than every
-       run applied before, so this equals rebuilding the histories).
+    3. Fold the new runs into the open versions of both stored histories (they are
+       all later than every run applied before, so this equals rebuilding the
+       histories); newly closed versions are appended, open ones rewritten.
     4. Rebuild dimensions and facts from the merged tables at ``as_of``.
 
     Returns the stored tables' row counts plus ``skipped_envelopes``.  Run again on
@@ -123,10 +124,16 @@ def daily_run(
     p.use("flat_cards", store.append("flat_cards", new_cards))
     p.use("flat_card_sets", store.append("flat_card_sets", new_sets))
     p.use("flat_card_images", store.append("flat_card_images", new_images))
-    p.use("price_snapshot", store.write("price_snapshot", history.price_snapshot(
-        p0.price_snapshot, staging.stage_card_prices(new_cards))))
-    p.use("ban_snapshot", store.write("ban_snapshot", history.ban_snapshot(
-        p0.ban_snapshot, staging.stage_card_banlists(new_cards))))
+    # Only open versions can change: fold the new runs into them, append the
+    # versions that closed to the closed part and rewrite the open part.
+    for name, fold, staged in [
+        ("price_snapshot", history.price_snapshot, staging.stage_card_prices(new_cards)),
+        ("ban_snapshot", history.ban_snapshot, staging.stage_card_banlists(new_cards)),
+    ]:
+        updated = fold(store.read(f"{name}_open"), staged)
+        closed = store.append(f"{name}_closed", updated.where(F.col("valid_to").isNotNull()))
+        opened = store.write(f"{name}_open", updated.where(F.col("valid_to").isNull()))
+        p.use(name, closed.unionByName(opened))
     built = build_all(p, quality)
     skipped_count = skipped.agg(
         F.lit("skipped_envelopes").alias("table_name"), F.count(F.lit(1)).alias("row_count")

@@ -72,3 +72,8 @@ def history_integrity(histories: dict[str, DataFrame]) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def stored_history(store, name: str) -> DataFrame:
+    """A history stored in its closed and open parts, read whole."""
+    return store.read(f"{name}_closed").unionByName(store.read(f"{name}_open"))

@@ -17,6 +17,7 @@ from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardflow.operators.nested import spread_for_parsing
 from cardflow.plans import dimensions, facts, flat, history, staging
@@ -158,13 +159,23 @@ class Pipeline:
         return lookups.static_lookup(self.spark, name)
 
     # -- histories --------------------------------------------------------------
+    def keep_history(self, name: str, df: DataFrame) -> DataFrame:
+        """Stores a history in two tables, ``<name>_closed`` (versions that never change
+        again, appended to by later runs) and ``<name>_open`` (at most one version per
+        card, rewritten by each run), and returns their union."""
+        if self.store is None or (self.keep_only is not None and name not in self.keep_only):
+            return df
+        closed = self.store.write(f"{name}_closed", df.where(F.col("valid_to").isNotNull()))
+        opened = self.store.write(f"{name}_open", df.where(F.col("valid_to").isNull()))
+        return closed.unionByName(opened)
+
     @cached_property
     def price_snapshot(self) -> DataFrame:
-        return self.keep("price_snapshot", history.price_snapshot(self.price_versions, self.stage_card_prices))
+        return self.keep_history("price_snapshot", history.price_snapshot(self.price_versions, self.stage_card_prices))
 
     @cached_property
     def ban_snapshot(self) -> DataFrame:
-        return self.keep("ban_snapshot", history.ban_snapshot(self.ban_versions, self.stage_card_banlists))
+        return self.keep_history("ban_snapshot", history.ban_snapshot(self.ban_versions, self.stage_card_banlists))
 
     @cached_property
     def current_prices(self) -> DataFrame:

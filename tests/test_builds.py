@@ -6,7 +6,7 @@ import tempfile
 from datetime import datetime
 
 from cardflow import jobs
-from cardflow.plans import builds
+from cardflow.plans import builds, history
 from cardflow.plans.pipeline import Pipeline
 from cardflow.sources import landing
 from cardflow.storage import TableStore
@@ -21,8 +21,10 @@ def test_daily_run_twice_adds_nothing(spark, data_dir):
     first = {r.table_name: r.row_count for r in builds.daily_run(base, responses, datetime(2025, 7, 15),
                                                                   quality=False).collect()}
     again = Pipeline.from_dir(spark, src, store=store, store_staging=True)
-    for name in ["flat_cards", "flat_card_sets", "flat_card_images", "price_snapshot", "ban_snapshot"]:
+    for name in ["flat_cards", "flat_card_sets", "flat_card_images"]:
         again.use(name, store.read(name))
+    for name in ["price_snapshot", "ban_snapshot"]:
+        again.use(name, history.stored_history(store, name))
     second = {r.table_name: r.row_count for r in builds.daily_run(again, responses, datetime(2025, 7, 15),
                                                                    quality=False).collect()}
     packed = jobs.ingest_saved_responses(spark, src).count()

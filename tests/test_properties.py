@@ -47,7 +47,7 @@ def test_daily_history_equals_a_rebuild_over_the_extended_log(spark, data_dir):
     builds.build_all(base, quality=False)
     responses = landing.read_table(spark, src, landing.RESPONSES)
     builds.daily_run(base, responses, datetime(2025, 7, 15), quality=False).collect()
-    incremental = store.read("price_snapshot")
+    incremental = history.stored_history(store, "price_snapshot")
     extended = landing.read_table(spark, src, landing.ENVELOPES).unionByName(
         store.read_appended("landing_appends", landing.ENVELOPE_SCHEMA))
     rebuilt_p = Pipeline(spark, extended, landing.read_table(spark, src, landing.PRICE_VERSIONS),

@@ -33,3 +33,18 @@ def test_incremental_flat_load_twice_changes_nothing(spark, data_dir):
     twice = load(once)
     assert once.count() > target.count()
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_silver_report_agrees_with_the_fault_reports(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    src = os.path.join(data_dir, "odd")
+    report = {(r.table_name, r.column_name, r.rule): r.violations
+              for r in jobs.silver_quality_report(spark, src).collect()}
+    unknown = {r.column_name: r.n for r in jobs.unknown_ban_status_values(spark, src)
+               .groupBy("column_name").agg(F.sum("n_records").alias("n")).collect()}
+    orphans = jobs.orphan_archetype_keys(spark, src).agg(F.coalesce(F.sum("n_records"), F.lit(0))).first()[0]
+    assert report[("stage_card_banlists", "ban_tcg", "relationships")] == unknown.get("ban_tcg", 0)
+    assert report[("stage_card_banlists", "ban_ocg", "relationships")] == unknown.get("ban_ocg", 0)
+    assert report[("stage_cards", "archetype_id", "relationships")] == orphans
+    assert len(report) == 69

@@ -1,9 +1,11 @@
 """Whole builds: the full refresh from the landing log and the daily incremental run.
 
 Layers run in dependency order (flat, staging, histories, dimensions, facts) and
-the quality rules of each layer run, and are stored, right after it.  Every table
-is written to a new version in the store, so a build stopped halfway and started
-again rebuilds the same tables without touching what other readers see.
+the quality rules of each layer run, and are stored, right after it.  A full
+build writes every table as a new version in the store, so a build stopped
+halfway and started again rebuilds the same tables without touching what other
+readers see.  A daily run appends new flat rows and newly closed history versions
+(files committed by their job) and writes new versions of everything else.
 """
 
 from __future__ import annotations

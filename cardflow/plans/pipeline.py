@@ -32,6 +32,14 @@ DEFAULT_AS_OF = datetime(2025, 7, 1)
 
 
 class Pipeline:
+    """Every table of the pipeline as a lazily built attribute.
+
+    ``envelopes`` is the landing log, ``price_versions`` and ``ban_versions`` the
+    stored histories to extend; ``env`` selects the landing environment, ``as_of``
+    is the processing date of the facts, ``processed_at`` the run time stamped on
+    flat rows, and ``mock`` turns the market mock on.
+    """
+
     def __init__(
         self,
         spark: SparkSession,

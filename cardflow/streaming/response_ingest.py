@@ -1,34 +1,57 @@
 """Appends saved catalogue responses arriving as files to the landing log, packed
 into envelopes of at most ``size`` records.
 
-Each micro-batch packs the fetches it carries; its envelopes land under the
-batch id, so a replayed batch rewrites the same envelopes (ids are derived from
-the fetch and envelope number) and a restart appends nothing twice.  A fetch is
-packed within one batch: the file source delivers whole files, and a fetch's
-pages are saved together.
+A fetch's pages may arrive over several micro-batches.  Each batch stores its raw
+pages (partitioned by fetch day) and repacks every fetch it touches from all of
+that fetch's pages seen so far, reading only the stored pages of those fetch days.
+Readers keep, per fetch, the envelopes of the latest batch that packed it.
+Envelope ids come from the fetch and envelope number, so repacking a fetch gives
+its earlier envelopes the same ids, and a replayed batch rewrites its own output:
+a restart appends no envelope twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardflow.plans.ingest import pack_envelopes
-from cardflow.sources.schemas import ENVELOPE_SCHEMA, RESPONSE_SCHEMA
-from cardflow.streaming.common import batch_path, committed_batches, file_stream, run_available
+from cardflow.sources.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, RESPONSE_SCHEMA
+from cardflow.streaming.common import batch_path, committed_batches, file_stream, run_available, touch_success
 
 
 def read_appended(spark: SparkSession, out_root: str) -> DataFrame:
-    """All envelopes appended by the stream so far."""
+    """All envelopes appended by the stream so far (per fetch, its latest packing)."""
     batches = committed_batches(spark, out_root)
     if not batches:
         return spark.createDataFrame([], ENVELOPE_SCHEMA)
-    return spark.read.parquet(*[batch_path(out_root, b) for b in batches])
+    rows = None
+    for b in batches:
+        part = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{batch_path(out_root, b)}/envelopes").withColumn(
+            "_batch", F.lit(b)
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    latest = rows.groupBy("ingesta_ts").agg(F.max("_batch").alias("_batch"))
+    return rows.join(latest, ["ingesta_ts", "_batch"], "left_semi").select(*ENVELOPE_COLUMNS)
 
 
 def ingest_stream(spark: SparkSession, source_folder: str, file_glob: str, out_root: str, checkpoint: str,
                   env: str = "pre", size: int = 100) -> None:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        pack_envelopes(batch, env, size).write.mode("overwrite").parquet(batch_path(out_root, batch_id))
+        out = batch_path(out_root, batch_id)
+        pages = batch.select(*RESPONSE_SCHEMA.fieldNames()).withColumn("fetch_day", F.to_date("fetched_at"))
+        pages.write.mode("overwrite").partitionBy("fetch_day").parquet(f"{out}/pages")
+        # the fetch days of one batch are few: they name the stored partitions to read
+        days = [r.fetch_day for r in pages.select("fetch_day").distinct().collect()]
+        earlier = [f"{batch_path(out_root, b)}/pages" for b in committed_batches(spark, out_root) if b < batch_id]
+        touched = pages.select("fetched_at").distinct()
+        all_pages = pages
+        if earlier and days:
+            stored = spark.read.parquet(*earlier).where(F.col("fetch_day").isin(days)).join(touched, "fetched_at", "left_semi")
+            all_pages = pages.unionByName(stored.select(*pages.columns))
+        pack_envelopes(all_pages.drop("fetch_day"), env, size).write.mode("overwrite").parquet(f"{out}/envelopes")
+        # the batch counts as committed once its folder carries the marker
+        touch_success(spark, out)
 
     stream = file_stream(spark, source_folder, file_glob, RESPONSE_SCHEMA)
     run_available(stream.writeStream.foreachBatch(write_batch), checkpoint)

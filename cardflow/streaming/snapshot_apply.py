@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cardflow.plans import flat, history, staging
 from cardflow.sources.landing import scan_landing
 from cardflow.sources.schemas import ENVELOPE_SCHEMA, PRICE_HISTORY_SCHEMA
-from cardflow.streaming.common import batch_path, committed_batches, file_stream, run_available
+from cardflow.streaming.common import batch_path, committed_batches, file_stream, run_available, touch_success
 
 def _is_open():
     return F.col("valid_to").isNull()
@@ -78,14 +78,7 @@ def apply_stream(spark: SparkSession, source_folder: str, file_glob: str, seed_h
         )
         marks.agg(F.greatest(F.max("mark"), mark).alias("mark")).write.mode("overwrite").parquet(f"{out}/mark")
         # the batch counts as committed once its folder carries the marker
-        _touch_success(spark, out)
+        touch_success(spark, out)
 
     stream = file_stream(spark, source_folder, file_glob, ENVELOPE_SCHEMA)
     run_available(stream.writeStream.foreachBatch(apply_batch), checkpoint)
-
-
-def _touch_success(spark: SparkSession, folder: str) -> None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(path, True).close()

@@ -69,3 +69,22 @@ def test_snapshot_stream_over_several_batches_skips_only_late_runs(spark, data_d
     p = Pipeline(spark, newer, seed, seed)
     expected = history.price_snapshot(seed, staging.stage_card_prices(p.flat_cards))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_fetch_split_across_batches_is_packed_whole(spark, data_dir, tmp_path):
+    """Every fetch's odd pages arrive in one file and its even pages in a later one:
+    the envelopes equal packing the whole table at once."""
+    from pyspark.sql import functions as F
+
+    src = os.path.join(data_dir, "odd")
+    responses = landing.read_table(spark, src, landing.RESPONSES)
+    inbox = tmp_path / "responses"
+    responses.where(F.col("page_no") % 2 == 1).write.mode("append").parquet(str(inbox))
+    root = _fresh("stream-split-")
+    response_ingest.ingest_stream(spark, str(inbox), "*.parquet", f"{root}/l", f"{root}/c")
+    responses.where(F.col("page_no") % 2 == 0).write.mode("append").parquet(str(inbox))
+    response_ingest.ingest_stream(spark, str(inbox), "*.parquet", f"{root}/l", f"{root}/c")
+    got = response_ingest.read_appended(spark, f"{root}/l")
+    expected = jobs.ingest_saved_responses(spark, src)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

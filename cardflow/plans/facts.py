@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.functions import pricing
+from cardflow.operators.joins import left_enrich, lookup_key
 from cardflow.operators.keyed import day_bucket, latest_per_key, neighbour_in_key, number_rows
 from cardflow.plans.dimensions import LATEST_ORDER
 from cardflow.sources.schemas import PRICE_COLUMNS
@@ -35,9 +36,8 @@ def lookup_date_key(df: DataFrame, calendar: DataFrame, day: F.Column, out: str
 def fact_price_history(price_history: DataFrame, dim_cards: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Every price version with its card key, start-date key and current flag,
     keyed in (card_id, valid_from) order."""
-    cards = dim_cards.select("card_id", "card_sk")
     rows = lookup_date_key(
-        price_history.join(cards, "card_id", "left"), dim_date, F.to_date("valid_from")
+        lookup_key(price_history, dim_cards, {"card_id": "card_id"}, "card_sk"), dim_date, F.to_date("valid_from")
     ).select(
         "card_sk", "fecha_sk", "card_id", *PRICE_COLUMNS, "best_sell_price", "price_margin_pct",
         "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
@@ -65,14 +65,10 @@ def fact_arbitrage(current_prices: DataFrame, current_bans: DataFrame, stage_car
     """
     latest = latest_per_key(stage_cards.select("card_id", *LATEST_ORDER, "viewsweek"), ["card_id"], LATEST_ORDER)
     top = latest.agg(F.max("viewsweek")).scalar()
-    bans = current_bans.select("card_id", "ban_tcg")
-    cards = dim_cards.select("card_id", "card_sk", "card_name")
-    base = (
-        current_prices.select("card_id", *PRICE_COLUMNS, "best_sell_price", "price_margin_pct")
-        .join(bans, "card_id", "left")
-        .join(latest.select("card_id", "viewsweek"), "card_id", "left")
-        .join(cards, "card_id", "left")
-    )
+    base = current_prices.select("card_id", *PRICE_COLUMNS, "best_sell_price", "price_margin_pct")
+    base = left_enrich(base, current_bans, ["card_id"], ["ban_tcg"])
+    base = left_enrich(base, latest, ["card_id"], ["viewsweek"])
+    base = left_enrich(base, dim_cards, ["card_id"], ["card_sk", "card_name"])
     scored = base.select(
         "card_sk", "card_id", "card_name", "cardmarket_price", "best_sell_price", "price_margin_pct",
         pricing.normalize_by("viewsweek", top).alias("factor_demanda"),
@@ -105,21 +101,16 @@ def fact_popularity(stage_cards: DataFrame, current_bans: DataFrame, dim_cards:
         stage_cards.select("card_id", *LATEST_ORDER, "archetype_id", "views", "viewsweek", "upvotes", "downvotes"),
         ["card_id"], LATEST_ORDER,
     )
-    bans = current_bans.select("card_id", "ban_tcg", "is_banned_anywhere", "ban_penalty_tcg")
-    arche = dim_archetypes.select(F.col("archetype_name").alias("archetype_id"), "archetype_sk")
-    rows = (
-        latest.join(bans, "card_id", "left")
-        .join(dim_cards.select("card_id", "card_sk", "card_name"), "card_id", "left")
-        .join(arche, "archetype_id", "left")
-        .select(
-            "card_sk", "archetype_sk", "card_id", "card_name", "views", "viewsweek", "upvotes", "downvotes",
-            pricing.vote_ratio("upvotes", "downvotes").alias("ratio_positivo"),
-            pricing.band_by_mean("viewsweek", mean).alias("tendencia_views"),
-            "ban_tcg",
-            F.coalesce("is_banned_anywhere", F.lit(False)).alias("is_banned_anywhere"),
-            F.coalesce("ban_penalty_tcg", F.lit(1.0)).alias("ban_penalty_tcg"),
-            F.lit(True).alias("is_current"),
-        )
+    enriched = left_enrich(latest, current_bans, ["card_id"], ["ban_tcg", "is_banned_anywhere", "ban_penalty_tcg"],
+                           defaults={"is_banned_anywhere": False, "ban_penalty_tcg": 1.0})
+    enriched = left_enrich(enriched, dim_cards, ["card_id"], ["card_sk", "card_name"])
+    enriched = lookup_key(enriched, dim_archetypes, {"archetype_id": "archetype_name"}, "archetype_sk")
+    rows = enriched.select(
+        "card_sk", "archetype_sk", "card_id", "card_name", "views", "viewsweek", "upvotes", "downvotes",
+        pricing.vote_ratio("upvotes", "downvotes").alias("ratio_positivo"),
+        pricing.band_by_mean("viewsweek", mean).alias("tendencia_views"),
+        "ban_tcg", "is_banned_anywhere", "ban_penalty_tcg",
+        F.lit(True).alias("is_current"),
     )
     dated = lookup_date_key(rows, dim_date, F.lit(_day(as_of)))
     order = [F.col("viewsweek").desc_nulls_last(), F.col("card_id").asc_nulls_last()]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardflow.functions import noise
 from cardflow.operators.incremental import sync_columns, upsert_by_key
+from cardflow.operators.joins import stamp_run
 from cardflow.operators.nested import explode_payload, explode_children, explode_with_position, first_element
 from cardflow.sources.schemas import PRICE_COLUMNS, payload_schema
 
@@ -151,15 +152,14 @@ def flatten_card_sets(observations: DataFrame, processed_at: datetime) -> DataFr
         alias="s",
     )
     s = F.col("s")
-    return sets.select(
+    return stamp_run(sets.select(
         *ENVELOPE_LINEAGE, "card_id", "card_name",
         s.getField("set_name").alias("set_name"),
         s.getField("set_code").alias("set_code"),
         s.getField("set_rarity").alias("set_rarity"),
         s.getField("set_rarity_code").alias("set_rarity_code"),
         s.getField("set_price").cast("double").alias("set_price"),
-        _ts(processed_at).alias("flat_processed_ts"),
-    )
+    ), {"flat_processed_ts": _ts(processed_at)})
 
 
 def flatten_card_images(observations: DataFrame, processed_at: datetime) -> DataFrame:
@@ -171,15 +171,14 @@ def flatten_card_images(observations: DataFrame, processed_at: datetime) -> Data
         index="artwork_index", alias="i",
     )
     i = F.col("i")
-    return images.select(
+    return stamp_run(images.select(
         *ENVELOPE_LINEAGE, "card_id", "card_name",
         F.col("artwork_index").cast("long").alias("artwork_index"),
         i.getField("id").alias("image_id"),
         i.getField("image_url").alias("image_url"),
         i.getField("image_url_small").alias("image_url_small"),
         i.getField("image_url_cropped").alias("image_url_cropped"),
-        _ts(processed_at).alias("flat_processed_ts"),
-    )
+    ), {"flat_processed_ts": _ts(processed_at)})
 
 
 def merge_card_sets(target: DataFrame, updates: DataFrame) -> DataFrame:

@@ -97,6 +97,13 @@ class TableStore:
         df.write.mode("append").parquet(path)
         return self.spark.read.parquet(path)
 
+    def compact(self, name: str, files: int | None = None) -> DataFrame:
+        """Rewrites the current rows of ``name`` as a new version, in ``files`` files
+        if given: the maintenance step for tables that daily appends keep growing.
+        Readers of the previous version are not disturbed."""
+        rows = self.read(name)
+        return self.write(name, rows.repartition(files) if files else rows)
+
     def read_appended(self, name: str, schema) -> DataFrame:
         """An append-only table: the union of all committed versions (empty if none)."""
         paths = [f"{self.root}/{name}/v{v:05d}" for v in self._versions(name)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the pipeline assumes: wall-clock timestamps in UTC, ANSI casts (bad
@@ -17,14 +19,20 @@ PIPELINE_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings above to an existing session, and let
-    ``checkpoint()`` use the shared folder the session names in
-    ``spark.checkpoint.dir`` when the context has none yet."""
+    """Apply the runtime settings above to an existing session and make sure that
+    ``checkpoint()`` has a folder: the one named in ``spark.checkpoint.dir``, or a new
+    temporary folder where everything runs on one machine.  On a cluster without that
+    setting this raises, since executors cannot read each other's local disks."""
     for key, value in PIPELINE_CONF.items():
         spark.conf.set(key, value)
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    if shared and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared)
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared:
+            if not context.master.startswith("local[") and context.master != "local":
+                raise RuntimeError("spark.checkpoint.dir is not set: name a folder that all executors share")
+            shared = tempfile.mkdtemp(prefix="cardflow-checkpoints-")
+        context.setCheckpointDir(shared)
     return spark
 
 

@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardflow.session import configure
 
@@ -236,7 +237,7 @@ def encode(docs: DataFrame, definition: str, keep: tuple[str, ...] = ("doc_id",)
                     [*rows.columns, pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))], [*keep, "ids"]
                 )
 
-    schema = docs.select(*keep).schema.add("ids", "array<int>")
+    schema = docs.select(*keep).schema.add("ids", T.ArrayType(T.IntegerType()))
     return docs.select(*keep, "text").mapInArrow(run, schema)
 
 

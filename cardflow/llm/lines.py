@@ -72,32 +72,36 @@ def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     that differ in the same place each one meets only the earliest, so pairs stay in
     proportion to the lines.
     """
-    split = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = split.select("doc_id", "line_no", F.trim("line", F.lit(" \t\r\x0b\f")).alias("line"))
-    lines = lines.where(F.char_length("line") >= min_chars)
-    hashed = lines.select(
+    def lines_of(texts: DataFrame) -> DataFrame:
+        split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        trimmed = split.select("doc_id", "line_no", F.trim("line", F.lit(" \t\r\x0b\f")).alias("line"))
+        return trimmed.where(F.char_length("line") >= min_chars)
+
+    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    hashed = lines_of(docs).select(
         "doc_id", "line_no", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"),
         _half_keys(F.col("line")).alias("halves"),
     )
     places = hashed.select("h", "g", "halves", F.struct("doc_id", "line_no").alias("place"))
     distinct = places.groupBy("h", "g", "halves").agg(F.min("place").alias("first"), F.count("*").alias("n")).checkpoint()
 
-    halves = distinct.select("h", F.explode("halves").alias("half")).distinct()
-    shared = halves.groupBy("half").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high")
-    wanted = halves.join(shared, "half").select("h").distinct().checkpoint()
-    texts = lines.withColumn("h", F.xxhash64("line")).join(_small(wanted), "h")
-    firsts = distinct.join(wanted, "h", "left_semi").select("first.doc_id", "first.line_no").checkpoint()
-    texts = texts.join(_small(firsts), ["doc_id", "line_no"]).select(
-        F.struct("doc_id", "line_no").alias("place"), "line", "h", F.xxhash64(F.lit(1), "line").alias("g")
+    halves = distinct.select("h", "g", "first", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").count().where("count > 1").select("half").checkpoint()
+    firsts = halves.join(_small(shared), "half").select("first.doc_id", "first.line_no", "h", "g").distinct().checkpoint()
+    holders = _small(firsts.select("doc_id").distinct())
+    texts = lines_of(docs.join(holders, "doc_id", "left_semi")).join(_small(firsts), ["doc_id", "line_no"]).select(
+        F.struct("doc_id", "line_no").alias("place"), "line", "h", "g"
     ).checkpoint()
 
     def variants(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, line_no, line in batch.itertuples(index=False):
-                whole, without = deletion_hashes(line)
+            for at in range(0, len(batch), 200):
+                some = batch.iloc[at : at + 200]
+                found = [np.insert(without, 0, whole) for whole, without in map(deletion_hashes, some["line"])]
+                sizes = [len(f) for f in found]
                 yield pd.DataFrame({
-                    "doc_id": doc_id, "line_no": line_no, "gap": np.arange(-1, len(without)),
-                    "variant": np.concatenate([[whole], without]),
+                    "doc_id": some["doc_id"].to_numpy().repeat(sizes), "line_no": some["line_no"].to_numpy().repeat(sizes),
+                    "gap": np.concatenate([np.arange(-1, n - 1) for n in sizes]), "variant": np.concatenate(found),
                 })
 
     id_type = docs.schema["doc_id"].dataType.simpleString()

@@ -195,7 +195,9 @@ def _gather(values: np.ndarray, ends: np.ndarray, wanted: np.ndarray) -> tuple[n
     return values[places], borders
 
 
-_vocabulary = lru_cache(maxsize=2)(Vocabulary)
+@lru_cache(maxsize=2)
+def _vocabulary(definition: str) -> Vocabulary:
+    return Vocabulary(definition)
 
 
 def _in_chunks(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[list]:

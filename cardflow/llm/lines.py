@@ -135,9 +135,10 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     Adds ``n_lines`` and ``n_removed`` (replacing columns of those names).  Null texts
     stay null, with no lines; a text that lost every line is empty.
     """
-    removed = repeated_lines(docs, min_chars).groupBy(F.col("doc_id").alias("removed_id")).agg(
-        F.collect_set("line_no").alias("removed")
-    )
+    repeated = repeated_lines(docs, min_chars).checkpoint()
+    removed = repeated.groupBy(F.col("doc_id").alias("removed_id")).agg(F.collect_set("line_no").alias("removed"))
+    if repeated.count() <= BROADCAST_ROWS:
+        removed = F.broadcast(removed)  # else texts are shuffled to their lists
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     joined = docs.select(F.struct(*(docs[c] for c in names)).alias("row")).join(
         removed, F.col("row.doc_id") == F.col("removed_id"), "left"

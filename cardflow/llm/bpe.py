@@ -239,7 +239,7 @@ def encode(docs: DataFrame, definition: str, keep: tuple[str, ...] = ("doc_id",)
                     [*rows.columns, pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))], [*keep, "ids"]
                 )
 
-    schema = docs.select(*keep).schema.add("ids", T.ArrayType(T.IntegerType()))
+    schema = T.StructType([*docs.select(*keep).schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
     return docs.select(*keep, "text").mapInArrow(run, schema)
 
 
@@ -258,7 +258,7 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
                 decoded = pa.array(texts, mask=np.array(column.is_null()))
                 yield pa.RecordBatch.from_arrays([*rows.columns, decoded], [*rows.schema.names, "text"])
 
-    return encoded.mapInArrow(run, encoded.schema.add("text", "string"))
+    return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("text", T.StringType())]))
 
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 LATIN = re.compile(r"[\t\n\r -~\u00c0-\u024f]*")
 LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 SINGLE_BYTES = [bytes([b]) for b in range(256)]
-CACHED_WORDS = 1_000_000  # encodings a worker keeps; beyond it starts afresh
+CACHED_WORDS = 300_000  # encodings a worker keeps; beyond it starts afresh
 DECODED_ROWS = 500  # rows decoded at a time
 
 
@@ -94,7 +94,7 @@ class Vocabulary:
         ``left``, whether a token encodes itself."""
         known = self._adjacent.get((left, right))
         if known is None:
-            if len(self._adjacent) > 2 * CACHED_WORDS:
+            if len(self._adjacent) > CACHED_WORDS:
                 self._adjacent.clear()
             known = self._no_merge_between(left, right) if left else self.merge(right) == [right]
             self._adjacent[left, right] = known

@@ -88,7 +88,7 @@ def stage_card_images(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ref_archetypes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _stored(spark, source_dir, "ref_archetypes", store_observations=False).ref_archetypes
+    return _stored(spark, source_dir, "ref_archetypes", store_observations=False).ref_archetypes.orderBy("archetype_id")
 
 
 def latest_card_observation(spark: SparkSession, source_dir: str) -> DataFrame:

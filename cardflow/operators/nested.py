@@ -32,11 +32,6 @@ def explode_payload(
     return df.select(*keep, F.posexplode(parsed).alias(position, element))
 
 
-def extract_fields(df: DataFrame, fields: dict[str, Column], keep: Sequence[str] = ()) -> DataFrame:
-    """Projects typed paths; an absent path or array element gives null."""
-    return df.select(*keep, *[expr.alias(name) for name, expr in fields.items()])
-
-
 def first_element(array: Column) -> Column:
     """The first element of an array, null when the array is null or empty."""
     return F.get(array, 0)
@@ -54,14 +49,3 @@ def explode_with_position(df: DataFrame, array: str | Column, parent_cols: Seque
     """As ``explode_children`` with the zero-based position of each child."""
     arr = F.col(array) if isinstance(array, str) else array
     return df.select(*parent_cols, F.posexplode(arr).alias(index, alias))
-
-
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spreads a scan over all cores before CPU-heavy parsing when it yields fewer
-    partitions than the cluster's default parallelism (a few large files).  A scan
-    of many files is left as it is, so large inputs are never shuffled raw."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -82,6 +82,16 @@ def check_relationships(df: DataFrame, col: str, parent: DataFrame, field: str,
     return base.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_parent_key"), "left_anti")
 
 
+def orphan_keys(df: DataFrame, col: str, parent: DataFrame, field: str, where: str | None = None) -> DataFrame:
+    """The distinct non-null ``col`` values that match no ``field`` of ``parent``, with their
+    ``n_records``.  Rows are counted per value first, so a value that many rows hold meets
+    the parent once."""
+    base = df.where(where) if where else df
+    counted = base.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_key")).agg(F.count("*").alias("n_records"))
+    keys = parent.select(F.col(field).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
+    return counted.join(keys, F.col("_key") == F.col("_parent_key"), "left_anti")
+
+
 def _row(rule: Rule, count: Column) -> list[Column]:
     return [
         F.lit(rule.table).alias("table_name"),
@@ -119,7 +129,7 @@ def evaluate(spark: SparkSession, tables: dict[str, DataFrame], rules: Sequence[
     in one shuffle of the distinct (rule, value) pairs that break a list; every
     unique rule in one shuffle of (rule, value) pairs.  Each group ends in a single
     row of per-rule counts, so rules with no violation report 0 without a join.
-    Relationship rules are one anti join each.
+    Relationship rules are one anti join of distinct values each.
     """
     pieces: list[DataFrame] = []
     by_table: dict[str, list[Rule]] = {}
@@ -149,8 +159,8 @@ def evaluate(spark: SparkSession, tables: dict[str, DataFrame], rules: Sequence[
             pieces.append(per_rule_counts(uq, repeated))
         for r in trules:
             if r.kind == "relationships":
-                bad = check_relationships(df, r.column, tables[r.parent], r.field, r.where)
-                pieces.append(bad.agg(*_row(r, F.count(F.lit(1)))))
+                bad = orphan_keys(df, r.column, tables[r.parent], r.field, r.where)
+                pieces.append(bad.agg(*_row(r, F.coalesce(F.sum("n_records"), F.lit(0)))))
             elif r.kind not in ("not_null", "accepted_values", "unique"):
                 raise ValueError(f"unknown rule kind {r.kind!r}")
     if not pieces:

@@ -68,12 +68,10 @@ def unknown_ban_status_values(stage_bans: DataFrame, status_ids: list[str]) -> D
 
 def orphan_archetype_keys(stage_cards: DataFrame, ref_archetypes: DataFrame) -> DataFrame:
     """Staged archetype keys with no exact row in the archetype lookup."""
-    orphans = stage_cards.where(F.col("archetype_id").isNotNull()).join(
-        ref_archetypes.select("archetype_id"), "archetype_id", "left_anti"
-    )
-    return orphans.groupBy("archetype_id").agg(
+    used = stage_cards.where(F.col("archetype_id").isNotNull()).groupBy("archetype_id").agg(
         F.count(F.lit(1)).alias("n_records"), F.count_distinct("card_id").alias("n_cards")
     )
+    return used.join(ref_archetypes.select("archetype_id"), "archetype_id", "left_anti")
 
 
 REQUIRED_CARD_FIELDS = ["card_id", "ingesta_id", "ingesta_ts", "card_name", "card_type_id"]

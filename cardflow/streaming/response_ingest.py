@@ -47,7 +47,7 @@ def ingest_stream(spark: SparkSession, source_folder: str, file_glob: str, out_r
         touched = pages.select("fetched_at").distinct()
         all_pages = pages
         if earlier and days:
-            stored = spark.read.parquet(*earlier).where(F.col("fetch_day").isin(days)).join(touched, "fetched_at", "left_semi")
+            stored = spark.read.schema(pages.schema).parquet(*earlier).where(F.col("fetch_day").isin(days)).join(touched, "fetched_at", "left_semi")
             all_pages = pages.unionByName(stored.select(*pages.columns))
         pack_envelopes(all_pages.drop("fetch_day"), env, size).write.mode("overwrite").parquet(f"{out}/envelopes")
         # the batch counts as committed once its folder carries the marker

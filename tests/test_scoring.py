@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 from cardflow.functions import pricing
 from cardflow.plans import dimensions, facts, staging
 
-# Five invented cards: buy, TCGPlayer, eBay, Amazon prices, TCG status, weekly views, votes.
+# Five cards made up for the test: buy, TCGPlayer, eBay, Amazon prices, TCG status, weekly views, votes.
 CARDS = [
-    (1, "A", 0.02, 0.21, 0.99, 14.45, None, 3131, 1614, 138),
-    (2, "B", 1.50, 2.00, 3.50, 5.00, None, 2800, 2100, 90),
-    (3, "C", 0.50, 0.75, 1.20, 2.00, "Forbidden", 8500, 4000, 50),
-    (4, "D", 0.30, 0.50, 1.00, 1.50, None, 950, 800, 40),
-    (5, "E", 3.20, 4.50, 5.00, 6.00, "Semi-Limited", 5200, 3200, 120),
+    (1, "A", 2.00, 3.00, 8.00, 4.00, None, 1000, 90, 10),
+    (2, "B", 0.05, 0.10, 0.06, 0.07, None, 4000, 300, 100),
+    (3, "C", 4.00, 6.00, 5.00, 10.00, "Limited", 2000, 7, 1),
+    (4, "D", 10.00, 8.00, 9.00, 7.00, None, 200, 1, 3),
+    (5, "E", 1.00, 1.20, 1.50, 1.40, "Forbidden", 2800, 2, 1),
 ]
-# margin, demand, price penalty, ban penalty, score, band, rank, vote ratio, trend, popularity rank
+# margin, demand, price penalty, ban penalty, score, band, rank, venue, vote ratio, trend, popularity rank
 EXPECTED = {
-    1: (721.5, 0.3684, 0.5, 1.0, 132.9003, "Alta", 1, 0.9212, "ESTABLE", 3),
-    2: (2.3333, 0.3294, 1.0, 1.0, 0.7686, "Alta", 2, 0.9589, "ESTABLE", 4),
-    3: (3.0, 1.0, 1.0, 0.0, 0.0, "Baja", 5, 0.9877, "SUBIENDO", 1),
-    4: (4.0, 0.1118, 1.0, 1.0, 0.4472, "Media", 3, 0.9524, "BAJANDO", 5),
-    5: (0.875, 0.6118, 1.0, 0.7, 0.3747, "Media", 4, 0.9639, "SUBIENDO", 2),
+    1: (3.0, 0.25, 1.0, 1.0, 0.75, "Alta", 1, "eBay", 0.9, "ESTABLE", 4),
+    2: (1.0, 1.0, 0.5, 1.0, 0.5, "Media", 2, "TCGPlayer", 0.75, "SUBIENDO", 1),
+    3: (1.5, 0.5, 1.0, 0.4, 0.3, "Media", 3, "Amazon", 0.875, "ESTABLE", 3),
+    4: (-0.1, 0.05, 1.0, 1.0, -0.005, "Baja", 5, "eBay", 0.25, "BAJANDO", 5),
+    5: (0.5, 0.7, 1.0, 0.0, 0.0, "Baja", 4, "eBay", 0.6667, "SUBIENDO", 2),
 }
 TS = datetime(2025, 6, 1, 6, 0)
 
@@ -62,10 +62,10 @@ def test_worked_example(spark, flat_cards):
         current_prices, current_bans, cards, dim_cards, calendar, date(2025, 7, 1)).collect()}
     pop = {r.card_id: r for r in facts.fact_popularity(
         cards, current_bans, dim_cards, dim_arch, calendar, date(2025, 7, 1)).collect()}
-    for cid, (margin, demand, pp, bp, score, band, rank, ratio, trend, prank) in EXPECTED.items():
+    for cid, (margin, demand, pp, bp, score, band, rank, venue, ratio, trend, prank) in EXPECTED.items():
         a, p = arb[cid], pop[cid]
         assert (a.price_margin_pct, a.factor_demanda, a.penalizacion_precio, a.ban_penalty_tcg) == (margin, demand, pp, bp)
-        assert (a.iva_score, a.iva_semaforo, a.arbitrage_sk, a.plataforma_optima) == (score, band, rank, "Amazon")
+        assert (a.iva_score, a.iva_semaforo, a.arbitrage_sk, a.plataforma_optima) == (score, band, rank, venue)
         assert (p.ratio_positivo, p.tendencia_views, p.popularity_sk) == (ratio, trend, prank)
         assert a.fecha_sk == p.fecha_sk == 20250701
 

@@ -65,8 +65,10 @@ def rake(
     for i, (name, target) in enumerate(targets.items()):
         shares = shares.join(target.select(name, F.col("share").alias(f"share{i}")), name, "left")
     raked = shares.fillna(0.0, [f"share{i}" for i in range(len(targets))]).checkpoint()
+    few = raked.count() <= BROADCAST_CELLS
     for _ in range(max_rounds):
-        new = raked.withColumn("before", F.col("weight"))
+        # Few cells, as is usual, are raked by one task, which needs no exchange between dimensions.
+        new = (raked.coalesce(1) if few else raked).withColumn("before", F.col("weight"))
         for _ in range(SWEEPS):
             for i, name in enumerate(targets):
                 margin = F.sum("weight").over(Window.partitionBy(name))

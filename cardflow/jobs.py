@@ -279,10 +279,16 @@ def full_refresh_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return builds.full_refresh(p)
 
 
-def incremental_build_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A full build, then the daily run over the saved responses at the daily processing time."""
-    p = _stored(spark, source_dir, "incremental_build_run", as_of=FULL_REFRESH_AS_OF, store_staging=True)
-    builds.build_all(p, quality=False)
+def incremental_build_run(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The daily run over the saved responses at the daily processing time.
+
+    It extends the build stored in ``store_dir``.  Without one there, or without a
+    folder, a full build comes first.
+    """
+    store = TableStore(spark, store_dir or new_run_dir(spark, "incremental_build_run"))
+    p = Pipeline.from_dir(spark, source_dir, store=store, as_of=FULL_REFRESH_AS_OF, store_staging=True)
+    if not builds.is_built(store):
+        builds.build_all(p, quality=False)
     responses = landing.read_table(spark, source_dir, landing.RESPONSES)
     return builds.daily_run(p, responses, DAILY_RUN_AS_OF)
 

@@ -4,14 +4,16 @@ Layers run in dependency order (flat, staging, histories, dimensions, facts) and
 the quality rules of each layer run, and are stored, right after it.  A full
 build writes every table as a new version in the store, so a build stopped
 halfway and started again rebuilds the same tables without touching what other
-readers see.  A daily run appends new flat rows and newly closed history versions
-(files committed by their job) and writes new versions of everything else.
+readers see.  A daily run appends new flat rows and changed history versions and
+writes new versions of everything else.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from cardflow.plans.ingest import pack_envelopes
 from cardflow.plans.pipeline import Pipeline
 from cardflow.sources.landing import scan_landing
 from cardflow.sources.schemas import ENVELOPE_SCHEMA
+from cardflow.storage import TableStore
 
 # Tables in dependency waves: a wave reads only tables of earlier waves, so the
 # tables of one wave are built concurrently (separate Spark jobs sharing the
@@ -55,7 +58,8 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def build_all(p: Pipeline, quality: bool = True, max_workers: int = MAX_CONCURRENT_JOBS) -> dict[str, DataFrame]:
     """Builds every table of ``p`` wave by wave, storing quality reports after each layer."""
-    p.observations  # parsed once, before the tables that read it
+    if not all(name in vars(p) for name in BUILD_WAVES[0]):
+        p.observations  # parsed once, before the flat tables that read it
     built: dict[str, DataFrame] = {}
     pending_report = None
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
@@ -78,66 +82,85 @@ def full_refresh(p: Pipeline, quality: bool = True) -> DataFrame:
     return row_counts(build_all(p, quality))
 
 
-def daily_run(
-    previous: Pipeline,
-    responses: DataFrame,
-    as_of: datetime,
-    size: int = 100,
-    quality: bool = True,
-) -> DataFrame:
-    """The daily incremental run on top of a stored build.
+def is_built(store: TableStore) -> bool:
+    """Whether the store holds every table that a daily run extends."""
+    return all(map(store.exists, [*BUILD_WAVES[0], "price_snapshot", "ban_snapshot"]))
 
-    1. Pack the saved responses into envelopes and keep only those strictly after
-       the newest envelope already landed for the environment; the others are late
-       and skipped.  The kept envelopes are appended to the landing log.
-    2. Flatten the new envelopes and merge them into the three flat tables on
-       their keys; being newer than every stored row, they append.
-    3. Fold the new runs into the open versions of both stored histories (they are
-       all later than every run applied before, so this equals rebuilding the
-       histories); newly closed versions are appended, open ones rewritten.
-    4. Rebuild dimensions and facts from the merged tables at ``as_of``.
 
-    Returns the stored tables' row counts plus ``skipped_envelopes``.  Run again on
-    the same store with the same responses, it appends nothing and changes no table.
+def load_new_runs(previous: Pipeline, responses: DataFrame, as_of: datetime, size: int = 100) -> tuple[Pipeline, DataFrame]:
+    """Steps 1 to 3 of the daily run; returns a pipeline over the extended tables and
+    the envelopes skipped as late.
+
+    Each table takes up from its own newest run, and each write is one commit, so a
+    run that stopped after any of them is completed by the next one.
     """
-    p0 = previous
-    store = p0.store
+    p0, store = previous, previous.store
     packed = pack_envelopes(responses, p0.env, size)
     # the landing log is the source log plus every envelope appended to this store
     log = p0.envelopes.unionByName(store.read_appended("landing_appends", ENVELOPE_SCHEMA))
     landed = scan_landing(log, p0.env)
-    new_envelopes = store.write("landing_appends", rows_after_high_water(packed, landed, "ingesta_ts"))
     mark = landed.agg(F.max("ingesta_ts")).scalar()
     skipped = packed.where(mark.isNotNull() & (F.col("ingesta_ts") <= mark))
-
-    obs = flat.card_observations(new_envelopes)
-    new_cards = flat.flatten_cards(obs, as_of, p0.mock)
-    new_sets = flat.flatten_card_sets(obs, as_of)
-    new_images = flat.flatten_card_images(obs, as_of)
+    store.save("landing_appends", rows_after_high_water(packed, landed, "ingesta_ts"))
+    log = p0.envelopes.unionByName(store.read_appended("landing_appends", ENVELOPE_SCHEMA))
 
     p = Pipeline(
-        p0.spark, log.unionByName(new_envelopes), p0.price_snapshot, p0.ban_snapshot,
-        store=store, env=p0.env, as_of=as_of, processed_at=as_of, mock=p0.mock, calendar=p0.calendar,
-        store_staging=p0.store_staging,
+        p0.spark, log, p0.price_versions, p0.ban_versions, store=store, env=p0.env, as_of=as_of,
+        processed_at=as_of, mock=p0.mock, calendar=p0.calendar, store_staging=p0.store_staging,
+    )
+    flatten = {
+        "flat_cards": lambda obs: flat.flatten_cards(obs, as_of, p0.mock),
+        "flat_card_sets": lambda obs: flat.flatten_card_sets(obs, as_of),
+        "flat_card_images": lambda obs: flat.flatten_card_images(obs, as_of),
+    }
+    marks = {name: store.read(name).agg(F.max("ingesta_ts")).scalar() for name in flatten}
+    is_new = {name: m.isNull() | (F.col("ingesta_ts") > m) for name, m in marks.items()}
+    # parsed once for all three tables
+    observations = store.write(
+        "new_observations", flat.card_observations(p.landing.where(reduce(or_, is_new.values())))
     )
     # Every loaded envelope is newer than every stored row, and its id is derived
     # from its own fetch, so no stored row shares a merge key with a loaded row:
     # the keyed merge into the flat tables is an append, and stored files stay put.
-    p.use("flat_cards", store.append("flat_cards", new_cards))
-    p.use("flat_card_sets", store.append("flat_card_sets", new_sets))
-    p.use("flat_card_images", store.append("flat_card_images", new_images))
-    # Only open versions can change: fold the new runs into them, append the
-    # versions that closed to the closed part and rewrite the open part.
-    for name, fold, staged in [
-        ("price_snapshot", history.price_snapshot, staging.stage_card_prices(new_cards)),
-        ("ban_snapshot", history.ban_snapshot, staging.stage_card_banlists(new_cards)),
+    for name, rows in flatten.items():
+        p.use(name, store.append(name, rows(observations.where(is_new[name]))))
+    # Only open versions can change, so the new runs are folded into them alone.
+    for name, fold, stage in [
+        ("price_snapshot", history.price_snapshot, staging.stage_card_prices),
+        ("ban_snapshot", history.ban_snapshot, staging.stage_card_banlists),
     ]:
-        updated = fold(store.read(f"{name}_open"), staged)
-        closed = store.append(f"{name}_closed", updated.where(F.col("valid_to").isNotNull()))
-        opened = store.write(f"{name}_open", updated.where(F.col("valid_to").isNull()))
-        p.use(name, closed.unionByName(opened))
-    built = build_all(p, quality)
+        before = history.open_versions(store, name)
+        mark = before.agg(F.max("folded_until")).scalar()
+        staged = stage(p.flat_cards.where(mark.isNull() | (F.col("ingesta_ts") > mark)))
+        until = F.greatest(mark, staged.agg(F.max("ingesta_ts")).scalar())
+        p.use(name, history.store_history(store, name, fold(before, staged), until, append=True))
+    return p, skipped
+
+
+def daily_run(
+    previous: Pipeline,
+    responses: DataFrame,
+    as_of: datetime,
+    size: int = 100,
+    quality: bool = True,
+) -> DataFrame:
+    """The daily incremental run on top of the build in the store of ``previous``.
+
+    1. Pack the saved responses into envelopes and keep only those strictly after
+       the newest envelope already landed for the environment; the others are late
+       and skipped.  The kept envelopes are appended to the landing log.
+    2. Parse the envelopes that a flat table lacks, and append their rows to it.
+    3. Fold the new runs into the open versions of both stored histories (they are
+       all later than every run applied before, so this equals rebuilding the
+       histories).
+    4. Rebuild staging tables, dimensions and facts from the extended tables at ``as_of``.
+
+    Returns the stored tables' row counts plus ``skipped_envelopes``.  Run again on
+    the same store with the same responses, it adds no rows; after a stop, it adds
+    those still missing.
+    """
+    p, skipped = load_new_runs(previous, responses, as_of, size)
     skipped_count = skipped.agg(
         F.lit("skipped_envelopes").alias("table_name"), F.count(F.lit(1)).alias("row_count")
     )
-    return row_counts(built).unionByName(skipped_count)
+    return row_counts(build_all(p, quality)).unionByName(skipped_count)

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardflow.operators import history as scd
 from cardflow.sources.schemas import BAN_COLUMNS, BAN_HISTORY_SCHEMA, PRICE_COLUMNS, PRICE_HISTORY_SCHEMA
+from cardflow.storage import TableStore, path_exists, read_folders
 
 PRICE_COPY = ["card_id", "ingesta_id", "ingesta_ts", "es_mock", *PRICE_COLUMNS, "best_sell_price", "price_margin_pct"]
 BAN_COPY = ["card_id", "ingesta_id", "ingesta_ts", "es_mock", *BAN_COLUMNS, "is_banned_anywhere", "ban_penalty_tcg"]
 PRICE_HISTORY_COLUMNS = [f.name for f in PRICE_HISTORY_SCHEMA.fields]
 BAN_HISTORY_COLUMNS = [f.name for f in BAN_HISTORY_SCHEMA.fields]
+HISTORY_SCHEMAS = {"price_snapshot": PRICE_HISTORY_SCHEMA, "ban_snapshot": BAN_HISTORY_SCHEMA}
 
 
 def price_snapshot(history: DataFrame, staged_prices: DataFrame) -> DataFrame:
@@ -74,6 +77,37 @@ def history_integrity(histories: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def stored_history(store, name: str) -> DataFrame:
-    """A history stored in its closed and open parts, read whole."""
-    return store.read(f"{name}_closed").unionByName(store.read(f"{name}_open"))
+def store_history(store: TableStore, name: str, versions: DataFrame, folded_until: Column,
+                  append: bool = False) -> DataFrame:
+    """Stores versions of the history ``name`` and returns the whole history.
+
+    Closed versions never change again, and open ones (at most one per card) are written
+    anew each time, so an appended part holds all open versions and those newly closed.
+    Both are committed together, with the time of the newest run folded in.
+    """
+    rows = versions.withColumns({"folded_until": folded_until, "is_open": F.col("valid_to").isNull()})
+    store.save(name, rows, append, partition_by=("is_open",))
+    return stored_history(store, name)
+
+
+def _stored_part(store: TableStore, name: str, folders: list[str], is_open: bool) -> DataFrame:
+    paths = [f"{folder}/is_open={str(is_open).lower()}" for folder in folders]
+    schema = T.StructType([*HISTORY_SCHEMAS[name], T.StructField("folded_until", T.TimestampNTZType())])
+    return read_folders(store.spark, [p for p in paths if path_exists(store.spark, p)], schema)
+
+
+def open_versions(store: TableStore, name: str) -> DataFrame:
+    """The open versions of a stored history, with ``folded_until``."""
+    return _stored_part(store, name, store.current_paths(name)[-1:], True)
+
+
+def stored_history(store: TableStore, name: str) -> DataFrame:
+    """A stored history, read whole."""
+    closed = _stored_part(store, name, store.current_paths(name), False)
+    return closed.unionByName(open_versions(store, name)).drop("folded_until")
+
+
+def compact_history(store: TableStore, name: str) -> DataFrame:
+    """Rewrites a history grown by daily runs as one new version."""
+    mark = open_versions(store, name).agg(F.max("folded_until")).scalar()
+    return store_history(store, name, stored_history(store, name), mark)

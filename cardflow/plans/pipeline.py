@@ -166,23 +166,21 @@ class Pipeline:
         return lookups.static_lookup(self.spark, name)
 
     # -- histories --------------------------------------------------------------
-    def keep_history(self, name: str, df: DataFrame) -> DataFrame:
-        """Stores a history in two tables, ``<name>_closed`` (versions that never change
-        again, appended to by later runs) and ``<name>_open`` (at most one version per
-        card, rewritten by each run), and returns their union."""
+    def keep_history(self, name: str, df: DataFrame, staged: DataFrame) -> DataFrame:
+        """Stores a history that ``staged`` was folded into, under the conditions of ``keep``."""
         if self.store is None or (self.keep_only is not None and name not in self.keep_only):
             return df
-        closed = self.store.write(f"{name}_closed", df.where(F.col("valid_to").isNotNull()))
-        opened = self.store.write(f"{name}_open", df.where(F.col("valid_to").isNull()))
-        return closed.unionByName(opened)
+        return history.store_history(self.store, name, df, staged.agg(F.max("ingesta_ts")).scalar())
 
     @cached_property
     def price_snapshot(self) -> DataFrame:
-        return self.keep_history("price_snapshot", history.price_snapshot(self.price_versions, self.stage_card_prices))
+        staged = self.stage_card_prices
+        return self.keep_history("price_snapshot", history.price_snapshot(self.price_versions, staged), staged)
 
     @cached_property
     def ban_snapshot(self) -> DataFrame:
-        return self.keep_history("ban_snapshot", history.ban_snapshot(self.ban_versions, self.stage_card_banlists))
+        staged = self.stage_card_banlists
+        return self.keep_history("ban_snapshot", history.ban_snapshot(self.ban_versions, staged), staged)
 
     @cached_property
     def current_prices(self) -> DataFrame:

@@ -3,9 +3,10 @@
 Every job writes into a folder under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), never into a machine-local temporary folder, and every
 write goes to a fresh location so that a table is never overwritten while it is
-being read.  A table is a folder of versions ``v00000``, ``v00001`` ...; a version
-counts once Spark has written its ``_SUCCESS`` marker, so a job stopped halfway
-leaves no half-written table behind, and a rerun starts a new version.
+being read.  A table is a folder of versions ``v00000``, ``v00001`` ..., and rows
+appended to version 1 are its parts ``v00001.00001``, ``v00001.00002`` ...  A version
+or part counts once Spark has written its ``_SUCCESS`` marker, so a job stopped
+halfway leaves no half-written rows behind, and a rerun starts a new one.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{5})$")
+_FOLDER = re.compile(r"^v(\d{5})(?:\.(\d{5}))?$")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -54,6 +55,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def read_folders(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    """The rows of all given Parquet folders; no rows if there are none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 class TableStore:
     """Named, versioned Parquet tables under one root folder."""
 
@@ -61,41 +67,50 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self, name: str) -> list[int]:
+    def _folders(self, name: str, committed: bool = True) -> list[tuple[int, int]]:
+        """(version, part) of every folder of the table in order; a version itself is part 0."""
         base = f"{self.root}/{name}"
-        found = []
-        for d in list_dirs(self.spark, base):
-            m = _VERSION.match(d)
-            if m and path_exists(self.spark, f"{base}/{d}/_SUCCESS"):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def _all_versions(self, name: str) -> list[int]:
         return sorted(
-            int(m.group(1))
-            for d in list_dirs(self.spark, f"{self.root}/{name}")
-            if (m := _VERSION.match(d))
+            (int(m.group(1)), int(m.group(2) or 0))
+            for d in list_dirs(self.spark, base)
+            if (m := _FOLDER.match(d)) and (not committed or path_exists(self.spark, f"{base}/{d}/_SUCCESS"))
         )
 
+    def _path(self, name: str, version: int, part: int = 0) -> str:
+        return f"{self.root}/{name}/v{version:05d}" + (f".{part:05d}" if part else "")
+
     def exists(self, name: str) -> bool:
-        return bool(self._versions(name))
+        return bool(self._folders(name))
 
-    def current_path(self, name: str) -> str:
-        versions = self._versions(name)
-        if not versions:
+    def current_paths(self, name: str) -> list[str]:
+        """The folders of the current version: its own and those of the rows appended to it."""
+        folders = self._folders(name)
+        if not folders:
             raise FileNotFoundError(f"table {name!r} has no committed version in {self.root}")
-        return f"{self.root}/{name}/v{versions[-1]:05d}"
+        return [self._path(name, v, part) for v, part in folders if v == folders[-1][0]]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.current_path(name))
+        return self.spark.read.parquet(*self.current_paths(name))
+
+    def save(self, name: str, df: DataFrame, append: bool = False, partition_by: tuple[str, ...] = ()) -> None:
+        """Stores ``df`` as a new version of ``name``, or appends it to the current one,
+        in one commit.  Nothing already stored is rewritten."""
+        version, part = max(self._folders(name, committed=False), default=(-1, 0))
+        if append:
+            version = self._folders(name)[-1][0]
+            part = max(p for v, p in self._folders(name, committed=False) if v == version)
+        path = self._path(name, version, part + 1) if append else self._path(name, version + 1)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Stores ``df`` as a new version of ``name`` and returns the stored rows."""
+        self.save(name, df)
+        return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Adds ``df``'s rows to the current version of ``name`` (Spark's append mode:
-        new files beside the existing ones, committed by the job) and returns the
-        whole table.  Nothing already stored is rewritten."""
-        path = self.current_path(name)
-        df.write.mode("append").parquet(path)
-        return self.spark.read.parquet(path)
+        """Adds ``df``'s rows to the current version of ``name`` and returns the whole table."""
+        self.save(name, df, append=True)
+        return self.read(name)
 
     def compact(self, name: str, files: int | None = None) -> DataFrame:
         """Rewrites the current rows of ``name`` as a new version, in ``files`` files
@@ -106,21 +121,7 @@ class TableStore:
 
     def read_appended(self, name: str, schema) -> DataFrame:
         """An append-only table: the union of all committed versions (empty if none)."""
-        paths = [f"{self.root}/{name}/v{v:05d}" for v in self._versions(name)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Store ``df`` as a new version of ``name`` and return the stored rows."""
-        existing = self._all_versions(name)
-        nxt = (existing[-1] + 1) if existing else 0
-        path = f"{self.root}/{name}/v{nxt:05d}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return read_folders(self.spark, [self._path(name, *folder) for folder in self._folders(name)], schema)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

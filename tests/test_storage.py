@@ -12,10 +12,10 @@ def test_versions_appends_and_compaction(spark):
     with pytest.raises(FileNotFoundError):
         store.read("t")
     first = store.write("t", spark.range(5).toDF("k"))
-    assert store.current_path("t").endswith("/t/v00000") and first.count() == 5
+    assert store.current_paths("t")[0].endswith("/t/v00000") and first.count() == 5
     store.append("t", spark.range(5, 8).toDF("k"))
     assert sorted(r.k for r in store.read("t").collect()) == list(range(8))
     store.compact("t", files=1)
-    assert store.current_path("t").endswith("/t/v00001")
+    assert [p[-9:] for p in store.current_paths("t")] == ["/t/v00001"]
     assert sorted(r.k for r in store.read("t").collect()) == list(range(8))
     assert len(store.read("t").inputFiles()) == 1

@@ -200,7 +200,7 @@ def _vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
-def _in_chunks(column: pa.Array, max_bytes: int = 4 << 20) -> Iterator[list]:
+def _in_chunks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[list]:
     """The values in runs of limited size, so that a batch of long texts stays small."""
     run, size = [], 0
     for value in column:
@@ -219,6 +219,33 @@ def read_vocabulary(folder: str) -> str:
         return file.read()
 
 
+def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, keep: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = 0
+        for texts in _in_chunks(batch.column("text")):
+            ids, ends = vocabulary.encode([t or "" for t in texts])
+            rows = batch.slice(at, len(texts)).select(keep)
+            at += len(texts)
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))], [*keep, "ids"]
+            )
+
+
+def _decode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, DECODED_ROWS):
+            rows = batch.slice(at, DECODED_ROWS)
+            column = rows.column("ids")
+            ends = np.cumsum([0, *(n or 0 for n in pc.list_value_length(column).to_pylist())])
+            texts = vocabulary.decode(column.flatten().to_numpy(), ends)
+            decoded = pa.array(texts, mask=np.array(column.is_null()))
+            yield pa.RecordBatch.from_arrays([*rows.columns, decoded], [*rows.schema.names, "text"])
+
+
+IDS = T.StructField("ids", T.ArrayType(T.IntegerType()))
+TEXT = T.StructField("text", T.StringType())
+
+
 def encode(docs: DataFrame, definition: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of ``docs`` and ``ids``, the token ids of ``text``.
 
@@ -226,39 +253,29 @@ def encode(docs: DataFrame, definition: str, keep: tuple[str, ...] = ("doc_id",)
     empty array.  Special tokens spelled out in a text are encoded as such.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)  # a vocabulary file: a few MB
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(shared.value)
-        for batch in batches:
-            at = 0
-            for texts in _in_chunks(batch.column("text")):
-                ids, ends = vocabulary.encode([t or "" for t in texts])
-                rows = batch.slice(at, len(texts)).select(list(keep))
-                at += len(texts)
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))], [*keep, "ids"]
-                )
-
-    schema = T.StructType([*docs.select(*keep).schema, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return docs.select(*keep, "text").mapInArrow(run, schema)
+    return docs.select(*keep, "text").mapInArrow(
+        lambda batches: _encode_batches(batches, _vocabulary(shared.value), list(keep)),
+        T.StructType([*docs.select(*keep).schema, IDS]),
+    )
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
     """``encoded`` with ``text``, decoded from ``ids`` (null: null)."""
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
+    return encoded.mapInArrow(
+        lambda batches: _decode_batches(batches, _vocabulary(shared.value)), T.StructType([*encoded.schema, TEXT])
+    )
+
+
+def encode_and_decode(docs: DataFrame, definition: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """What ``decode(encode(docs))`` returns, with one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(shared.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, DECODED_ROWS):
-                rows = batch.slice(at, DECODED_ROWS)
-                column = rows.column("ids")
-                ends = np.cumsum([0, *(n or 0 for n in pc.list_value_length(column).to_pylist())])
-                texts = vocabulary.decode(column.flatten().to_numpy(), ends)
-                decoded = pa.array(texts, mask=np.array(column.is_null()))
-                yield pa.RecordBatch.from_arrays([*rows.columns, decoded], [*rows.schema.names, "text"])
+        return _decode_batches(_encode_batches(batches, vocabulary, list(keep)), vocabulary)
 
-    return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("text", T.StringType())]))
+    return docs.select(*keep, "text").mapInArrow(run, T.StructType([*docs.select(*keep).schema, IDS, TEXT]))
 
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -268,7 +285,7 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     definition = read_vocabulary(os.environ["TOKENIZER_DIR"])
     docs = configure(spark).read.parquet(f"{source_dir}/documents.parquet")
-    found = decode(encode(docs, definition), definition)
+    found = encode_and_decode(docs, definition)
     return found.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

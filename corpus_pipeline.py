@@ -47,7 +47,7 @@ def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     configure(spark)
     definition = bpe.read_vocabulary(os.environ["TOKENIZER_DIR"])
-    return bpe.decode(bpe.encode(docs, definition, ("doc_id", "lang", "source")), definition)
+    return bpe.encode_and_decode(docs, definition, ("doc_id", "lang", "source"))
 
 
 STAGES = [

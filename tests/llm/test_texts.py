@@ -155,6 +155,7 @@ def test_encoding_equals_the_tokenizers_library(docs, rows, no_docs):
     library = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
     definition = bpe.read_vocabulary(folder)
     found = {r.doc_id: r for r in bpe.decode(bpe.encode(docs, definition), definition).collect()}
+    assert {r.doc_id: r for r in bpe.encode_and_decode(docs, definition).collect()} == found
     for i, text, *_ in rows:
         assert found[i].ids == library.encode(text or "", add_special_tokens=False).ids
         assert found[i].text == (text or "")

@@ -3,8 +3,8 @@
 A word pair seen in training has its Good-Turing discounted relative frequency.  After a
 word whose pair with the next was never seen, the next word's own probability counts,
 times a backoff weight that makes the probabilities after that word sum to one exactly.
-Counts are distributed tables.  Their most frequent entries, a fixed number, go to the
-workers and are applied where the text is; the rest is joined.
+The counts of all words and all pairs are stored tables.  Their most frequent entries go
+to the workers and are applied where the text is; all others are joined.
 """
 
 from __future__ import annotations
@@ -14,16 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardflow.session import configure
+from cardflow.storage import TableStore, new_run_dir
 
-CONTEXT_WORDS = 60_000  # the most frequent words; only they form pairs
-SHIPPED_PAIRS = 1_000_000  # the most frequent pairs, scored without a join
+SHIPPED_WORDS = 60_000  # the most frequent words and pairs, scored without a join
+SHIPPED_PAIRS = 1_000_000
 DISCOUNTED = 5  # counts up to this are discounted
 END, START = 1, 2  # hashes of the marks at the end and the start of a text
-PAIR_BITS = 17
+PAIR_BITS = 17  # enough for the place of a frequent word
 BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 IS_SPACE = np.isin(np.arange(256), [*b" \t\n\x0b\f\r"])
@@ -85,22 +86,35 @@ class Frequent:
     unknown_base: float
     unknown_score: float
 
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """The place of each hash among the frequent words, or -1."""
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash among the frequent words, or the (negative) hash itself."""
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
+        return np.where(self.words[at] == hashes, at, hashes)
 
 
-def _pair_keys(numbers: np.ndarray, start: int) -> np.ndarray:
-    """Keys of neighbouring frequent words, the first after the mark at the start."""
-    before = np.concatenate([[start], numbers[:-1]])
-    both = (before >= 0) & (numbers >= 0)
-    return before[both] << PAIR_BITS | numbers[both]
+def _contexts(codes: np.ndarray, start: int) -> np.ndarray:
+    """The code before each word; the mark at the start comes before the first."""
+    return np.concatenate([[start], codes[:-1]])
 
 
-def _counted(parts: list[np.ndarray]) -> pd.DataFrame:
-    keys, n = np.unique(np.concatenate(parts), return_counts=True) if parts else (np.empty(0, np.int64),) * 2
-    return pd.DataFrame({"key": keys, "n": n})
+def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """One number for a pair of codes; ``_pair_key`` computes the same from columns."""
+    turned = before.view(np.uint64)
+    turned = turned << np.uint64(PAIR_BITS) | turned >> np.uint64(64 - PAIR_BITS)
+    return turned.view(np.int64) ^ after
+
+
+def _pair_key(before: Column, after: Column) -> Column:
+    turned = F.shiftleft(before, PAIR_BITS).bitwiseOR(F.shiftrightunsigned(before, 64 - PAIR_BITS))
+    return turned.bitwiseXOR(after)
+
+
+def _with_word(pairs: DataFrame, side: str, frequent: DataFrame, rare: DataFrame) -> DataFrame:
+    """``pairs`` with what ``frequent(code, ...)`` or ``rare(code, ...)`` say of the word in
+    column ``side``.  Frequent words are broadcast, so no exchange meets a hot one."""
+    near = pairs.where(F.col(side) >= 0).join(F.broadcast(frequent.withColumnRenamed("code", side)), side)
+    far = pairs.where(F.col(side) < 0).join(rare.withColumnRenamed("code", side), side)
+    return near.unionByName(far)
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -112,17 +126,21 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     an end mark only.  Rows that share a doc_id are summed up as one document.
     """
     spark = docs.sparkSession
+    tables = TableStore(spark, new_run_dir(spark, "backoff-model"))
     texts = training.select("text")
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield _counted([np.append(word_hashes(t), START) for t in batch["text"]])
+            found = [np.append(word_hashes(t), START) for t in batch["text"]]
+            keys, n = np.unique(np.concatenate(found or [np.empty(0, np.int64)]), return_counts=True)
+            yield pd.DataFrame({"key": keys, "n": n})
 
-    words = texts.mapInPandas(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    words = texts.mapInPandas(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    words = tables.write("words", words)
     seen = words.where(F.col("key") != START)
     total, distinct = seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     factors = discounts(dict(seen.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()))
-    head = words.orderBy(F.col("key") < 0, F.desc("n"), "key").limit(CONTEXT_WORDS).toPandas()  # marks come first
+    head = words.orderBy(F.col("key") < 0, F.desc("n"), "key").limit(SHIPPED_WORDS).toPandas()  # marks come first
     lacking = pd.DataFrame({"key": [k for k in (END, START) if k not in set(head["key"])], "n": 0})
     head = pd.concat([head, lacking]).astype("int64").sort_values("key", ignore_index=True)
 
@@ -143,29 +161,50 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield _counted([_pair_keys(lookup.value.numbers(word_hashes(t)), start) for t in batch["text"]])
+            codes = [lookup.value.codes(word_hashes(t)) for t in batch["text"]] or [np.empty(0, np.int64)]
+            after, before = np.concatenate(codes), np.concatenate([_contexts(c, start)[: len(c)] for c in codes])
+            _, first, n = np.unique(_pair_keys(before, after), return_index=True, return_counts=True)
+            yield pd.DataFrame({"before": before[first], "after": after[first], "n": n})
 
-    pairs = texts.mapInPandas(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
+    pairs = texts.mapInPandas(count_pairs, "before long, after long, n long")
+    pairs = tables.write("pairs", pairs.groupBy("before", "after").agg(F.sum("n").alias("n")))
     pair_factors = discounts(dict(pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()))
-    table = spark.createDataFrame(pd.DataFrame({"number": np.arange(len(head)), "times": counts, "own": own}))
-    table = F.broadcast(table)  # CONTEXT_WORDS rows
-    factor = F.element_at(F.array(*map(F.lit, map(float, pair_factors))), F.least("n", F.lit(DISCOUNTED + 1)).cast("int") + 1)
-    pairs = pairs.withColumn("before", F.shiftright("key", PAIR_BITS)).withColumn("after", F.col("key") % (1 << PAIR_BITS))
-    pairs = pairs.join(table.select(F.col("number").alias("before"), "times"), "before").join(
-        table.select(F.col("number").alias("after"), "own"), "after"
-    ).select("key", "n", "before", "own", (F.col("n") * factor / F.col("times")).alias("chance"))
-    sums = pairs.groupBy("before").agg(F.sum("chance").alias("given"), F.sum("own").alias("own")).toPandas()
+
+    def factor(found: np.ndarray) -> Column:
+        return F.element_at(F.array(*map(F.lit, map(float, found))), F.least("n", F.lit(DISCOUNTED + 1)).cast("int") + 1)
+
+    places = np.arange(len(head))
+    table = spark.createDataFrame(pd.DataFrame({"code": places, "times": counts, "own": own}))
+    rare = words.where("key < 0").select(
+        F.col("key").alias("code"), F.col("n").alias("times"), (F.col("n") * factor(factors) / mass).alias("own")
+    )
+    pairs = _with_word(pairs, "after", table.select("code", "own"), rare.select("code", "own"))
+    chance = (F.col("n") * factor(pair_factors) / F.col("times")).alias("chance")
+    backoff = lambda given, other: F.log10(F.greatest(1 - given, F.lit(1e-12)) / F.greatest(1 - other, F.lit(1e-12)))
+    gain = (F.log10("chance") - F.log10("own") - F.col("weight")).alias("gain")
+    key = _pair_key(F.col("before"), F.col("after")).alias("key")
+
+    # After frequent words: their weights go to the workers.
+    near = pairs.where("before >= 0").join(F.broadcast(table.select(F.col("code").alias("before"), "times")), "before")
+    near = near.select("before", "after", "n", "own", chance)
+    sums = near.groupBy("before").agg(backoff(F.sum("chance"), F.sum("own")).alias("weight")).toPandas()
     weight = np.zeros(len(head))
-    weight[sums["before"]] = np.log10(np.maximum(1 - sums["given"], 1e-12) / np.maximum(1 - sums["own"], 1e-12))
+    weight[sums["before"]] = sums["weight"]
     frequent.context_weight = weight
-    weights = F.broadcast(spark.createDataFrame(pd.DataFrame({"before": np.arange(len(head)), "weight": weight})))
-    gains = pairs.join(weights, "before").select(
-        "key", "n", (F.log10("chance") - F.log10("own") - F.col("weight")).alias("gain")
-    )
-    shipped = gains.orderBy(F.desc("n"), "key").limit(SHIPPED_PAIRS).toPandas().sort_values("key")
+    weights = F.broadcast(spark.createDataFrame(pd.DataFrame({"before": places, "weight": weight})))
+    near = near.join(weights, "before")
+    shipped = near.where("after >= 0").select(key, "n", gain).orderBy(F.desc("n"), "key").limit(SHIPPED_PAIRS)
+    shipped = shipped.toPandas().sort_values("key")
     frequent.pairs, frequent.pair_gain = shipped["key"].to_numpy(), shipped["gain"].to_numpy()
     model = spark.sparkContext.broadcast(frequent)
 
+    # After all other words: none of them has many pairs.
+    far = pairs.where("before < 0").join(rare.select(F.col("code").alias("before"), "times"), "before")
+    same = Window.partitionBy("before")
+    far = far.select("before", "after", "own", chance).withColumn(
+        "weight", backoff(F.sum("chance").over(same), F.sum("own").over(same))
+    )
+
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,35 +213,37 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             keys, times, rows, sums = [], [], [], []
             for text in batch["text"]:
                 hashes = word_hashes(text)
-                numbers = m.numbers(hashes)
-                known = numbers[numbers >= 0]
-                pair = _pair_keys(numbers, start)
+                codes = m.codes(hashes)
+                known = codes[codes >= 0]
+                before = _contexts(codes, start)
+                pair = _pair_keys(before, codes)
                 at = np.minimum(np.searchsorted(m.pairs, pair), max(len(m.pairs) - 1, 0))
                 here = m.pairs[at] == pair if len(m.pairs) else np.zeros(len(pair), bool)
                 lacking = len(hashes) - len(known)
-                context = m.context_weight[np.concatenate([[start], numbers[:-1][numbers[:-1] >= 0]])].sum()
+                context = m.context_weight[before[before >= 0]].sum()
                 sums.append((
                     len(hashes), (counts[known] > 0).sum(), m.word_base[known].sum() + lacking * m.unknown_base,
                     m.word_score[known].sum() + lacking * m.unknown_score + context + m.pair_gain[at[here]].sum(),
                 ))
-                key, n = np.unique(np.concatenate([pair[~here], hashes[numbers < 0]]), return_counts=True)
+                key, n = np.unique(np.concatenate([pair[~here], hashes[codes < 0]]), return_counts=True)
                 keys.append(key)
                 times.append(n)
             rows = np.repeat(np.arange(len(batch)), [len(k) for k in keys])
             out = pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[rows], "key": np.concatenate(keys), "times": np.concatenate(times)})
             yield out.assign(n_tokens=0, n_known=0, base=0.0, score=0.0)
             whole = pd.DataFrame(sums, columns=["n_tokens", "n_known", "base", "score"])
-            spread = (1 << 50) + np.arange(len(batch))  # no table has these keys
+            spread = (1 << 50) + np.arange(len(batch))  # neither words nor frequent pairs have these keys
             yield whole.assign(doc_id=batch["doc_id"].to_numpy(), key=spread, times=0)[[*out.columns, *whole.columns]]
 
     schema = f"doc_id {id_type}, key long, times long, n_tokens long, n_known long, base double, score double"
     found = docs.select("doc_id", "text").mapInPandas(apply, schema)
-    factor = F.element_at(F.array(*map(F.lit, map(float, factors))), F.least("n", F.lit(DISCOUNTED + 1)).cast("int") + 1)
-    rare_words = words.where("key < 0").select(
-        "key", F.lit(1).alias("known"), (F.log10((F.col("n") + 0.5) / smoothed) - frequent.unknown_base).alias("more_base"),
-        (F.log10(F.col("n") * factor / mass) - frequent.unknown_score).alias("more"),
-    )
-    table = rare_words.union(gains.select("key", F.lit(0), F.lit(0.0), "gain"))
+    no_word = (F.lit(0).alias("known"), F.lit(0.0).alias("more_base"))
+    more_base = F.log10((F.col("times") + 0.5) / smoothed) - frequent.unknown_base
+    table = (
+        rare.select(F.col("code").alias("key"), F.lit(1).alias("known"), more_base, F.log10("own") - frequent.unknown_score)
+        .union(far.groupBy("before").agg(*no_word, F.first("weight")))  # a rare word's score has its weight as a context
+        .union(near.select(key, *no_word, gain)).union(far.select(key, *no_word, gain))
+    ).toDF("key", "known", "more_base", "more")
     joined = found.join(table, "key", "left").where("times = 0 or more is not null")
     extra = lambda column: F.coalesce(F.col(column) * F.col("times"), F.lit(0))
     return joined.groupBy("doc_id").agg(

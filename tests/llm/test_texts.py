@@ -187,6 +187,16 @@ def test_language_model_counts_and_sums_to_one(spark, docs, rows, no_docs):
     assert katz.score_texts(no_docs, no_docs).count() == 0
 
 
+def test_scores_do_not_depend_on_which_counts_the_workers_hold(docs, monkeypatch):
+    score = lambda: katz.score_texts(docs, docs.where("doc_id % 5 <> 0")).orderBy("doc_id").toPandas()
+    whole = score()
+    monkeypatch.setattr(katz, "SHIPPED_WORDS", 12)
+    monkeypatch.setattr(katz, "SHIPPED_PAIRS", 5)
+    joined = score()
+    assert (whole.n_known == joined.n_known).all()
+    assert np.allclose(whole.score, joined.score) and np.allclose(whole.base_score, joined.base_score)
+
+
 def test_sampling_meets_the_targets(spark, docs, no_docs):
     rng = random.Random(4)
     text = lambda n: " ".join(["word"] * n)

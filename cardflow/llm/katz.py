@@ -22,6 +22,7 @@ from cardflow.storage import TableStore, new_run_dir
 
 SHIPPED_WORDS = 60_000  # the most frequent words and pairs, scored without a join
 SHIPPED_PAIRS = 1_000_000
+PORTION = 4_000_000  # characters that a worker takes up at once
 DISCOUNTED = 5  # counts up to this are discounted
 END, START = 1, 2  # hashes of the marks at the end and the start of a text
 PAIR_BITS = 17  # enough for the place of a frequent word
@@ -92,6 +93,14 @@ class Frequent:
         return np.where(self.words[at] == hashes, at, hashes)
 
 
+def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in portions of about PORTION characters, or one longer text."""
+    for batch in batches:
+        ends = batch["text"].str.len().fillna(0).astype("int64").cumsum()
+        for _, portion in batch.groupby((ends // PORTION).to_numpy(), sort=False):
+            yield portion
+
+
 def _contexts(codes: np.ndarray, start: int) -> np.ndarray:
     """The code before each word; the mark at the start comes before the first."""
     return np.concatenate([[start], codes[:-1]])
@@ -130,9 +139,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     texts = training.select("text")
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _portions(batches):
             found = [np.append(word_hashes(t), START) for t in batch["text"]]
-            keys, n = np.unique(np.concatenate(found or [np.empty(0, np.int64)]), return_counts=True)
+            keys, n = np.unique(np.concatenate(found), return_counts=True)
             yield pd.DataFrame({"key": keys, "n": n})
 
     words = texts.mapInPandas(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -160,9 +169,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     lookup = spark.sparkContext.broadcast(frequent)
 
     def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            codes = [lookup.value.codes(word_hashes(t)) for t in batch["text"]] or [np.empty(0, np.int64)]
-            after, before = np.concatenate(codes), np.concatenate([_contexts(c, start)[: len(c)] for c in codes])
+        for batch in _portions(batches):
+            codes = [lookup.value.codes(word_hashes(t)) for t in batch["text"]]
+            after, before = np.concatenate(codes), np.concatenate([_contexts(c, start) for c in codes])
             _, first, n = np.unique(_pair_keys(before, after), return_index=True, return_counts=True)
             yield pd.DataFrame({"before": before[first], "after": after[first], "n": n})
 
@@ -209,7 +218,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         m = model.value
-        for batch in batches:
+        for batch in _portions(batches):
             keys, times, rows, sums = [], [], [], []
             for text in batch["text"]:
                 hashes = word_hashes(text)

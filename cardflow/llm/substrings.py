@@ -5,6 +5,8 @@ it.  Equal passages have the same smallest hash, wherever they stand, so texts c
 into pieces by it and each shard of hashes can be searched on its own.  Pieces that are
 equal as a whole need no search.  Of the others each shard builds one suffix array by
 induced sorting; a passage repeats if it shares ``length`` bytes with a neighbour there.
+Where more pieces have one smallest hash than a shard can take, as around a passage that
+many texts quote, their passages are counted one by one, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from cardflow.session import configure
 
 GRAM = 128  # bytes of the strings whose hashes are compared
 SHARD_BYTES = 2 << 20
+BROADCAST_ROWS = 1_000_000  # rows of one number; a larger table is shuffled
 BASE = 0x9E3779B97F4A7C15
 SYMBOL_CODES = np.random.default_rng(6).integers(1, 1 << 63, 258, dtype=np.uint64)
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
@@ -43,6 +46,12 @@ def _prefix_hashes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums, _powers[1]
 
 
+def passage_hashes(data: bytes, length: int) -> np.ndarray:
+    """A hash for each string of ``length`` bytes in ``data``, which has at least one."""
+    sums, down = _prefix_hashes(np.frombuffer(data, dtype=np.uint8))
+    return _mixed((sums[length:] - sums[:-length]) * down[: len(data) - length + 1]).view(np.int64)
+
+
 def pieces(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     """Cuts a text's passages of ``length`` bytes into runs with the same smallest hash.
 
@@ -185,11 +194,12 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     distinct = runs.groupBy("least", "whole", "n").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies"), F.max("again").alias("again")
     ).checkpoint()
-    shared = distinct.groupBy("least").agg(F.count("*").alias("kinds"))
+    shared = distinct.groupBy("least").agg(F.count("*").alias("kinds"), F.sum(F.col("n") + length).alias("bytes"))
     searched = distinct.join(shared, "least").where("kinds > 1 or again > 0")
-    searched = searched.select("least", "n", "copies", "first.doc_id", "first.start").checkpoint()
-    size = searched.agg(F.sum(F.col("n") + length)).first()[0] or 0
-    shard = F.pmod(F.xxhash64("least"), F.lit(size // SHARD_BYTES + 1))
+    fits = F.col("bytes") <= SHARD_BYTES
+    searched = searched.select("least", "n", "copies", "first.doc_id", "first.start", fits.alias("fits")).checkpoint()
+    size = searched.where("fits").agg(F.sum(F.col("n") + length)).first()[0] or 0
+    shard = F.when(F.col("fits"), F.pmod(F.xxhash64("least"), F.lit(size // SHARD_BYTES + 1)))
     wanted = searched.groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list(F.struct(shard.alias("shard"), "start", "n", "copies")).alias("wanted")
     )
@@ -209,8 +219,25 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
             at += len(part) + 1
         return pd.DataFrame(out, columns=["doc_id", "start", "end"])
 
+    def spell_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                some = batch.iloc[at : at + 1000]
+                found = [passage_hashes(p, length) for p in some["piece"]]
+                rows = np.repeat(np.arange(len(some)), [len(f) for f in found])
+                starts = np.concatenate([start + np.arange(len(f)) for start, f in zip(some["start"], found, strict=True)])
+                yield some[["doc_id", "copies"]].iloc[rows].assign(start=starts, passage=np.concatenate(found))
+
     schema = f"doc_id {id_type}, start long, end long"
-    partial = texts.groupBy("shard").applyInPandas(search, schema)
+    partial = texts.where("shard is not null").groupBy("shard").applyInPandas(search, schema)
+    if not searched.where("not fits").isEmpty():
+        passages = texts.where("shard is null").select("doc_id", "copies", "start", "piece")
+        passages = passages.mapInPandas(spell_out, f"doc_id {id_type}, copies long, start long, passage long")
+        repeated = passages.groupBy("passage").count().where("count > 1").select("passage").checkpoint()
+        if repeated.count() <= BROADCAST_ROWS:
+            repeated = F.broadcast(repeated)
+        found = passages.where("copies = 1").join(repeated, "passage")
+        partial = partial.union(found.select("doc_id", "start", F.col("start") + length))
     copied = distinct.where("copies > 1").select("least", "whole", "n")
     whole = runs.join(copied, ["least", "whole", "n"]).select("doc_id", "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
     return partial.union(whole).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

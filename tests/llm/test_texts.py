@@ -97,7 +97,9 @@ def test_golay_keys_meet_within_three_bits():
     assert {i for i, _ in near & own} == set(range(400))
 
 
-def test_passages_match_brute_force(docs, rows, no_docs):
+@pytest.mark.parametrize("shard_bytes", [substrings.SHARD_BYTES, 300])  # 300: most groups are larger than a shard
+def test_passages_match_brute_force(docs, rows, no_docs, monkeypatch, shard_bytes):
+    monkeypatch.setattr(substrings, "SHARD_BYTES", shard_bytes)
     length = 150
     data = {i: (t or "").encode() for i, t, *_ in rows}
     times = Counter(b[p : p + length] for b in data.values() for p in range(len(b) - length + 1))

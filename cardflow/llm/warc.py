@@ -20,6 +20,7 @@ MEMBER = b"\x1f\x8b\x08"  # how a gzip member begins
 END = b"\r\n\r\n"  # after every record's block
 SMALLEST_REVISIT = 100  # bytes; shorter payloads are stored again rather than referred to
 SPACE = b" \t\r\n"
+BROADCAST_ROWS = 1_000_000  # digests of repeated payloads; a larger table is shuffled
 
 
 def write_archives(pages: DataFrame, path: str, payload_mb_per_file: int = 16) -> None:
@@ -28,7 +29,8 @@ def write_archives(pages: DataFrame, path: str, payload_mb_per_file: int = 16) -
     A page whose payload (the html in UTF-8, null: empty) equals that of a page with a
     smaller id becomes a revisit record, without the payload, unless it is shorter than
     100 bytes.  Repeated ids and null ids or urls are allowed; a null id never is what
-    others refer to.  Other columns are ignored.
+    others refer to.  Other columns are ignored.  A file holds as many pages as have
+    ``payload_mb_per_file`` MB on average.
 
     Records are text, so Spark's text writer stores them, with a record's end as the line
     separator: its commit protocol leaves out the files of failed tasks.
@@ -41,7 +43,9 @@ def write_archives(pages: DataFrame, path: str, payload_mb_per_file: int = 16) -
     )
     firsts = pages.where(F.col("size") >= SMALLEST_REVISIT).groupBy("digest").agg(
         F.min("page_id").alias("first_id"), F.count("*").alias("copies")
-    ).where("copies > 1").select("digest", "first_id")
+    ).where("copies > 1").select("digest", "first_id").checkpoint()
+    if firsts.count() <= BROADCAST_ROWS:
+        firsts = F.broadcast(firsts)  # then pages are written where they are read
     found = pages.join(firsts, "digest", "left")
     revisit = F.coalesce(F.col("first_id") != F.col("page_id"), F.lit(False))
     urn = lambda column: F.concat(F.lit("<urn:page:"), column.cast("string"), F.lit(">"))
@@ -62,11 +66,10 @@ def write_archives(pages: DataFrame, path: str, payload_mb_per_file: int = 16) -
         field("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"), block,
     )
-    total = pages.agg(F.sum("size")).first()[0] or 0
-    files = max(1, -(-total // (payload_mb_per_file << 20)))
-    spread = F.pmod(F.xxhash64("page_id", "url"), F.lit(files)).cast("int")
-    records = found.select(record.alias("value"), spread.alias("file")).repartition(files, "file").select("value")
-    records.write.option("lineSep", END.decode()).text(path)
+    count, total = pages.agg(F.count("*"), F.sum("size")).first()
+    per_file = max(1, count * (payload_mb_per_file << 20) // max(total or 0, 1))
+    records = found.select(record.alias("value"))
+    records.write.option("lineSep", END.decode()).option("maxRecordsPerFile", per_file).text(path)
 
 
 def _header_fields(head: bytes) -> dict[str, str]:

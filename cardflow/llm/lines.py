@@ -1,4 +1,4 @@
-"""Line deduplication that also catches lines one edit apart.
+"""Line deduplication: equal lines of any length, and longer ones that are one edit apart.
 
 Two lines are within one edit (a character changed, added or left out) if deleting at
 most one character from each makes them equal.  So each line's deletion variants are its
@@ -64,9 +64,10 @@ def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     """Lines of ``docs(doc_id, text)`` that repeat an earlier line, as ``(doc_id, line_no)``.
 
     Lines are compared without white space at their ends.  A line repeats if an earlier
-    one, by doc_id and then position (from 0), is at most one edit away.  Lines of fewer
-    than ``min_chars`` characters never count as repeated, since one edit can give them
-    another meaning.  Null texts have no lines; rows with a null id are passed over.
+    one, by doc_id and then position (from 0), is equal or at most one edit away.  Lines
+    of fewer than ``min_chars`` characters repeat only equal ones, since one edit can give
+    them another meaning.  Lines without words never count as repeated.  Null texts have
+    no lines; rows with a null id are passed over.
 
     Equal lines are reduced to their first occurrence before anything else.  Among lines
     that differ in the same place each one meets only the earliest, so pairs stay in
@@ -75,12 +76,12 @@ def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     def lines_of(texts: DataFrame) -> DataFrame:
         split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         trimmed = split.select("doc_id", "line_no", F.trim("line", F.lit(" \t\r\x0b\f")).alias("line"))
-        return trimmed.where(F.char_length("line") >= min_chars)
+        return trimmed.where("line <> ''")
 
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     hashed = lines_of(docs).select(
         "doc_id", "line_no", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"),
-        _half_keys(F.col("line")).alias("halves"),
+        F.when(F.char_length("line") >= min_chars, _half_keys(F.col("line"))).alias("halves"),
     )
     places = hashed.select("h", "g", "halves", F.struct("doc_id", "line_no").alias("place"))
     distinct = places.groupBy("h", "g", "halves").agg(F.min("place").alias("first"), F.count("*").alias("n")).checkpoint()

@@ -140,8 +140,8 @@ def test_repeated_lines_match_brute_force(spark, docs, rows, no_docs):
     for i, text in rows:
         for n, line in enumerate((text or "").split("\n")):
             line = line.strip(" \t\r\x0b\f")
-            if len(line) >= 30:
-                if any(_one_edit(line, e) for e in earlier):
+            if line:
+                if any(line == e or min(len(line), len(e)) >= 30 and _one_edit(line, e) for e in earlier):
                     expected.add((i, n))
                 earlier.append(line)
     found = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -151,6 +151,14 @@ def test_repeated_lines_match_brute_force(spark, docs, rows, no_docs):
     assert lines.drop_repeated_lines(no_docs).count() == 0
 
 
+def test_short_lines_repeat_only_equal_ones(spark):
+    texts = [(1, "Read more\nRoom 12\n\n-"), (2, " Read more\r\nRoom 13\n\nnew"), (3, "Read more")]
+    found = lines.drop_repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in found} == {
+        1: (texts[0][1], 0), 2: ("Room 13\n\nnew", 1), 3: ("", 1)
+    }
+
+
 def test_encoding_equals_the_tokenizers_library(docs, rows, no_docs):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]

@@ -26,6 +26,7 @@ PORTION = 4_000_000  # characters that a worker takes up at once
 DISCOUNTED = 5  # counts up to this are discounted
 END, START = 1, 2  # hashes of the marks at the end and the start of a text
 PAIR_BITS = 17  # enough for the place of a frequent word
+PAIR_MASK = (1 << 63) - 1  # pair keys are never negative, hashes of words always are
 BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 IS_SPACE = np.isin(np.arange(256), [*b" \t\n\x0b\f\r"])
@@ -110,12 +111,12 @@ def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """One number for a pair of codes; ``_pair_key`` computes the same from columns."""
     turned = before.view(np.uint64)
     turned = turned << np.uint64(PAIR_BITS) | turned >> np.uint64(64 - PAIR_BITS)
-    return turned.view(np.int64) ^ after
+    return (turned.view(np.int64) ^ after) & PAIR_MASK
 
 
 def _pair_key(before: Column, after: Column) -> Column:
     turned = F.shiftleft(before, PAIR_BITS).bitwiseOR(F.shiftrightunsigned(before, 64 - PAIR_BITS))
-    return turned.bitwiseXOR(after)
+    return turned.bitwiseXOR(after).bitwiseAND(F.lit(PAIR_MASK))
 
 
 def _with_word(pairs: DataFrame, side: str, frequent: DataFrame, rare: DataFrame) -> DataFrame:

@@ -207,6 +207,17 @@ def test_scores_do_not_depend_on_which_counts_the_workers_hold(docs, monkeypatch
     assert np.allclose(whole.score, joined.score) and np.allclose(whole.base_score, joined.base_score)
 
 
+def test_a_rare_word_after_the_first_frequent_one_counts_once(spark, monkeypatch):
+    train = spark.createDataFrame([("a b a c",), ("a b a",), ("a d",)], "text string")
+    texts = spark.createDataFrame([(0, "a b"), (1, "b"), (2, "c b d"), (3, "a zz")], "doc_id long, text string")
+    score = lambda: katz.score_texts(texts, train).orderBy("doc_id").toPandas()
+    whole = score()
+    monkeypatch.setattr(katz, "SHIPPED_WORDS", 3)  # the marks and "a"
+    joined = score()
+    assert joined.n_known.tolist() == whole.n_known.tolist() == [3, 2, 4, 2]
+    assert np.allclose(whole.score, joined.score) and np.allclose(whole.base_score, joined.base_score)
+
+
 def test_sampling_meets_the_targets(spark, docs, no_docs):
     rng = random.Random(4)
     text = lambda n: " ".join(["word"] * n)

@@ -17,6 +17,7 @@ from cardflow.storage import new_run_dir
 
 VERSION = b"WARC/1.0\r\n"
 MEMBER = b"\x1f\x8b\x08"  # how a gzip member begins
+STARTS = re.compile(rb"WARC/1\.|\x1f\x8b\x08")  # where reading can go on after damage
 END = b"\r\n\r\n"  # after every record's block
 SMALLEST_REVISIT = 100  # bytes; shorter payloads are stored again rather than referred to
 SPACE = b" \t\r\n"
@@ -89,6 +90,11 @@ def _record_at(data: bytes, at: int) -> tuple[dict[str, str], int, int] | None:
     end = head + 4 + int(length) if length.isdecimal() else len(data) + 1
     if end > len(data) or data[end : end + 4] not in (END, b""):
         return None
+    said = fields.get("warc-payload-digest", "")
+    if fields.get("warc-type") != "revisit" and said.startswith("sha256:"):
+        _, body = _payload(fields, data[head + 4 : end])
+        if hashlib.sha256(body).hexdigest() != said[7:]:
+            return None
     return fields, head + 4, end
 
 
@@ -100,28 +106,6 @@ def _payload(fields: dict[str, str], block: bytes) -> tuple[dict[str, str], byte
     return _header_fields(head), body
 
 
-def _records(data: bytes) -> Iterator[tuple[str, int, int, dict[str, str], bytes]]:
-    """Records and gaps of uncompressed archive bytes: kind, start, end, fields, block."""
-    at = 0
-    while at < len(data):
-        found = _record_at(data, at)
-        if found:
-            fields, start, end = found
-            block = data[start:end]
-            http, body = _payload(fields, block)
-            said = fields.get("warc-payload-digest", "")
-            whole = fields.get("warc-type") != "revisit" and said.startswith("sha256:")
-            if not whole or hashlib.sha256(body).hexdigest() == said[7:]:
-                yield "record", at, end, fields, block
-                at = end + len(data[end : end + 4])
-                continue
-        again = data.find(b"WARC/1.", at + 1)
-        again = len(data) if again < 0 else again
-        if data[at:again].strip(SPACE):
-            yield "gap", at, again, {}, b""
-        at = again
-
-
 def _member_at(data: bytes, at: int) -> tuple[bytes, int]:
     """The content and end of the gzip member at ``at``; end 0 if none holds there."""
     if not data.startswith(MEMBER, at):
@@ -137,30 +121,34 @@ def _member_at(data: bytes, at: int) -> tuple[bytes, int]:
     return b"", 0
 
 
-def salvage(data: bytes) -> Iterator[tuple[str, int, int, dict[str, str], bytes]]:
+def salvage(data: bytes, packed: bool = True) -> Iterator[tuple[str, int, int, dict[str, str], bytes]]:
     """Every intact record of an archive, and every stretch of bytes that is not one.
 
     Yields ``("record", start, end, header fields, block)`` and ``("gap", start, end, {},
-    b"")``.  ``data`` is plain, or a sequence of gzip members, one or more records each.
-    Where a record or member fails its checks (form, length, payload digest, checksum),
-    reading goes on at the next version line or member that holds.  For gzip members the
-    positions are those of the member.
+    b"")``.  ``data`` holds plain records, gzip members of one or more records each
+    (looked for only if ``packed``), or both.  Where a record or member fails its checks
+    (form, length, payload digest, checksum), reading goes on at the next version line or
+    member that holds, whichever comes first.  For gzip members the positions are those
+    of the member.
     """
-    if MEMBER not in data[:1024] or data.lstrip(SPACE).startswith(b"WARC/"):
-        yield from _records(data)
-        return
     at = gap = 0
     while at < len(data):
-        plain, end = _member_at(data, at)
-        if end:
-            if gap < at:
+        plain, end = _member_at(data, at) if packed else (b"", 0)
+        if end or data.startswith(b"WARC/1.", at):  # what was passed over ends here
+            if data[gap:at].strip(SPACE):
                 yield "gap", gap, at, {}, b""
-            for kind, _, _, fields, block in _records(plain):
+            gap = at
+        if end:
+            for kind, _, _, fields, block in salvage(plain, packed=False):
                 yield kind, at, end, fields, block
             at = gap = end
+        elif found := _record_at(data, at):
+            fields, start, end = found
+            yield "record", at, end, fields, data[start:end]
+            at = gap = end + len(data[end : end + 4])
         else:
-            again = data.find(MEMBER, at + 1)
-            at = len(data) if again < 0 else again
+            again = STARTS.search(data, at + 1)
+            at = again.start() if again else len(data)
     if data[gap:].strip(SPACE):
         yield "gap", gap, len(data), {}, b""
 

@@ -70,3 +70,13 @@ def test_salvage_recovers_what_follows_damage():
     half = members[1][: len(members[1]) // 2]
     assert read(members[0] + half + members[2]) == ([bodies[0], bodies[2]], len(half))
     assert read(b"noise") == ([], 5) and read(b"") == ([], 0)
+
+
+def test_salvage_passes_over_a_long_damaged_first_member():
+    """The damage is made up for the test: the first member's leading bytes are changed."""
+    bodies = [np.random.default_rng(9).bytes(5000).hex().encode(), b"second " * 30, b"third " * 30]
+    members = [gzip.compress(record(b)) for b in bodies]
+    broken = b"\0" * 10 + members[0][10:]
+    assert read(broken + members[1] + members[2]) == (bodies[1:], len(broken))
+    assert read(broken + record(bodies[1]) + members[2]) == (bodies[1:], len(broken))
+    assert read(record(bodies[1]) + broken + members[2]) == (bodies[1:], len(broken))

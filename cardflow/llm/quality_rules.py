@@ -6,6 +6,8 @@ Only DataFrame functions are used, so the work stays in the JVM and a text is re
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,34 @@ from cardflow.session import configure
 WORD_GAP = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8  # words in a window when looking for repetition
+MENU_LINES = 5  # so many short lines in a row are a menu; fewer can be a title, an author and a date
+SENTENCE_END = r"""[.!?\u2026:;,\u3002\uff01\uff1f\uff0c\uff1a\uff1b]["'\u201d\u2019\u00bb)\]]*\s*$"""
+
+#: What pages say to their visitors, in English, German and French.
+PROMPTS = "(?i)" + "|".join([
+    r"\b(?:we|sites?|websites?|partners) (?:also |may )?uses? (?:[a-z]+ ){0,2}cookies\b",
+    r"\b(?:accept|reject|decline|allow|manage) (?:all |our )?cookies\b", r"\b(?:our|the) use of cookies\b",
+    r"\bby (?:using|continuing|clicking|browsing|visiting|accessing|signing up)\b.{0,80}?\byou (?:agree|accept|consent)\b",
+    r"\bour (?:terms (?:of|and|&)|privacy (?:policy|notice)|cookie policy|(?:[a-z]+ )?newsletter|mailing list)\b",
+    r"(?:^|[^a-z\s]\s*)all rights reserved *(?:[^a-z ]|$)", r"(?:\u00a9|\(c\)|\bcopyright) *(?:\u00a9|\(c\))? *[12][0-9]{3}\b",
+    r"\bshare (?:this (?:article|page|post|story)|(?:this |it )?(?:on|via) (?:facebook|twitter|x|linkedin|whatsapp|e-?mail))\b",
+    r"\b(?:follow|like|find) us on\b", r"^\W*(?:subscribe|sign up) (?:now|today|here|to|for)\b",
+    r"\bwir (?:verwenden|nutzen|setzen) (?:[a-z]+ )?cookies\b", r"\balle rechte vorbehalten\b", r"\bnewsletter (?:abonnieren|bestellen)\b",
+    r"\butilis(?:e|ons) des cookies\b", r"\btous droits r\u00e9serv\u00e9s\b", r"\b(?:abonnez|inscrivez)-vous\b",
+])
+#: What their links are called.  Prose can speak of these things too.
+LINKS = "(?i)" + "|".join([
+    r"\bterms (?:of|and|&) (?:use|service|conditions)\b", r"\b(?:privacy|cookie) (?:policy|notice|statement|settings|preferences)\b",
+    r"\ball rights reserved\b", r"\bnewsletter\b", r"\bsubscribe\b", r"\bshare (?:this|on|via)\b", r"\bfollow us\b",
+    r"\b(?:datenschutzerkl\u00e4rung|impressum|nutzungsbedingungen)\b",
+    r"\b(?:mentions l\u00e9gales|politique de confidentialit\u00e9|conditions d.utilisation)\b",
+])
+#: Every match of the two holds one of these, which are faster to look for.
+HINTS = [
+    "cookie", "privacy ", "terms ", "newsletter", "mailing list", "rights reserved", "\u00a9", "(c)", "copyright", "you agree",
+    "you accept", "you consent", "share ", "follow us", " us on", "subscribe", "sign up", "vorbehalten", "droits r", "-vous",
+    "datenschutz", "impressum", "nutzungsbedingungen", "mentions l", "politique de conf", "conditions d",
+]
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -48,21 +78,51 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, some).otherwise(0).cast("long")
 
 
+def has_word(text: Column) -> Column:
+    """Whether there is anything but ASCII white space."""
+    return F.rlike(text, F.lit(r"[^\x20\x09-\x0D]"))
+
+
 def keeps_line(line: Column) -> Column:
     """Whether a line reads as prose.  Lines without words pass; a line fails as
 
     * navigation: a menu or table row, a separator for every fifth word or more;
     * punctuation: shouted or garbled, a doubled mark for every fifth word or more;
-    * boilerplate: symbol decoration on every fifth word or more, or one word four
-      times in a row.
+    * boilerplate: a notice or prompt to visitors (cookies, rights, terms, sharing,
+      subscribing) for every 25 words or more, or the name of such a link for every fifth;
+    * decoration: symbols on every fifth word or more, or one word four times in a row.
     """
-    fifth = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")) / 5
-    return (
+    hinted = _let(F.lower(line), lambda low: reduce(or_, (F.contains(low, F.lit(hint)) for hint in HINTS)))
+    return _let(F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")) / 5, lambda fifth: (
         (F.regexp_count(line, F.lit(r"[|\u00bb\u2022]|->")) < F.greatest(fifth, F.lit(2)))
         & (F.regexp_count(line, F.lit(r"[!?]{2,}")) < F.greatest(fifth, F.lit(1)))
         & (F.regexp_count(line, F.lit(r"[#*$%&<>~^=]{2,}")) < F.greatest(fifth, F.lit(1)))
         & ~F.rlike(line, F.lit(r"(?:^| )([^ ]+)(?: \1){3}(?: |$)"))
+        & (~hinted | (
+            (F.regexp_count(line, F.lit(PROMPTS)) < F.greatest(fifth / 5, F.lit(1)))
+            & (F.regexp_count(line, F.lit(LINKS)) < F.greatest(fifth, F.lit(1)))
+        ))
+    ))
+
+
+def without_failed_lines(lines: Column) -> Column:
+    """The lines that read as prose and are not part of a menu with one entry a line.
+
+    A menu is a run of ``MENU_LINES`` lines or more, each of at most four words and 40
+    characters and without punctuation at its end.  Lines without words don't end a run.
+    """
+    entry = lambda line: (
+        (F.char_length(line) <= 40)
+        & F.rlike(line, F.lit(r"^\s*+(?:\S++\s*+){1,4}$")) & F.rlike(line, F.lit(r"\p{L}")) & ~F.rlike(line, F.lit(SENTENCE_END))
     )
+    kinds = F.array_join(F.transform(lines, lambda line: F.when(entry(line), "e").when(has_word(line), "t").otherwise("-")), "")
+    run = rf"e(?:-*e){{{MENU_LINES - 1}}}"
+    # Each match is the first entry of a run, or follows on the match before it.
+    marked = lambda k: F.split(F.regexp_replace(k, rf"(?:\G(?!^)(-*)|(?={run}))e", "$1m"), "")
+    in_menu = _let(kinds, lambda k: F.when(F.rlike(k, F.lit(run)), marked(k)))
+    return _let(in_menu, lambda menu: F.filter(
+        lines, lambda line, i: F.coalesce(F.get(menu, i) != "m", F.lit(True)) & keeps_line(line)
+    ))
 
 
 def assess(text: Column, min_kept: float = 0.7) -> Column:
@@ -75,7 +135,6 @@ def assess(text: Column, min_kept: float = 0.7) -> Column:
     zero counts and are not kept.
     """
     text = F.coalesce(text, F.lit(""))
-    has_word = lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]"))
 
     def over_lines(lines: Column, words: Column, whole: Column) -> Column:
         worded = _let(F.filter(lines, has_word), lambda x: F.size(x) - F.size(F.array_distinct(x)))
@@ -85,7 +144,7 @@ def assess(text: Column, min_kept: float = 0.7) -> Column:
             F.regexp_count(whole, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             worded.cast("long").alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
-            F.array_join(F.filter(lines, keeps_line), "\n").alias("clean_text"),
+            F.array_join(without_failed_lines(lines), "\n").alias("clean_text"),
             F.char_length(whole).alias("n_chars"),
         )
 

@@ -68,6 +68,38 @@ def test_rules_drop_menus_and_keep_prose(spark):
     assert kept[0].n_chars == len(kept[0].text)
 
 
+def test_rules_drop_notices_and_menus_with_one_entry_a_line(spark):
+    """The pages are made up for the test."""
+    notices = [
+        "We use cookies to improve your visit. By continuing to browse you agree to our use of cookies.",
+        "This website uses cookies.", "\u00a9 2021 Example Press Ltd. All rights reserved.", "Terms of Use and Privacy Policy",
+        "Please read our terms of service before you order.", "Share this article on Facebook", "Subscribe to our weekly newsletter!",
+    ]
+    menu = ["Home", "About the team", "", "Opening hours", "Prices and tickets", "", "", "", "Getting here", "Jobs", "Press office", "Contact", "Maps of the valley", "Shop", "Guided walks"]
+    prose = [
+        "The Old Mill", "Ann Example", "5 May 2020", "", PROSE, "They baked cookies and put them on the sill to cool.",
+        "All rights reserved to the crown passed to the town, and the terms of service of each guard were read aloud.",
+        "Her newsletter told subscribers to share what they had, and nobody asked about the privacy policy of the mill.",
+    ]
+    mixed = [*prose, PROSE[::-1], *menu[3:], notices[1]]
+    pages = {1: (notices, None), 2: (menu, None), 3: (notices + menu, None), 4: (prose, prose), 5: (mixed, [*prose, PROSE[::-1], "", "", ""])}
+    rows = [(i, "\n".join(page)) for i, (page, _) in pages.items()]
+    found = quality_rules.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text.split("\n") for r in found} == {i: left for i, (_, left) in pages.items() if left}
+
+
+def test_every_kind_of_notice_fails(spark):
+    """The lines are made up for the test."""
+    notices = [
+        "Accept all cookies", "By using this site you consent to being counted.", "Join our mailing list", "Copyright 2020 Example Press",
+        "Share on Facebook", "Find us on the usual networks", "Sign up for news from the valley", "Follow us", "Cookie settings",
+        "Wir verwenden Cookies.", "Alle Rechte vorbehalten.", "Impressum", "Nous utilisons des cookies.", "Tous droits réservés", "Abonnez-vous !",
+        "Datenschutzerklärung", "Nutzungsbedingungen", "Mentions légales", "Politique de confidentialité", "Conditions d'utilisation",
+    ]
+    lines_of = spark.createDataFrame([(n,) for n in notices], "line string")
+    assert lines_of.where(quality_rules.keeps_line(lines_of["line"])).collect() == []
+
+
 def test_fingerprints_and_groups(docs, rows, no_docs):
     def expected(text):
         words = (text or "").encode().lower().split()

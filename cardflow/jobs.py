@@ -14,8 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.operators.incremental import rows_after_high_water, upsert_by_key
-from cardflow.plans import builds, dimensions, facts, flat, history, ingest, reports
+from cardflow.plans import builds, dimensions, facts, flat, history, ingest, reports, stored_build
 from cardflow.plans.flat import MarketMock
 from cardflow.plans.pipeline import DEFAULT_AS_OF, Pipeline
 from cardflow.sources import landing, lookups
@@ -248,29 +247,22 @@ FULL_REFRESH_AS_OF = DEFAULT_AS_OF
 DAILY_RUN_AS_OF = datetime(2025, 7, 15)
 
 
-def ingest_saved_responses(spark: SparkSession, source_dir: str, env: str = "pre", size: int = 100) -> DataFrame:
-    """Packs saved responses into envelopes and appends them to the landing log."""
-    store = TableStore(spark, new_run_dir(spark, "ingest_saved_responses"))
+def ingest_saved_responses(spark: SparkSession, source_dir: str, env: str = "pre", size: int = 100,
+                           store_dir: str | None = None) -> DataFrame:
+    """Packs saved responses into envelopes and appends them to the landing log in
+    ``store_dir``; a rerun there appends none twice."""
+    store = TableStore(spark, store_dir or new_run_dir(spark, "ingest_saved_responses"))
     responses = landing.read_table(spark, source_dir, landing.RESPONSES)
-    return store.write("landing_appends", ingest.pack_envelopes(responses, env, size))
+    return stored_build.append_packed(store, ingest.pack_envelopes(responses, env, size))
 
 
-def incremental_flat_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stored flat tables merged with the newly ingested envelopes past their high-water mark."""
-    p = _stored(spark, source_dir, "incremental_flat_load")
-    store = p.store
+def incremental_flat_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Flat tables in ``store_dir`` merged with the newly ingested envelopes past their
+    high-water mark.  Only touched dates are rewritten, and a rerun changes nothing."""
+    store = TableStore(spark, store_dir or new_run_dir(spark, "incremental_flat_load"))
+    p = Pipeline.from_dir(spark, source_dir, store=store)
     responses = landing.read_table(spark, source_dir, landing.RESPONSES)
-    new_envelopes = store.write("landing_appends", ingest.pack_envelopes(responses, p.env))
-    target = p.flat_cards
-    fresh = rows_after_high_water(new_envelopes, target, "ingesta_ts")
-    obs = flat.card_observations(fresh)
-    merged_sets = upsert_by_key(p.flat_card_sets, flat.flatten_card_sets(obs, p.processed_at), flat.FLAT_SET_KEYS)
-    merged_images = upsert_by_key(p.flat_card_images, flat.flatten_card_images(obs, p.processed_at),
-                                  flat.FLAT_IMAGE_KEYS)
-    store.write("flat_card_sets", merged_sets)
-    store.write("flat_card_images", merged_images)
-    merged = upsert_by_key(target, flat.flatten_cards(obs, p.processed_at, p.mock), flat.FLAT_CARD_KEYS)
-    return store.write("flat_cards", merged)
+    return stored_build.load_flat_tables(p, stored_build.append_packed(store, ingest.pack_envelopes(responses, p.env)))
 
 
 def full_refresh_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,6 +285,25 @@ def incremental_build_run(spark: SparkSession, source_dir: str, store_dir: str |
     return builds.daily_run(p, responses, DAILY_RUN_AS_OF)
 
 
+# Monthly catch-up of one store: envelopes before the first time count at the second.
+CATCH_UP_RUNS = [
+    (datetime(2025, 3, 1), datetime(2025, 3, 1)),
+    (datetime(2025, 5, 1), datetime(2025, 5, 1)),
+    (None, DEFAULT_AS_OF),
+]
+
+
+def resume_stored_build(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Keeps one stored build current over four runs, the last with the saved responses.
+
+    Each run loads only what the landing log gained; one row per run and table.
+    """
+    store = TableStore(spark, store_dir or new_run_dir(spark, "resume_stored_build"))
+    first = Pipeline.from_dir(spark, source_dir, store=store)
+    responses = landing.read_table(spark, source_dir, landing.RESPONSES)
+    return stored_build.catch_up(first, CATCH_UP_RUNS, responses, DAILY_RUN_AS_OF)
+
+
 # -- streaming ---------------------------------------------------------------------------
 
 def streaming_landing_flatten(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,14 +7,21 @@ being read.  A table is a folder of versions ``v00000``, ``v00001`` ..., and row
 appended to version 1 are its parts ``v00001.00001``, ``v00001.00002`` ...  A version
 or part counts once Spark has written its ``_SUCCESS`` marker, so a job stopped
 halfway leaves no half-written rows behind, and a rerun starts a new one.
+
+A table kept by day has its rows in folders with one partition for each day.  Its
+list of days, a small versioned table itself, says which folder holds each day's rows, so
+one commit replaces some days and leaves the files of all others in place.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _FOLDER = re.compile(r"^v(\d{5})(?:\.(\d{5}))?$")
 
@@ -66,6 +73,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: list[tuple[str, str]] = []  # (table, folder) of everything this object stored
 
     def _folders(self, name: str, committed: bool = True) -> list[tuple[int, int]]:
         """(version, part) of every folder of the table in order; a version itself is part 0."""
@@ -101,6 +109,7 @@ class TableStore:
             part = max(p for v, p in self._folders(name, committed=False) if v == version)
         path = self._path(name, version, part + 1) if append else self._path(name, version + 1)
         df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        self._written.append((name, path))
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Stores ``df`` as a new version of ``name`` and returns the stored rows."""
@@ -123,5 +132,61 @@ class TableStore:
         """An append-only table: the union of all committed versions (empty if none)."""
         return read_folders(self.spark, [self._path(name, *folder) for folder in self._folders(name)], schema)
 
+    # -- tables kept by day -------------------------------------------------------
+
+    def day_folders(self, name: str) -> dict[str, str]:
+        """The folder that holds each stored day (ISO date) of ``name``."""
+        return dict(self.read(f"{name}_days").collect()) if self.exists(f"{name}_days") else {}
+
+    def replace_days(self, name: str, rows: DataFrame, day: Column, days: Collection[str]) -> DataFrame:
+        """Makes ``rows`` the whole content of ``days`` in one commit and returns the table.
+
+        ``day`` is the date of each row, which must be one of ``days`` (ISO dates).  The
+        files of all other days stay as they are.
+        """
+        if days:
+            folder = f"rows-{uuid.uuid4().hex}"
+            path = f"{self.root}/{name}/{folder}"
+            # one file for a small day, several for a large one
+            dated = rows.withColumn("_day", day.cast("string")).hint("rebalance", "_day")
+            dated.write.partitionBy("_day").parquet(path)
+            self._written.append((name, path))
+            found = {d.removeprefix("_day="): folder for d in list_dirs(self.spark, path) if d.startswith("_day=")}
+            kept = {d: f for d, f in self.day_folders(name).items() if d not in days}
+            listed = self.spark.createDataFrame(sorted((kept | found).items()), "day string, folder string")
+            self.save(f"{name}_days", listed.coalesce(1))
+        return self.read_days(name, rows.schema)
+
+    def read_days(self, name: str, schema: T.StructType, days: Collection[str] | None = None) -> DataFrame:
+        """The rows of a table kept by day; with ``days``, only those of the given ones."""
+        by_folder: dict[str, list[str]] = {}
+        for day, folder in self.day_folders(name).items():
+            if days is None or day in days:
+                by_folder.setdefault(folder, []).append(day)
+        found = self.spark.createDataFrame([], schema)
+        dated = T.StructType([*schema.fields, T.StructField("_day", T.StringType())])
+        for folder, held in by_folder.items():
+            rows = self.spark.read.schema(dated).parquet(f"{self.root}/{name}/{folder}")
+            found = found.unionByName(rows.where(F.col("_day").isin(held)).drop("_day"))
+        return found
+
+    def remove_replaced(self, names: Iterable[str]) -> list[str]:
+        """Deletes what newer versions of the named tables replaced, and returns the folders.
+
+        Only folders that this object wrote itself are deleted; those of earlier runs are
+        left to the operator of the store.  Call it when nothing reads the old versions.
+        """
+        removed = []
+        for name in {name for name, _ in self._written} & set(names):
+            current = {f"{self.root}/{name}/{folder}" for folder in set(self.day_folders(name).values())}
+            for table in (name, f"{name}_days"):
+                current |= set(self.current_paths(table)) if self.exists(table) else set()
+            removed += [p for table, p in self._written if table in (name, f"{name}_days") and p not in current]
+        for path in removed:
+            fs, jpath = _fs(self.spark, path)
+            fs.delete(jpath, True)
+        self._written = [(table, path) for table, path in self._written if path not in removed]
+        return removed
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

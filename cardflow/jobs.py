@@ -14,12 +14,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.plans import builds, dimensions, facts, flat, history, ingest, reports, stored_build
+from cardflow.plans import builds, dimensions, facts, flat, history, ingest, quarantine, reports, stored_build
 from cardflow.plans.flat import MarketMock
 from cardflow.plans.pipeline import DEFAULT_AS_OF, Pipeline
 from cardflow.sources import landing, lookups
 from cardflow.storage import TableStore, new_run_dir
-from cardflow.streaming import landing_flatten, response_ingest, snapshot_apply
+from cardflow.streaming import landing_flatten, price_alerts, response_ingest, snapshot_apply
 
 # The processing time of the single-run history fold, and the run it folds.
 LATEST_RUN_TS = datetime(2025, 5, 26, 6, 1, 25)
@@ -265,6 +265,15 @@ def incremental_flat_load(spark: SparkSession, source_dir: str, store_dir: str |
     return stored_build.load_flat_tables(p, stored_build.append_packed(store, ingest.pack_envelopes(responses, p.env)))
 
 
+def quarantine_landing(spark: SparkSession, source_dir: str, env: str = "pre") -> DataFrame:
+    """Stores the envelopes of all environments that cannot be flattened, each with its
+    reason, and the flat tables of all others of ``env``; returns the former."""
+    store = TableStore(spark, new_run_dir(spark, "quarantine_landing"))
+    log = landing.read_table(spark, source_dir, landing.ENVELOPES)
+    quarantine.flat_tables(landing.scan_landing(log, env), DEFAULT_AS_OF, store.write)
+    return store.write("quarantine", quarantine.faulty_envelopes(log))
+
+
 def full_refresh_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Builds and stores every layer; one row per stored table with its row count."""
     p = _stored(spark, source_dir, "full_refresh_build", as_of=FULL_REFRESH_AS_OF, store_staging=True)
@@ -331,6 +340,15 @@ def streaming_snapshot_apply(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshot_apply.read_state(spark, f"{root}/state", seed)
 
 
+def streaming_price_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every run in which a card was cheaper than ever before, after a checkpointed stream of
+    the landing log."""
+    root = new_run_dir(spark, "streaming_price_alerts")
+    earlier = landing.read_table(spark, source_dir, landing.PRICE_VERSIONS)
+    price_alerts.watch(spark, source_dir, f"{landing.ENVELOPES}.parquet", earlier, f"{root}/state", f"{root}/checkpoint")
+    return price_alerts.read_alerts(spark, f"{root}/state")
+
+
 # -- further reports of the price and arbitrage data ---------------------------------------
 
 def price_volatility_by_card(spark: SparkSession, source_dir: str) -> DataFrame:

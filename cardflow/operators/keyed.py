@@ -103,3 +103,23 @@ def neighbour_in_key(
         .withColumn(out, F.when(F.col("_edge"), F.col("_across")).otherwise(F.col("_in")))
         .drop("_bkt", "_val", "_in", "_edge", "_across")
     )
+
+
+def earlier_min(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str, bucket: Column) -> DataFrame:
+    """Adds ``out``: the least ``value`` of all earlier rows of the same key; null if none has one.
+
+    ``order`` must be unique within a key, and ``bucket`` must not decrease along it.  The
+    windows are split as in ``neighbour_in_key``: one holds a bucket's rows, the other one row
+    for each bucket of a key.
+    """
+    keys = list(keys)
+    d = df.withColumn("_bkt", bucket)
+    within = Window.partitionBy(*keys, "_bkt").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    lows = d.groupBy(*keys, "_bkt").agg(F.min(value).alias("_low")).select(*keys, "_bkt", F.min("_low").over(before).alias("_before"))
+    return (
+        d.withColumn("_within", F.min(value).over(within))
+        .join(lows, [*keys, "_bkt"], "left")
+        .withColumn(out, F.least("_within", "_before"))
+        .drop("_bkt", "_within", "_before")
+    )

@@ -56,6 +56,7 @@ READS: dict[str, list[str]] = {
     "price_volatility_by_card": ["price_snapshot"],
     "arbitrage_by_archetype": ["fact_arbitrage", "dim_cards"],
     "dimension_quality_report": ["dim_date", "dim_cards", "dim_sets", "dim_archetypes"],
+    "streaming_price_alerts": ["stage_card_prices"],
     "fact_quality_report": ["fact_price_history", "fact_arbitrage", "fact_popularity", "dim_cards",
                             "dim_archetypes", "dim_date"],
 }

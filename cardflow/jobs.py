@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.plans import builds, dimensions, facts, flat, history, ingest, quarantine, reports, stored_build
+from cardflow.plans import builds, dimensions, facts, flat, history, ingest, market_reports, quarantine, reports, stored_build
 from cardflow.plans.flat import MarketMock
 from cardflow.plans.pipeline import DEFAULT_AS_OF, Pipeline
 from cardflow.sources import landing, lookups
@@ -187,6 +187,21 @@ def arbitrage_band_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.arbitrage_band_summary(_stored(spark, source_dir, "arbitrage_band_summary", keep={"fact_arbitrage"}).fact_arbitrage)
 
 
+def set_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The price history of every printing."""
+    p = _stored(spark, source_dir, "set_price_history", keep={"set_price_history"}, store_observations=False)
+    return p.keep("set_price_history", history.set_price_history(p.stage_card_sets))
+
+
+def collection_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Collections, as ``orders`` and ``lineitem`` hold them, valued per set and rarity."""
+    p = _stored(spark, source_dir, "collection_valuation", keep={"flat_card_sets", "dim_sets", "set_price_history"},
+                store_observations=False)
+    prices = p.keep("set_price_history", history.set_price_history(p.stage_card_sets))
+    orders, items = (landing.read_table(spark, source_dir, t) for t in ("orders", "lineitem"))
+    return market_reports.collection_valuation(market_reports.holdings(orders, items, p.dim_sets), p.dim_sets, prices)
+
+
 def set_rarity_valuation(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.set_rarity_valuation(_lazy(spark, source_dir).stage_card_sets)
 
@@ -376,3 +391,35 @@ def ban_status_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
         "_status", F.coalesce(F.col("ban_tcg"), F.lit("Unlimited"))
     )
     return reports.lookup_usage(lookups.ban_statuses(spark), "ban_status_id", bans, "_status")
+
+
+def ban_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean weekly views and price of a card before and after each change of its TCG status."""
+    p = _stored(spark, source_dir, "ban_change_impact", keep={"ban_snapshot"}, store_observations=False)
+    return market_reports.ban_change_impact(p.ban_snapshot, p.flat_cards)
+
+
+def monthly_price_evolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opening, closing, lowest, highest and mean Cardmarket price per card and month."""
+    p = _stored(spark, source_dir, "monthly_price_evolution", keep={"price_snapshot"}, store_observations=False)
+    return market_reports.monthly_price_evolution(p.price_snapshot, p.as_of)
+
+
+def archetype_price_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The median Cardmarket price of every archetype's cards in each ingestion run."""
+    return market_reports.archetype_price_index(
+        _stored(spark, source_dir, "archetype_price_index", store_observations=False).flat_cards
+    )
+
+
+# Month starts at which the arbitrage ranking is tested; cards are sold one month later.
+BACKTEST_DATES = [datetime(2025, month, 1) for month in range(2, 7)]
+
+
+def arbitrage_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected and realised margins of the arbitrage ranking at past month starts."""
+    p = _stored(spark, source_dir, "arbitrage_backtest", store_observations=False)
+    is_open = F.col("valid_to").isNull()
+    prices = history.price_snapshot(p.price_versions.where(is_open), p.stage_card_prices)
+    bans = history.ban_snapshot(p.ban_versions.where(is_open), p.stage_card_banlists)
+    return market_reports.arbitrage_backtest(prices, bans, p.stage_cards, BACKTEST_DATES)

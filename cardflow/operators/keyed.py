@@ -123,3 +123,25 @@ def earlier_min(df: DataFrame, keys: Sequence[str], order: str, value: str, out:
         .withColumn(out, F.least("_within", "_before"))
         .drop("_bkt", "_within", "_before")
     )
+
+
+def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str, bucket: Column) -> DataFrame:
+    """Adds ``out``: the last non-null ``value`` of the same key up to and including each row.
+
+    ``order`` must be unique within a key, and ``bucket`` must not decrease along it; windows
+    are split as in ``earlier_min``.
+    """
+    keys, order = list(keys), list(order)
+    d = df.withColumn("_bkt", bucket)
+    within = Window.partitionBy(*keys, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.max(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("_v")))).getField("_v")
+    edges = d.groupBy(*keys, "_bkt").agg(newest.alias("_new")).select(
+        *keys, "_bkt", F.last("_new", ignorenulls=True).over(before).alias("_before")
+    )
+    return (
+        d.withColumn("_within", F.last(value, ignorenulls=True).over(within))
+        .join(edges, [*keys, "_bkt"], "left")
+        .withColumn(out, F.coalesce("_within", "_before"))
+        .drop("_bkt", "_within", "_before")
+    )

@@ -54,6 +54,23 @@ ARBITRAGE_COLUMNS = [
 ]
 
 
+def arbitrage_scores(cards: DataFrame, top_views: F.Column) -> DataFrame:
+    """``cards`` with the factors of the arbitrage score, the score itself and its band.
+
+    They have the five prices, ``best_sell_price``, ``price_margin_pct``, the TCG status and
+    the weekly views; ``top_views`` is the greatest number of weekly views of any card.
+    """
+    return cards.withColumns({
+        "factor_demanda": pricing.normalize_by("viewsweek", top_views),
+        "penalizacion_precio": pricing.low_price_penalty("cardmarket_price"),
+        "ban_penalty_tcg": pricing.status_penalty("ban_tcg"),
+        "plataforma_optima": pricing.best_venue("best_sell_price"),
+    }).withColumn(
+        "iva_score",
+        pricing.viability_score("price_margin_pct", "factor_demanda", "penalizacion_precio", "ban_penalty_tcg"),
+    ).withColumn("iva_semaforo", pricing.score_band("iva_score")).withColumn("is_current", F.lit(True))
+
+
 def fact_arbitrage(current_prices: DataFrame, current_bans: DataFrame, stage_cards: DataFrame,
                    dim_cards: DataFrame, dim_date: DataFrame, as_of: date | datetime) -> DataFrame:
     """Every card with an open price version, scored by margin x demand x low-price
@@ -69,16 +86,7 @@ def fact_arbitrage(current_prices: DataFrame, current_bans: DataFrame, stage_car
     base = left_enrich(base, current_bans, ["card_id"], ["ban_tcg"])
     base = left_enrich(base, latest, ["card_id"], ["viewsweek"])
     base = left_enrich(base, dim_cards, ["card_id"], ["card_sk", "card_name"])
-    scored = base.select(
-        "card_sk", "card_id", "card_name", "cardmarket_price", "best_sell_price", "price_margin_pct",
-        pricing.normalize_by("viewsweek", top).alias("factor_demanda"),
-        pricing.low_price_penalty("cardmarket_price").alias("penalizacion_precio"),
-        pricing.status_penalty("ban_tcg").alias("ban_penalty_tcg"),
-        pricing.best_venue("best_sell_price").alias("plataforma_optima"),
-    ).withColumn(
-        "iva_score",
-        pricing.viability_score("price_margin_pct", "factor_demanda", "penalizacion_precio", "ban_penalty_tcg"),
-    ).withColumn("iva_semaforo", pricing.score_band("iva_score")).withColumn("is_current", F.lit(True))
+    scored = arbitrage_scores(base, top)
     dated = lookup_date_key(scored, dim_date, F.lit(_day(as_of)))
     order = [F.col("iva_score").desc_nulls_last(), F.col("card_id").asc_nulls_last()]
     return number_rows(dated, order, "arbitrage_sk").select(*ARBITRAGE_COLUMNS)

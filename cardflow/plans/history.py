@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardflow.operators import history as scd
+from cardflow.operators.keyed import day_bucket, latest_per_key, neighbour_in_key
 from cardflow.sources.schemas import BAN_COLUMNS, BAN_HISTORY_SCHEMA, PRICE_COLUMNS, PRICE_HISTORY_SCHEMA
 from cardflow.storage import TableStore, path_exists, read_folders
 
@@ -45,6 +46,32 @@ def ban_history_backfill(staged_bans: DataFrame) -> DataFrame:
     return ban_snapshot(empty, staged_bans)
 
 
+PRINTING = ["card_id", "set_code", "set_rarity"]
+
+
+def set_price_history(stage_sets: DataFrame) -> DataFrame:
+    """The type-2 history of every printing's set price, from the staged printings alone.
+
+    A printing is a distinct card, set code and rarity, nulls equal to each other; as one
+    struct they compare that way in joins and windows too.  Per printing and run one row
+    counts: the greatest envelope id, then the greatest price and set name.  A version opens
+    with the first run and whenever the price changes.
+    """
+    rows = stage_sets.select(F.struct(*PRINTING).alias("printing"), "ingesta_ts", "ingesta_id", "set_price", "set_name")
+    runs = latest_per_key(rows, ["printing", "ingesta_ts"], ["ingesta_id", "set_price", "set_name"]).checkpoint()
+    day = day_bucket("ingesta_ts")
+    runs = neighbour_in_key(runs, ["printing"], ["ingesta_ts"], F.struct("set_price"), "before", day)
+    starts = runs.where(F.col("before").isNull() | ~F.col("before.set_price").eqNullSafe(F.col("set_price")))
+    versions = neighbour_in_key(starts, ["printing"], ["ingesta_ts"], "ingesta_ts", "valid_to", day, direction="next")
+    parts = [F.col("printing")[c].cast("string") for c in PRINTING]
+    marked = [F.coalesce(F.concat(F.length(part).cast("string"), F.lit(":"), part), F.lit("null")) for part in parts]
+    return versions.select(
+        "printing.*", "set_name", "set_price", "ingesta_id", "ingesta_ts",
+        F.md5(F.concat_ws("|", *marked, F.col("ingesta_ts").cast("string"))).alias("scd_id"),
+        F.col("ingesta_ts").alias("valid_from"), "valid_to",
+    )
+
+
 def apply_price_run(history: DataFrame, staged_prices: DataFrame, run_ts: datetime, as_of: datetime) -> DataFrame:
     """Folds the staged prices of one ingestion run into the price history at ``as_of``."""
     batch = staged_prices.where(F.col("ingesta_ts") == F.lit(run_ts).cast("timestamp_ntz"))

@@ -3,7 +3,8 @@
 Each ``<query>.sql`` file beside this module states in plain SQL (DuckDB
 dialect) what one query returns, reading the landing tables and the relations
 of other queries by name.  ``composed`` chains a query with everything it reads
-into one standalone statement over the four landing tables.  The SQL uses plain
+into one standalone statement over the landing tables (and, for the value of
+collections, those of the collectors).  The SQL uses plain
 global windows and self-joins: it is a specification, not a plan for scale.
 """
 
@@ -14,6 +15,7 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 LANDING_TABLES = ("card_envelopes", "api_responses", "price_versions", "ban_versions")
+COLLECTION_TABLES = ("orders", "lineitem")  # what collectors hold
 
 # What each query reads besides the landing tables.
 READS: dict[str, list[str]] = {
@@ -57,6 +59,11 @@ READS: dict[str, list[str]] = {
     "arbitrage_by_archetype": ["fact_arbitrage", "dim_cards"],
     "dimension_quality_report": ["dim_date", "dim_cards", "dim_sets", "dim_archetypes"],
     "streaming_price_alerts": ["stage_card_prices"],
+    "ban_change_impact": ["ban_snapshot", "flat_cards"],
+    "monthly_price_evolution": ["price_snapshot"],
+    "archetype_price_index": ["flat_cards"],
+    "set_price_history": ["stage_card_sets"],
+    "collection_valuation": ["dim_sets", "set_price_history"],
     "fact_quality_report": ["fact_price_history", "fact_arbitrage", "fact_popularity", "dim_cards",
                             "dim_archetypes", "dim_date"],
 }

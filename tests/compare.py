@@ -9,12 +9,12 @@ from collections import Counter
 
 import duckdb
 
-from cardflow.plans.reference_sql import LANDING_TABLES, composed
+from cardflow.plans.reference_sql import COLLECTION_TABLES, LANDING_TABLES, composed
 
 
 def duckdb_result(source_dir: str, query: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in LANDING_TABLES:
+    for t in LANDING_TABLES + COLLECTION_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
     cur = con.execute(composed(query))
     cols = [d[0] for d in cur.description]

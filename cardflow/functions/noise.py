@@ -2,7 +2,9 @@
 
 A uniform draw is the first eight hex digits of ``md5(seed | row key | column)``
 divided by 2**32: it depends only on the row and column, never on partitioning or
-task order, so a rerun draws the same values.
+task order, so a rerun draws the same values.  A replayed envelope is the same
+observation once more, so its rows share the draws of the first copy: else a card would
+have two prices in one run.
 """
 
 from __future__ import annotations

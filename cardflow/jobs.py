@@ -147,10 +147,19 @@ def history_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     })
 
 
+def repair_histories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repairs and stores both stored histories; one row per remaining version."""
+    store = TableStore(spark, new_run_dir(spark, "repair_histories"))
+    names = (landing.PRICE_VERSIONS, landing.BAN_VERSIONS)
+    return history.repair_histories({name: landing.read_table(spark, source_dir, name) for name in names}, store.write)
+
+
 # -- dimensions and facts -------------------------------------------------------------
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dimensions.dim_date(spark)
+    """The calendar dimension with the landed envelopes and ingestion runs of each day."""
+    log = landing.scan_landing(landing.read_table(spark, source_dir, landing.ENVELOPES))
+    return dimensions.calendar_usage(dimensions.dim_date(spark), log)
 
 
 def dim_cards(spark: SparkSession, source_dir: str) -> DataFrame:

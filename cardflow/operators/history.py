@@ -134,16 +134,19 @@ def apply_batch(
     Per key one batch row is used (greatest ``pick``).  No open version: open one.
     Tracked values differ from the open version: close it at ``as_of`` and open
     one.  Otherwise nothing.  New versions start at ``as_of``.  Applying the same
-    batch twice changes nothing.
+    batch twice changes nothing.  A change at or before the start of the open version
+    raises an error, since that version would have no time in force.
     """
     tracked = list(tracked)
     at = F.lit(as_of).cast("timestamp_ntz")
     rows = latest_per_key(batch.where(F.col(key).isNotNull()), [key], [pick])
     current = current_versions(history, key).select(
-        F.col(key), F.col("scd_id").alias("_scd"), F.struct(*tracked).alias("_old")
+        F.col(key), F.col("scd_id").alias("_scd"), F.struct(*tracked).alias("_old"), F.col("valid_from").alias("_since")
     )
+    changed = F.col("_old").isNull() | ~F.col("_old").eqNullSafe(F.struct(*tracked))
+    too_early = F.concat(F.lit("change at or before the start of the open version of "), F.col(key).cast("string"))
     joined = rows.join(current, key, "left").withColumn(
-        "_changed", F.col("_old").isNull() | ~F.col("_old").eqNullSafe(F.struct(*tracked))
+        "_changed", F.when(changed & (F.col("_since") >= at), F.raise_error(too_early).cast("boolean")).otherwise(changed)
     )
     opened = joined.where("_changed").select(
         *[F.col(c) for c in copy_cols],
@@ -169,6 +172,22 @@ def apply_batch(
     )
 
 
+def repaired_ends(history: DataFrame, key: str, bucket=day_bucket) -> DataFrame:
+    """``history`` with sound intervals; ``old_valid_to`` has the stored ends.
+
+    Of versions with the same start the one that ends last stays (an open one before all
+    others), then the greatest id.  An end at or before the start counts as missing, and each
+    version ends at the next one's start at the latest.  So only the last version of a key
+    can be open.  Sound histories come back unchanged.
+    """
+    far = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
+    ranked = history.withColumn("_end", F.coalesce("valid_to", far))
+    rows = latest_per_key(ranked, [key, "valid_from"], ["_end", "scd_id"]).drop("_end")
+    rows = neighbour_in_key(rows, [key], ["valid_from"], "valid_from", "_next", bucket(F.col("valid_from")), direction="next")
+    end = F.when(F.col("valid_to") > F.col("valid_from"), F.col("valid_to"))
+    return rows.withColumn("old_valid_to", F.col("valid_to")).withColumn("valid_to", F.least(end, F.col("_next"))).drop("_next")
+
+
 def integrity_problems(history: DataFrame, key: str, bucket=day_bucket) -> DataFrame:
     """(key, problem) for every key with overlapping versions, several open
     versions, or a version ending at or before its start.  Identical repeated rows

@@ -33,6 +33,15 @@ def dim_date(spark: SparkSession, start: date = CALENDAR_START, end: date = CALE
     return calendar_attributes(date_spine(spark, start, end)).orderBy("fecha_date")
 
 
+def calendar_usage(calendar: DataFrame, landing_log: DataFrame) -> DataFrame:
+    """The calendar with ``envelopes`` and ``runs``, those landed on each day, in date order."""
+    landed = landing_log.groupBy(F.to_date("ingesta_ts").alias("fecha_date")).agg(
+        F.count("*").alias("envelopes"), F.count_distinct("ingesta_ts").alias("runs")
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("envelopes", "runs")]
+    return calendar.join(landed, "fecha_date", "left").select(*calendar.columns, *counts).orderBy("fecha_date")
+
+
 def dim_cards(stage_cards: DataFrame, stage_sets: DataFrame, stage_images: DataFrame) -> DataFrame:
     """Latest attributes per card, distinct printings and artworks over all history,
     the latest main image, and a gapless key in card id order.

@@ -33,6 +33,11 @@ def lookup_date_key(df: DataFrame, calendar: DataFrame, day: F.Column, out: str
     ).drop("_lookup_day", "_day")
 
 
+def _run_date_key(calendar: DataFrame, as_of: date | datetime) -> F.Column:
+    """The calendar key of the processing date, one value for all rows."""
+    return calendar.where(F.col("fecha_date") == F.lit(_day(as_of))).agg(F.max("fecha_sk")).scalar()
+
+
 def fact_price_history(price_history: DataFrame, dim_cards: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Every price version with its card key, start-date key and current flag,
     keyed in (card_id, valid_from) order."""
@@ -87,7 +92,7 @@ def fact_arbitrage(current_prices: DataFrame, current_bans: DataFrame, stage_car
     base = left_enrich(base, latest, ["card_id"], ["viewsweek"])
     base = left_enrich(base, dim_cards, ["card_id"], ["card_sk", "card_name"])
     scored = arbitrage_scores(base, top)
-    dated = lookup_date_key(scored, dim_date, F.lit(_day(as_of)))
+    dated = scored.withColumn("fecha_sk", _run_date_key(dim_date, as_of))
     order = [F.col("iva_score").desc_nulls_last(), F.col("card_id").asc_nulls_last()]
     return number_rows(dated, order, "arbitrage_sk").select(*ARBITRAGE_COLUMNS)
 
@@ -120,7 +125,7 @@ def fact_popularity(stage_cards: DataFrame, current_bans: DataFrame, dim_cards:
         "ban_tcg", "is_banned_anywhere", "ban_penalty_tcg",
         F.lit(True).alias("is_current"),
     )
-    dated = lookup_date_key(rows, dim_date, F.lit(_day(as_of)))
+    dated = rows.withColumn("fecha_sk", _run_date_key(dim_date, as_of))
     order = [F.col("viewsweek").desc_nulls_last(), F.col("card_id").asc_nulls_last()]
     return number_rows(dated, order, "popularity_sk").select(*POPULARITY_COLUMNS)
 

@@ -22,7 +22,10 @@ HISTORY_SCHEMAS = {"price_snapshot": PRICE_HISTORY_SCHEMA, "ban_snapshot": BAN_H
 
 def price_snapshot(history: DataFrame, staged_prices: DataFrame) -> DataFrame:
     """The stored price history extended by every run of the staged prices; a
-    version opens whenever a card's five prices change."""
+    version opens whenever a card's five prices change.
+
+    Of several open versions that a damaged history holds for a card, the latest is the
+    current one, and the others stay as they are stored; ``repair_histories`` ends them."""
     return scd.extend_history(history.select(*PRICE_HISTORY_COLUMNS), staged_prices, "card_id",
                               PRICE_COLUMNS, PRICE_COPY)
 
@@ -104,6 +107,21 @@ def history_integrity(histories: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def repair_histories(histories: dict[str, DataFrame], keep) -> DataFrame:
+    """Repairs the intervals of every named history; returns each remaining version with its
+    stored and its repaired end.  ``keep(name, rows)`` stores a repaired history with all
+    its columns and returns the stored rows."""
+    out = None
+    for name, hist in histories.items():
+        rows = keep(name, scd.repaired_ends(hist, "card_id"))
+        part = rows.select(
+            F.lit(name).alias("history"), "card_id", "scd_id", "valid_from", "old_valid_to", "valid_to",
+            (~F.col("old_valid_to").eqNullSafe(F.col("valid_to"))).alias("repaired"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def store_history(store: TableStore, name: str, versions: DataFrame, folded_until: Column,
                   append: bool = False) -> DataFrame:
     """Stores versions of the history ``name`` and returns the whole history.

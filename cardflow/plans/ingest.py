@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.operators.keyed import latest_per_key
-from cardflow.sources.responses import response_records
+from cardflow.sources.responses import page_records
 from cardflow.sources.schemas import ENVELOPE_COLUMNS
 
 
@@ -72,11 +72,13 @@ def pack_envelopes(responses: DataFrame, env: str = "pre", size: int = 100) -> D
     """Landing envelopes of at most ``size`` records, one timestamp per fetch.
 
     Records pass through as their JSON text; bodies without ``data`` or with an
-    empty array add none, and a fetch without records gives no envelope.
+    empty array add none, and a fetch without records gives no envelope.  Each page is parsed
+    once; the checkpoint holds its records for both counting and packing.
     """
-    pages = kept_pages(responses)
-    records = response_records(pages, "body", keep=("fetched_at", "page_no", "endpoint_url"))
-    page_sizes = records.groupBy("fetched_at", "page_no").agg(F.count(F.lit(1)).alias("_n"))
+    page = ["fetched_at", "page_no", "endpoint_url"]
+    pages = kept_pages(responses).select(*page, page_records("body").alias("records")).checkpoint()
+    page_sizes = pages.where(F.size("records") > 0).select("fetched_at", "page_no", F.size("records").alias("_n"))
+    records = pages.select(*page, F.posexplode("records").alias("pos", "record"))
     offsets = records_before_page(page_sizes)
     numbered = records.join(offsets, ["fetched_at", "page_no"]).withColumn(
         "_n", F.col("_offset") + F.col("pos") + F.lit(1)

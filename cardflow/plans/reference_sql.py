@@ -59,6 +59,7 @@ READS: dict[str, list[str]] = {
     "arbitrage_by_archetype": ["fact_arbitrage", "dim_cards"],
     "dimension_quality_report": ["dim_date", "dim_cards", "dim_sets", "dim_archetypes"],
     "streaming_price_alerts": ["stage_card_prices"],
+    "repair_histories": [],
     "ban_change_impact": ["ban_snapshot", "flat_cards"],
     "monthly_price_evolution": ["price_snapshot"],
     "archetype_price_index": ["flat_cards"],

@@ -7,16 +7,15 @@ text, so keys outside the card schema pass through untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.sources.schemas import RAW_RECORDS_SCHEMA
 
 
-def response_records(responses: DataFrame, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per record of each saved body, with its zero-based position ``pos``."""
-    parsed = F.from_json(F.col(body), RAW_RECORDS_SCHEMA, {"mode": "FAILFAST"}).getField("data")
-    return responses.select(*keep, F.posexplode(parsed).alias("pos", "record"))
+def page_records(body: str = "body") -> Column:
+    """The records of a saved body as an array of JSON texts; null for an error body."""
+    return F.from_json(F.col(body), RAW_RECORDS_SCHEMA, {"mode": "FAILFAST"}).getField("data")
 
 
 def read_response_files(spark: SparkSession, path: str) -> DataFrame:

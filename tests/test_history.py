@@ -2,8 +2,10 @@
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
+from cardflow.operators import history as scd
 from cardflow.operators.history import apply_batch, extend_history, integrity_problems
 from cardflow.sources.schemas import PRICE_HISTORY_SCHEMA
 from cardflow.plans import history as plans
@@ -80,3 +82,29 @@ def test_integrity_problems_found(spark):
     df = spark.createDataFrame(rows, "card_id long, scd_id string, valid_from timestamp_ntz, valid_to timestamp_ntz")
     got = sorted(tuple(r) for r in integrity_problems(df, "card_id").collect())
     assert got == [(2, "overlap"), (3, "overlap"), (3, "several_open"), (4, "empty_interval"), (6, "overlap")]
+
+
+def test_change_at_the_start_of_the_open_version_is_rejected(spark):
+    at = datetime(2025, 1, 2)
+    versions = spark.createDataFrame([(1, 5, "a", at, at, None)], "k long, v long, scd_id string, updated_at timestamp_ntz, "
+                                     "valid_from timestamp_ntz, valid_to timestamp_ntz")
+    batch = lambda v: spark.createDataFrame([(1, v, "x")], "k long, v long, ingesta_id string")
+    apply = lambda v, when: scd.apply_batch(versions, batch(v), "k", ["v"], ["k", "v"], when).collect()
+    assert len(apply(5, at)) == 1  # the same values again are no change
+    assert len(apply(6, datetime(2025, 1, 3))) == 2
+    with pytest.raises(Exception, match="change at or before the start"):
+        apply(6, at)
+
+
+def test_damaged_history_keeps_its_current_version_and_can_be_repaired(spark):
+    """Two open versions, one that ends before it starts, and two with the same start."""
+    d = lambda n: datetime(2025, 1, n)
+    rows = [(1, "a", d(1), None), (1, "b", d(3), None), (2, "c", d(5), d(4)), (3, "d", d(1), d(2)), (3, "e", d(1), d(9)), (4, "f", d(1), d(2))]
+    damaged = spark.createDataFrame(rows, "k long, scd_id string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    assert {r.scd_id for r in scd.current_versions(damaged, "k").collect()} == {"b"}
+    repaired = scd.repaired_ends(damaged, "k")
+    assert {r.scd_id: r.valid_to for r in repaired.collect()} == {"a": d(3), "b": None, "c": None, "e": d(9), "f": d(2)}
+    fixed = repaired.drop("old_valid_to")
+    assert scd.integrity_problems(fixed, "k").isEmpty()
+    again = scd.repaired_ends(fixed, "k").drop("old_valid_to")
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, fixed.collect()))

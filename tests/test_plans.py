@@ -67,3 +67,18 @@ def test_numbering_keeps_rows_spread(spark):
         assert numbered.agg(F.min("n"), F.max("n"), F.count_distinct("n")).first() == (1, 20000, 20000)
     finally:
         spark.conf.set(key, before)
+
+
+def test_saved_pages_are_parsed_once(spark, data_dir):
+    responses = landing.read_table(spark, os.path.join(data_dir, "sf0.001"), landing.RESPONSES)
+    # the pages are parsed before the plan that counts and packs their records
+    assert "from_json" not in _plan(ingest.pack_envelopes(responses))
+
+
+def test_run_date_needs_no_join(lazy):
+    from cardflow.plans import dimensions, facts
+
+    cards = lazy.stage_cards.limit(0)
+    calendar = dimensions.dim_date(lazy.spark)
+    dated = cards.withColumn("fecha_sk", facts._run_date_key(calendar, datetime(2025, 7, 1)))
+    assert "NestedLoop" not in _plan(dated)

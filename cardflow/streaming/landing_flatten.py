@@ -36,6 +36,8 @@ def read_merged(spark: SparkSession, root: str, table: str) -> DataFrame:
     rows = spark.read.option("basePath", f"{root}/{table}").parquet(
         *[batch_path(f"{root}/{table}", b) for b in batches]
     ).withColumn("_batch", F.col("batch").cast("long")).drop("batch")
+    if len(batches) == 1:  # nothing to merge
+        return rows.drop("_batch")
     has_null_key = F.lit(False)
     for k in keys:
         has_null_key = has_null_key | F.col(k).isNull()
@@ -50,7 +52,7 @@ def flatten_stream(spark: SparkSession, source_folder: str, file_glob: str, out_
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         at = processed_at or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-        obs = flat.card_observations(scan_landing(batch, env))
+        obs = flat.card_observations(scan_landing(batch, env)).checkpoint()  # parsed once for all three tables
         outputs = {
             "flat_cards": flat.flatten_cards(obs, at),
             "flat_card_sets": flat.flatten_card_sets(obs, at),

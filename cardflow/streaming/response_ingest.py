@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardflow.plans.ingest import pack_envelopes
 from cardflow.sources.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, RESPONSE_SCHEMA
@@ -25,14 +26,11 @@ def read_appended(spark: SparkSession, out_root: str) -> DataFrame:
     batches = committed_batches(spark, out_root)
     if not batches:
         return spark.createDataFrame([], ENVELOPE_SCHEMA)
-    rows = None
-    for b in batches:
-        part = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{batch_path(out_root, b)}/envelopes").withColumn(
-            "_batch", F.lit(b)
-        )
-        rows = part if rows is None else rows.unionByName(part)
-    latest = rows.groupBy("ingesta_ts").agg(F.max("_batch").alias("_batch"))
-    return rows.join(latest, ["ingesta_ts", "_batch"], "left_semi").select(*ENVELOPE_COLUMNS)
+    packed = [f"{batch_path(out_root, b)}/envelopes" for b in batches]
+    schema = T.StructType([*ENVELOPE_SCHEMA, T.StructField("batch", T.LongType())])
+    rows = spark.read.schema(schema).option("basePath", out_root).parquet(*packed)
+    latest = rows.groupBy("ingesta_ts").agg(F.max("batch").alias("batch"))
+    return rows.join(latest, ["ingesta_ts", "batch"], "left_semi").select(*ENVELOPE_COLUMNS)
 
 
 def ingest_stream(spark: SparkSession, source_folder: str, file_glob: str, out_root: str, checkpoint: str,
@@ -41,13 +39,11 @@ def ingest_stream(spark: SparkSession, source_folder: str, file_glob: str, out_r
         out = batch_path(out_root, batch_id)
         pages = batch.select(*RESPONSE_SCHEMA.fieldNames()).withColumn("fetch_day", F.to_date("fetched_at"))
         pages.write.mode("overwrite").partitionBy("fetch_day").parquet(f"{out}/pages")
-        # the fetch days of one batch are few: they name the stored partitions to read
-        days = [r.fetch_day for r in pages.select("fetch_day").distinct().collect()]
         earlier = [f"{batch_path(out_root, b)}/pages" for b in committed_batches(spark, out_root) if b < batch_id]
-        touched = pages.select("fetched_at").distinct()
+        touched = pages.select("fetch_day", "fetched_at").distinct()  # the day prunes the stored partitions
         all_pages = pages
-        if earlier and days:
-            stored = spark.read.schema(pages.schema).parquet(*earlier).where(F.col("fetch_day").isin(days)).join(touched, "fetched_at", "left_semi")
+        if earlier:
+            stored = spark.read.schema(pages.schema).parquet(*earlier).join(touched, touched.columns, "left_semi")
             all_pages = pages.unionByName(stored.select(*pages.columns))
         pack_envelopes(all_pages.drop("fetch_day"), env, size).write.mode("overwrite").parquet(f"{out}/envelopes")
         # the batch counts as committed once its folder carries the marker

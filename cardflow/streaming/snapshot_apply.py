@@ -67,7 +67,7 @@ def apply_stream(spark: SparkSession, source_folder: str, file_glob: str, seed_h
         mark = _mark(spark, state_root, seed)
         now = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
         prices = staging.stage_card_prices(flat.flatten_cards(flat.card_observations(scan_landing(batch, env)), now))
-        fresh = prices.where(mark.isNull() | (F.col("ingesta_ts") > mark))
+        fresh = prices.where(mark.isNull() | (F.col("ingesta_ts") > mark)).checkpoint()  # read twice below
         # only open versions can change, so they are the whole starting state
         updated = history.price_snapshot(_open_versions(spark, state_root, seed), fresh)
         out = batch_path(state_root, batch_id)

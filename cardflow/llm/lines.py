@@ -73,14 +73,20 @@ def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     that differ in the same place each one meets only the earliest, so pairs stay in
     proportion to the lines.
     """
-    def lines_of(texts: DataFrame) -> DataFrame:
-        split = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        trimmed = split.select("doc_id", "line_no", F.trim("line", F.lit(" \t\r\x0b\f")).alias("line"))
-        return trimmed.where("line <> ''")
+    return _repeats(docs, min_chars).select("doc_id", "line_no").distinct()
+
+
+def _repeats(docs: DataFrame, min_chars: int) -> DataFrame:
+    """The lines of ``repeated_lines`` with the hash of the text that each is in, since
+    different texts may share a doc_id."""
+
+    def lines_of(texts: DataFrame, *more: Column) -> DataFrame:
+        split = texts.select("doc_id", *more, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        return split.withColumn("line", F.trim("line", F.lit(" \t\r\x0b\f"))).where("line <> ''")
 
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    hashed = lines_of(docs).select(
-        "doc_id", "line_no", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"),
+    hashed = lines_of(docs, F.xxhash64("text").alias("text_hash")).select(
+        "doc_id", "line_no", "text_hash", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"),
         F.when(F.char_length("line") >= min_chars, _half_keys(F.col("line"))).alias("halves"),
     )
     places = hashed.select("h", "g", "halves", F.struct("doc_id", "line_no").alias("place"))
@@ -125,24 +131,25 @@ def repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
 
     # Only lines that occur again or have an earlier neighbour can be repeats.
     known = distinct.join(near, ["h", "g"], "left").where("n > 1 or near").select("h", "g", "first", "near")
-    return hashed.select("doc_id", "line_no", "h", "g").join(known, ["h", "g"]).where(
+    return hashed.select("doc_id", "line_no", "text_hash", "h", "g").join(known, ["h", "g"]).where(
         "near or first <> struct(doc_id, line_no)"
-    ).select("doc_id", "line_no")
+    ).select("doc_id", "line_no", "text_hash")
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 30) -> DataFrame:
     """``docs`` with ``text`` free of repeated lines, and how many lines it had and lost.
 
     Adds ``n_lines`` and ``n_removed`` (replacing columns of those names).  Null texts
-    stay null, with no lines; a text that lost every line is empty.
+    stay null, with no lines; a text that lost every line is empty.  Different texts that
+    share a doc_id lose their own repeated lines only.
     """
-    repeated = repeated_lines(docs, min_chars).checkpoint()
-    removed = repeated.groupBy(F.col("doc_id").alias("removed_id")).agg(F.collect_set("line_no").alias("removed"))
+    repeated = _repeats(docs, min_chars).checkpoint()
+    removed = repeated.groupBy(F.col("doc_id").alias("removed_id"), "text_hash").agg(F.collect_set("line_no").alias("removed"))
     if repeated.count() <= BROADCAST_ROWS:
         removed = F.broadcast(removed)  # else texts are shuffled to their lists
     names = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     joined = docs.select(F.struct(*(docs[c] for c in names)).alias("row")).join(
-        removed, F.col("row.doc_id") == F.col("removed_id"), "left"
+        removed, (F.col("row.doc_id") == F.col("removed_id")) & (F.xxhash64("row.text") == F.col("text_hash")), "left"
     )
     lines = F.split("row.text", "\n")
     left = F.transform(F.array(lines), lambda all_lines: F.transform(  # splits once, not for every line

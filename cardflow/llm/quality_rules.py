@@ -176,6 +176,8 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
     Other columns stay as they are, but ``n_chars``, where present, follows the text.
     """
     names = docs.columns
-    judged = docs.select(F.struct(*(docs[c] for c in names)).alias("row"), assess(docs["text"]).alias("q"))
+    judged = F.struct(F.struct(*(docs[c] for c in names)).alias("row"), assess(docs["text"]).alias("q"))
+    # as the entry of a filtered list, a document is judged once for both its verdict and its text
+    kept = docs.select(F.inline(F.filter(F.array(judged), lambda x: x["q"]["kept"])))
     changed = {"text": F.col("q.clean_text"), "n_chars": F.char_length("q.clean_text").cast("long")}
-    return judged.where("q.kept").select(*(changed.get(c, F.col("row")[c]).alias(c) for c in names))
+    return kept.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in names))

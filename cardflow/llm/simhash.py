@@ -140,10 +140,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` without the near duplicates of a document with a smaller id."""
-    found = near_duplicates(docs)
-    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    """One document of each group of near duplicates, with the columns of ``docs``.
+
+    Rows are told apart by id and text, so a null id or an id that different texts share does
+    no harm; rows equal in both are one document.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text")).checkpoint()
+    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
+    kept = docs.join(copies, key == F.col("copy"), "left_anti")
+    repeated = found.where("doc_id = component_id").groupBy(F.col("doc_id").alias("again")).count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, key == F.col("again"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, key == F.col("again"), "left_anti").unionByName(once)
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,12 @@
 
 Each stage takes ``(spark, docs, source_dir)`` and returns a DataFrame; its result is
 stored, and the next stage reads it as its documents.
+
+Documents have ``doc_id``, ``text``, ``lang``, ``source`` and any further columns, which stay
+as they are up to the last stage; ``n_chars``, where present, follows the text.  Null and
+empty texts fail the quality rules.  Rows equal in id and text are one document from the
+third stage on; different texts that share an id, or have none, are told apart.  An empty
+table stays empty.
 """
 
 from __future__ import annotations
@@ -26,9 +32,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
     """Keeps the first of repeated lines; documents of which nothing is left go."""
     configure(spark)
     names = docs.columns
-    left = lines.drop_repeated_lines(docs)
+    others = F.struct(F.lit(0).alias("_"), *(c for c in names if c not in ("doc_id", "text")))
+    left = lines.drop_repeated_lines(docs.select("doc_id", "text", others.alias("others")))
     left = left.where((F.col("n_removed") == 0) | F.rlike("text", F.lit(r"[^\x20\x09-\x0D]")))
-    return left.select(*(F.char_length("text").cast("long").alias(c) if c == "n_chars" else c for c in names))
+    changed = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return left.select(*(changed.get(c, F.col("others")[c]).alias(c) for c in names))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -17,13 +17,13 @@ from cardflow.storage import TableStore
 AT = datetime(2025, 6, 1)
 
 
-def _envelope(spark_id, day, *cards):
+def _envelope(envelope_id, day, *cards):
     """A made-up envelope of (card id, price, set price) records."""
     data = [{"id": i, "name": f"Card {i}", "type": "Spell Card", "frameType": "spell", "archetype": "A",
              "card_prices": [{"cardmarket_price": price, "ebay_price": "9.00"}],
              "card_sets": [{"set_name": "S", "set_code": f"S-{i}", "set_rarity": "Common", "set_price": price}],
              "card_images": [{"id": i, "image_url": "u"}], "misc_info": [{"views": i, "viewsweek": i}]} for i, price in cards]
-    return (spark_id, "pre", "url", 200, json.dumps({"data": data}), datetime(2025, 5, day, 6), False)
+    return (envelope_id, "pre", "url", 200, json.dumps({"data": data}), datetime(2025, 5, day, 6), False)
 
 
 FIRST = [_envelope("a", 1, (1, "1.00"), (2, "2.00")), _envelope("b", 2, (1, "1.50"))]

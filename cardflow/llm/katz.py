@@ -4,28 +4,32 @@ A word pair seen in training has its Good-Turing discounted relative frequency.
 word whose pair with the next was never seen, the next word's own probability counts,
 times a backoff weight that makes the probabilities after that word sum to one exactly.
 The counts of all words and all pairs are stored tables.  Their most frequent entries go
-to the workers and are applied where the text is; all others are joined.
+to the workers and are applied where the text is.  All other pairs of frequent words travel
+as packed blocks, one for each bucket of pairs, and pairs with a rare word are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardflow.session import configure
 from cardflow.storage import TableStore, new_run_dir
 
-SHIPPED_WORDS = 60_000  # the most frequent words and pairs, scored without a join
+SHIPPED_WORDS = 1_000_000  # the most frequent words and pairs, scored without a join
 SHIPPED_PAIRS = 1_000_000
+BUCKETS = 24  # of pairs, and one more for every BUCKET_TOKENS words of training text
+BUCKET_TOKENS = 20_000_000
 PORTION = 4_000_000  # characters that a worker takes up at once
 DISCOUNTED = 5  # counts up to this are discounted
 END, START = 1, 2  # hashes of the marks at the end and the start of a text
-PAIR_BITS = 17  # enough for the place of a frequent word
+PAIR_BITS = 21  # enough for the place of a frequent word
 PAIR_MASK = (1 << 63) - 1  # pair keys are never negative, hashes of words always are
 BASE = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -77,22 +81,68 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
 
 @dataclass
 class Frequent:
-    """What every worker holds; arrays are sorted by hash or pair key."""
+    """What every worker holds of the frequent words, sorted by hash, and of frequent pairs, sorted by key."""
 
     words: np.ndarray
+    counts: np.ndarray
     word_base: np.ndarray
     word_score: np.ndarray
+    spread: np.ndarray  # is the word so frequent that its pairs are dealt over all buckets?
+    buckets: int
     context_weight: np.ndarray
+    context_count: np.ndarray  # log10, less what is taken off where no count is discounted
     pairs: np.ndarray
     pair_gain: np.ndarray
-    unknown_base: float
-    unknown_score: float
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each hash among the frequent words, or the (negative) hash itself."""
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, at, hashes)
 
+    def by_bucket(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The buckets of sorted pair keys, each with the places of its keys in order."""
+        before, after = keys >> PAIR_BITS, keys & ((1 << PAIR_BITS) - 1)
+        bucket = (before + np.where(self.spread[before], after, 0)) % self.buckets
+        order = np.argsort(bucket, kind="stable")
+        for places in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+            if len(places):
+                yield int(bucket[places[0]]), places
+
+    def gains(self, keys: np.ndarray, weighted: np.ndarray) -> np.ndarray:
+        """What pairs with these discounted counts (log10) add to the scores of their words."""
+        before, after = keys >> PAIR_BITS, keys & ((1 << PAIR_BITS) - 1)
+        return weighted - self.context_count[before] - self.context_weight[before] - self.word_score[after]
+
+    def shipped(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each key among the frequent pairs, and whether it is one."""
+        at = np.minimum(np.searchsorted(self.pairs, keys), max(len(self.pairs) - 1, 0))
+        return at, self.pairs[at] == keys if len(self.pairs) else np.zeros(len(keys), bool)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones, and so on: small numbers compress well."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=0))
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return _unpack(data).cumsum()
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, sorted, with the sum of its numbers."""
+    order = np.argsort(keys, kind="stable")
+    keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))  # keys are never negative
+    return keys[first], np.add.reduceat(n, first) if len(first) else n
+
 
 def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The same rows in portions of about PORTION characters, or one longer text."""
@@ -108,7 +158,10 @@ def _contexts(codes: np.ndarray, start: int) -> np.ndarray:
 
 
 def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """One number for a pair of codes; ``_pair_key`` computes the same from columns."""
+    """One number for a pair of codes; ``_pair_key`` computes the same from columns.
+
+    For two frequent words it is one place after the other, so both can be read from it.
+    """
     turned = before.view(np.uint64)
     turned = turned << np.uint64(PAIR_BITS) | turned >> np.uint64(64 - PAIR_BITS)
     return (turned.view(np.int64) ^ after) & PAIR_MASK
@@ -119,12 +172,96 @@ def _pair_key(before: Column, after: Column) -> Column:
     return turned.bitwiseXOR(after).bitwiseAND(F.lit(PAIR_MASK))
 
 
-def _with_word(pairs: DataFrame, side: str, frequent: DataFrame, rare: DataFrame) -> DataFrame:
-    """``pairs`` with what ``frequent(code, ...)`` or ``rare(code, ...)`` say of the word in
-    column ``side``.  Frequent words are broadcast, so no exchange meets a hot one."""
-    near = pairs.where(F.col(side) >= 0).join(F.broadcast(frequent.withColumnRenamed("code", side)), side)
-    far = pairs.where(F.col(side) < 0).join(rare.withColumnRenamed("code", side), side)
-    return near.unionByName(far)
+def _of_frequent(model: Broadcast[Frequent], values: str) -> Callable[[Column], Column]:
+    """A function from the codes of frequent words to what the workers hold of them."""
+
+    @F.pandas_udf("double")
+    def found(codes: pd.Series) -> pd.Series:
+        return pd.Series(getattr(model.value, values)[codes.to_numpy()], dtype="float64")
+
+    return found
+
+
+def _count_pairs(texts: DataFrame, lookup: Broadcast[Frequent], start: int) -> DataFrame:
+    """How often each word follows another in ``texts(text)``.
+
+    Pairs of frequent words are packed: one row for each bucket, with ``keys`` and ``n``.
+    All others have a row each: ``before``, ``after`` and ``times``.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in _portions(batches):
+            m = lookup.value
+            codes = [m.codes(word_hashes(t)) for t in batch["text"]]
+            after, before = np.concatenate(codes), np.concatenate([_contexts(c, start) for c in codes])
+            frequent = (before >= 0) & (after >= 0)
+            keys, n = np.unique(_pair_keys(before[frequent], after[frequent]), return_counts=True)
+            blocks = [(b, _pack_sorted(keys[at]), _pack(n[at]), False) for b, at in m.by_bucket(keys)]
+            before, after = before[~frequent], after[~frequent]
+            bucket = (before ^ after) % m.buckets
+            order = np.argsort(bucket, kind="stable")
+            for at in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                if len(at):
+                    blocks.append((int(bucket[at[0]]), before[at].tobytes(), after[at].tobytes(), True))
+            yield pd.DataFrame(blocks, columns=["bucket", "keys", "n", "rare"])
+
+    def merge(group: pd.DataFrame) -> pd.DataFrame:
+        rare = group[group["rare"]]
+        pairs = pd.DataFrame({c: np.frombuffer(b"".join(rare[d]), np.int64) for c, d in (("before", "keys"), ("after", "n"))})
+        rows = pairs.groupby(["before", "after"]).size().reset_index(name="times")
+        packed = group[~group["rare"]]
+        if len(packed):
+            keys, n = _summed(*(np.concatenate([*map(f, packed[c])]) for f, c in ((_unpack_sorted, "keys"), (_unpack, "n"))))
+            rows = pd.concat([rows.astype("Int64"), pd.DataFrame({"keys": [_pack_sorted(keys)], "n": [_pack(n)]})])
+        return rows.assign(bucket=group["bucket"].iloc[0]).reindex(columns=["bucket", "keys", "n", "before", "after", "times"])
+
+    blocks = texts.mapInPandas(count, "bucket int, keys binary, n binary, rare boolean")
+    return blocks.groupBy("bucket").applyInPandas(
+        merge, "bucket int, keys binary, n binary, before long, after long, times long"
+    )
+
+
+def _score_packed_pairs(docs: DataFrame, packed: DataFrame, model: Broadcast[Frequent], start: int, log_counts) -> DataFrame:
+    """What seen pairs of frequent words that the workers don't hold add to each document's score.
+
+    Each portion of texts sends one block to every bucket of pairs, which holds the pairs' keys
+    and the rows they are from; the bucket returns one sum for each document.
+    """
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in _portions(batches):
+            m, found = model.value, []
+            for text in batch["text"]:
+                codes = m.codes(word_hashes(text))
+                before = _contexts(codes, start)
+                frequent = (before >= 0) & (codes >= 0)
+                keys = _pair_keys(before[frequent], codes[frequent])
+                found.append(keys[~m.shipped(keys)[1]])
+            rows, keys = np.repeat(np.arange(len(found)), [*map(len, found)]), np.concatenate(found)
+            order = np.argsort(keys, kind="stable")
+            rows, keys, ids = rows[order], keys[order], batch["doc_id"].to_numpy()
+            blocks = []
+            for bucket, at in m.by_bucket(keys):
+                here, row = np.unique(rows[at], return_inverse=True)
+                blocks.append((bucket, _pack_sorted(keys[at]), _pack(row), ids[here]))
+            yield pd.DataFrame(blocks, columns=["bucket", "keys", "n", "ids"])
+
+    def look_up(group: pd.DataFrame) -> pd.DataFrame:
+        known, found, sums = group[group["ids"].isna()], [np.empty(0, object)], [np.empty(0)]
+        if len(known):
+            m, keys = model.value, _unpack_sorted(known["keys"].iloc[0])
+            gain = m.gains(keys, log_counts(_unpack(known["n"].iloc[0])))
+            for wanted, rows, ids in group.loc[group["ids"].notna(), ["keys", "n", "ids"]].itertuples(index=False):
+                wanted = _unpack_sorted(wanted)
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                total = np.bincount(_unpack(rows), np.where(keys[at] == wanted, gain[at], 0), len(ids))
+                found.append(ids[total != 0])
+                sums.append(total[total != 0])
+        return pd.DataFrame({"doc_id": pd.Series(np.concatenate(found), dtype=object), "score": np.concatenate(sums)})
+
+    blocks = docs.mapInPandas(place, "bucket int, keys binary, n binary, ids array<string>")
+    both = blocks.unionByName(packed.select("bucket", "keys", "n"), allowMissingColumns=True)
+    return both.groupBy("bucket").applyInPandas(look_up, "doc_id string, score double")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -134,10 +271,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     training), ``train_tokens``, ``base_score`` (words alone, half a count added to each)
     and ``score``.  All words that training lacks are one outcome.  Null texts are empty:
     an end mark only.  Rows that share a doc_id are summed up as one document.
+
+    Where every pair after a word is too frequent to be discounted, half a count is taken off
+    all of them together and left to words never seen there.
     """
     spark = docs.sparkSession
     tables = TableStore(spark, new_run_dir(spark, "backoff-model"))
-    texts = training.select("text")
+    texts, id_type = training.select("text"), docs.schema["doc_id"].dataType
+    docs = docs.select(F.col("doc_id").cast("string"), "text")
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _portions(batches):
@@ -149,118 +290,155 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     words = tables.write("words", words)
     seen = words.where(F.col("key") != START)
     total, distinct = seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    factors = discounts(dict(seen.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()))
+    by_count = dict(seen.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect())
+    factors = discounts(by_count)
     head = words.orderBy(F.col("key") < 0, F.desc("n"), "key").limit(SHIPPED_WORDS).toPandas()  # marks come first
-    lacking = pd.DataFrame({"key": [k for k in (END, START) if k not in set(head["key"])], "n": 0})
-    head = pd.concat([head, lacking]).astype("int64").sort_values("key", ignore_index=True)
+    most = head["n"].where(head["key"] < 0).min()  # rare words are no more frequent than this
+    lacking = pd.DataFrame({"key": [k for k in (END, START) if k not in set(head["key"])], "n": 0}, dtype="int64")
+    head = pd.concat([head.astype("int64"), lacking]).sort_values("key", ignore_index=True)  # floats would blur hashes
 
-    discounted = lambda n: n * factors[np.minimum(n, DISCOUNTED + 1)]
-    by_count = dict(seen.groupBy("n").count().where(F.col("n") <= DISCOUNTED).collect())
-    taken_off = sum(n * (1 - factors[n]) * types for n, types in by_count.items())
+    taken_off = sum(n * (1 - factors[n]) * types for n, types in by_count.items() if n <= DISCOUNTED)
     mass = total + 0.5 * (taken_off == 0)  # without rare words, unknown ones get half a count
     unknown = (taken_off or 0.5) / mass
     smoothed = total + 0.5 * (distinct + 1)
+    unknown_base, unknown_score = float(np.log10(0.5 / smoothed)), float(np.log10(unknown))
     counts = head["n"].to_numpy()
     start = int(np.flatnonzero(head["key"] == START)[0])
-    own = np.where(counts > 0, discounted(counts) / mass, unknown)
+    own = np.where(counts > 0, counts * factors[np.minimum(counts, DISCOUNTED + 1)] / mass, unknown)
+    buckets = BUCKETS + total // BUCKET_TOKENS
     frequent = Frequent(
-        head["key"].to_numpy(), np.log10((counts + 0.5) / smoothed), np.log10(own), np.zeros(len(head)),
-        np.empty(0, np.int64), np.empty(0), float(np.log10(0.5 / smoothed)), float(np.log10(unknown)),
+        head["key"].to_numpy(), counts, np.log10((counts + 0.5) / smoothed), np.log10(own),
+        counts * 10 * buckets > total, buckets, np.zeros(len(head)), np.zeros(len(head)), np.empty(0, np.int64), np.empty(0),
     )
     lookup = spark.sparkContext.broadcast(frequent)
-
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _portions(batches):
-            codes = [lookup.value.codes(word_hashes(t)) for t in batch["text"]]
-            after, before = np.concatenate(codes), np.concatenate([_contexts(c, start) for c in codes])
-            _, first, n = np.unique(_pair_keys(before, after), return_index=True, return_counts=True)
-            yield pd.DataFrame({"before": before[first], "after": after[first], "n": n})
-
-    pairs = texts.mapInPandas(count_pairs, "before long, after long, n long")
-    pairs = tables.write("pairs", pairs.groupBy("before", "after").agg(F.sum("n").alias("n")))
-    pair_factors = discounts(dict(pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()))
+    pairs = tables.write("pairs", _count_pairs(texts, lookup, start))
+    packed = pairs.where("keys is not null").select("bucket", "keys", "n")
+    single = pairs.where("keys is null").select("before", "after", F.col("times").alias("n"))
+
+    def count_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block in batch["n"]:
+                n, types = np.unique(_unpack(block), return_counts=True)
+                yield pd.DataFrame({"n": n, "types": types})
+
+    shown = packed.select("n").mapInPandas(count_counts, "n long, types long")
+    shown = shown.groupBy("n").agg(F.sum("types").alias("types")).checkpoint()
+    few = shown.union(single.groupBy("n").count()).where(F.col("n") <= DISCOUNTED + 1)
+    pair_factors = discounts(dict(few.groupBy("n").agg(F.sum("types")).collect()))
+    # Pairs as frequent as this or more go to the workers.
+    ranks = Window.orderBy(F.desc("n"))
+    least_pair = shown.where("n > 1").withColumn("rank", F.sum("types").over(ranks)).where(F.col("rank") <= SHIPPED_PAIRS)
+    least_pair = least_pair.agg(F.min("n")).first()[0]
+
+    def left(n: np.ndarray) -> np.ndarray:
+        return n * pair_factors[np.minimum(n, DISCOUNTED + 1)]
+
+    def sum_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for keys, n in zip(batch["keys"], batch["n"]):
+                keys, n = _unpack_sorted(keys), _unpack(n)
+                before, first = np.unique(keys >> PAIR_BITS, return_index=True)
+                after = 10 ** lookup.value.word_score[keys & ((1 << PAIR_BITS) - 1)]
+                yield pd.DataFrame({"before": before, "off": np.add.reduceat(n - left(n), first), "own": np.add.reduceat(after, first)})
 
     def factor(found: np.ndarray) -> Column:
         return F.element_at(F.array(*map(F.lit, map(float, found))), F.least("n", F.lit(DISCOUNTED + 1)).cast("int") + 1)
 
-    places = np.arange(len(head))
-    table = spark.createDataFrame(pd.DataFrame({"code": places, "times": counts, "own": own}))
-    rare = words.where("key < 0").select(
-        F.col("key").alias("code"), F.col("n").alias("times"), (F.col("n") * factor(factors) / mass).alias("own")
-    )
-    pairs = _with_word(pairs, "after", table.select("code", "own"), rare.select("code", "own"))
-    chance = (F.col("n") * factor(pair_factors) / F.col("times")).alias("chance")
-    backoff = lambda given, other: F.log10(F.greatest(1 - given, F.lit(1e-12)) / F.greatest(1 - other, F.lit(1e-12)))
-    gain = (F.log10("chance") - F.log10("own") - F.col("weight")).alias("gain")
-    key = _pair_key(F.col("before"), F.col("after")).alias("key")
+    rare = words.where((F.col("key") < 0) & (F.col("n") <= F.lit(float(most))))
+    rare = rare.select(F.col("key").alias("code"), "n", (F.col("n") * factor(factors) / mass).alias("own"))
+    weighted = (F.col("n") * factor(pair_factors)).alias("weighted")
+    near = single.where("after >= 0").select("before", "after", "n", weighted, F.pow(F.lit(10.0), _of_frequent(lookup, "word_score")("after")).alias("own"))
+    far = single.where("after < 0").select("before", "after", "n", weighted)
+    single = near.union(far.join(rare.select(F.col("code").alias("after"), "own"), "after").select(near.columns))
+    single = tables.write("single_pairs", single)
 
     # After frequent words: their weights go to the workers.
-    near = pairs.where("before >= 0").join(F.broadcast(table.select(F.col("code").alias("before"), "times")), "before")
-    near = near.select("before", "after", "n", "own", chance)
-    sums = near.groupBy("before").agg(backoff(F.sum("chance"), F.sum("own")).alias("weight")).toPandas()
-    weight = np.zeros(len(head))
-    weight[sums["before"]] = sums["weight"]
-    frequent.context_weight = weight
-    weights = F.broadcast(spark.createDataFrame(pd.DataFrame({"before": places, "weight": weight})))
-    near = near.join(weights, "before")
-    shipped = near.where("after >= 0").select(key, "n", gain).orderBy(F.desc("n"), "key").limit(SHIPPED_PAIRS)
-    shipped = shipped.toPandas().sort_values("key")
-    frequent.pairs, frequent.pair_gain = shipped["key"].to_numpy(), shipped["gain"].to_numpy()
+    sums = packed.select("keys", "n").mapInPandas(sum_contexts, "before long, off double, own double")
+    after_frequent = single.where("before >= 0")
+    sums = sums.union(after_frequent.select("before", F.col("n") - F.col("weighted"), "own"))
+    sums = sums.groupBy("before").agg(F.sum("off").alias("off"), F.sum("own").alias("own")).toPandas()
+    at, off = sums["before"].to_numpy(dtype=np.int64), np.where(sums["off"] > 1e-9, sums["off"], 0.5)
+    times = counts[at]
+    frequent.context_weight[at] = np.log10(off / times) - np.log10(np.maximum(1 - sums["own"], unknown))
+    frequent.context_count[at] = np.log10(times) - np.where(sums["off"] > 1e-9, 0, np.log10((times - 0.5) / times))
+
+    def log_counts(n: np.ndarray) -> np.ndarray:
+        return np.log10(left(n))
+
+    def most_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for keys, n in zip(batch["keys"], batch["n"]):
+                keys, n = _unpack_sorted(keys), _unpack(n)
+                yield pd.DataFrame({"key": keys, "n": n})[n >= least_pair]
+
+    if least_pair:
+        top = packed.select("keys", "n").mapInPandas(most_frequent, "key long, n long").toPandas().sort_values("key")
+        frequent.pairs = top["key"].to_numpy()
+        frequent.pair_gain = frequent.gains(frequent.pairs, log_counts(top["n"].to_numpy()))
     model = spark.sparkContext.broadcast(frequent)
 
     # After all other words: none of them has many pairs.
-    far = pairs.where("before < 0").join(rare.select(F.col("code").alias("before"), "times"), "before")
     same = Window.partitionBy("before")
-    far = far.select("before", "after", "own", chance).withColumn(
-        "weight", backoff(F.sum("chance").over(same), F.sum("own").over(same))
+    off, times = F.sum(F.col("n") - F.col("weighted")).over(same), F.sum("n").over(same)
+    after_rare = single.where("before < 0").withColumns({"off": off, "times": times, "others": F.sum("own").over(same)})
+    some = F.col("off") > 1e-9
+    after_rare = after_rare.select(
+        "before", "after", "own", "weighted",
+        (F.log10("times") - F.when(some, 0).otherwise(F.log10((F.col("times") - 0.5) / F.col("times")))).alias("count"),
+        (F.log10(F.when(some, F.col("off")).otherwise(0.5) / F.col("times"))
+         - F.log10(F.greatest(1 - F.col("others"), F.lit(unknown)))).alias("weight"),
     )
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    of_context = lambda name: _of_frequent(model, f"context_{name}")("before").alias(name)
+    after_frequent = after_frequent.select("before", "after", "own", "weighted", of_context("count"), of_context("weight"))
+    gain = F.log10("weighted") - F.col("count") - F.col("weight") - F.log10("own")
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         m = model.value
         for batch in _portions(batches):
-            keys, times, rows, sums = [], [], [], []
+            keys, times, sums = [], [], []
             for text in batch["text"]:
                 hashes = word_hashes(text)
                 codes = m.codes(hashes)
                 known = codes[codes >= 0]
                 before = _contexts(codes, start)
                 pair = _pair_keys(before, codes)
-                at = np.minimum(np.searchsorted(m.pairs, pair), max(len(m.pairs) - 1, 0))
-                here = m.pairs[at] == pair if len(m.pairs) else np.zeros(len(pair), bool)
+                both = (before >= 0) & (codes >= 0)
+                at, here = m.shipped(pair)
                 lacking = len(hashes) - len(known)
                 context = m.context_weight[before[before >= 0]].sum()
                 sums.append((
-                    len(hashes), (counts[known] > 0).sum(), m.word_base[known].sum() + lacking * m.unknown_base,
-                    m.word_score[known].sum() + lacking * m.unknown_score + context + m.pair_gain[at[here]].sum(),
+                    len(hashes), (m.counts[known] > 0).sum(), m.word_base[known].sum() + lacking * unknown_base,
+                    m.word_score[known].sum() + lacking * unknown_score + context + m.pair_gain[at[here & both]].sum(),
                 ))
-                key, n = np.unique(np.concatenate([pair[~here], hashes[codes < 0]]), return_counts=True)
+                key, n = np.unique(np.concatenate([pair[~both], hashes[codes < 0]]), return_counts=True)
                 keys.append(key)
                 times.append(n)
             rows = np.repeat(np.arange(len(batch)), [len(k) for k in keys])
             out = pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[rows], "key": np.concatenate(keys), "times": np.concatenate(times)})
             yield out.assign(n_tokens=0, n_known=0, base=0.0, score=0.0)
             whole = pd.DataFrame(sums, columns=["n_tokens", "n_known", "base", "score"])
-            spread = (1 << 50) + np.arange(len(batch))  # neither words nor frequent pairs have these keys
+            spread = (1 << 50) + np.arange(len(batch))  # so that these rows, which need no join, are dealt evenly
             yield whole.assign(doc_id=batch["doc_id"].to_numpy(), key=spread, times=0)[[*out.columns, *whole.columns]]
 
-    schema = f"doc_id {id_type}, key long, times long, n_tokens long, n_known long, base double, score double"
-    found = docs.select("doc_id", "text").mapInPandas(apply, schema)
+    schema = "doc_id string, key long, times long, n_tokens long, n_known long, base double, score double"
+    found = docs.mapInPandas(apply, schema)
     no_word = (F.lit(0).alias("known"), F.lit(0.0).alias("more_base"))
-    more_base = F.log10((F.col("times") + 0.5) / smoothed) - frequent.unknown_base
+    key = _pair_key(F.col("before"), F.col("after"))
     table = (
-        rare.select(F.col("code").alias("key"), F.lit(1).alias("known"), more_base, F.log10("own") - frequent.unknown_score)
-        .union(far.groupBy("before").agg(*no_word, F.first("weight")))  # a rare word's score has its weight as a context
-        .union(near.select(key, *no_word, gain)).union(far.select(key, *no_word, gain))
+        rare.select("code", F.lit(1), F.log10((F.col("n") + 0.5) / smoothed) - unknown_base, F.log10("own") - unknown_score)
+        .union(after_rare.groupBy("before").agg(*no_word, F.first("weight")))  # a rare word's score has its weight as a context
+        .union(after_frequent.select(key, *no_word, gain)).union(after_rare.select(key, *no_word, gain))
     ).toDF("key", "known", "more_base", "more")
     joined = found.join(table, "key", "left").where("times = 0 or more is not null")
-    extra = lambda column: F.coalesce(F.col(column) * F.col("times"), F.lit(0))
-    return joined.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + extra("known")).alias("n_known"),
+    extra = lambda column, more: (F.col(column) + F.coalesce(F.col(more) * F.col("times"), F.lit(0))).alias(column)
+    parts = joined.select("doc_id", "n_tokens", extra("n_known", "known"), extra("base", "more_base"), extra("score", "more"))
+    others = _score_packed_pairs(docs, packed, model, start, log_counts)
+    parts = parts.union(others.select("doc_id", F.lit(0), F.lit(0), F.lit(0.0), "score"))
+    return parts.groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.col("base") + extra("more_base")).alias("base_score"), F.sum(F.col("score") + extra("more")).alias("score"),
-    )
+        F.sum("base").alias("base_score"), F.sum("score").alias("score"),
+    ).withColumn("doc_id", F.col("doc_id").cast(id_type))
 
 
 def document_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:

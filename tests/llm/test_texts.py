@@ -229,6 +229,48 @@ def test_language_model_counts_and_sums_to_one(spark, docs, rows, no_docs):
     assert katz.score_texts(no_docs, no_docs).count() == 0
 
 
+def plain_katz_scores(train: list[str | None], texts: list[str | None]) -> list[float]:
+    """Every probability by its definition, from dictionaries of counts."""
+    words = lambda t: [*(t or "").encode().lower().split(), "end"]
+    count, follows = Counter(), {}
+    for text in train:
+        count.update(words(text))
+        for before, after in zip(["start", *words(text)], words(text)):
+            follows.setdefault(before, Counter())[after] += 1
+    factor = katz.discounts(Counter(count.values()))
+    pair_factor = katz.discounts(Counter(n for c in follows.values() for n in c.values()))
+    left = lambda n, factors: n * factors[min(n, katz.DISCOUNTED + 1)]
+    total = sum(count.values())
+    taken = total - sum(left(n, factor) for n in count.values())
+    mass = total if taken > 1e-9 else total + 0.5
+    own = lambda w: (left(count[w], factor) if w in count else taken if taken > 1e-9 else 0.5) / mass
+
+    def chance(before, after):
+        if before not in follows:
+            return own(after)
+        seen = follows[before]
+        times = sum(seen.values())
+        off = times - sum(left(n, pair_factor) for n in seen.values())
+        scale = 1 if off > 1e-9 else (times - 0.5) / times
+        if after in seen:
+            return scale * left(seen[after], pair_factor) / times
+        return (off if off > 1e-9 else 0.5) / times * own(after) / (1 - sum(map(own, seen)))
+
+    return [sum(math.log10(chance(b, a)) for b, a in zip(["start", *words(t)], words(t))) for t in texts]
+
+
+@pytest.mark.parametrize("held", [(1_000_000, 1_000_000), (12, 5), (40, 0)])
+def test_scores_equal_a_plain_backoff_model(spark, docs, rows, held, monkeypatch):
+    monkeypatch.setattr(katz, "SHIPPED_WORDS", held[0])
+    monkeypatch.setattr(katz, "SHIPPED_PAIRS", held[1])
+    fixed = [(100 + i, "ever after ever after", None, None, 0) for i in range(20)]  # no count after "after" is discounted
+    both = docs.union(spark.createDataFrame([*fixed, (200, "after dawn", None, None, 0)], docs.schema))
+    everything = [*rows, *fixed, (200, "after dawn")]
+    expected = plain_katz_scores([t for i, t, *_ in everything if i % 5], [t for _, t, *_ in everything])
+    found = {r.doc_id: r.score for r in katz.score_texts(both, both.where("doc_id % 5 <> 0")).collect()}
+    assert [found[i] for i, *_ in everything] == pytest.approx(expected)
+
+
 def test_scores_do_not_depend_on_which_counts_the_workers_hold(docs, monkeypatch):
     score = lambda: katz.score_texts(docs, docs.where("doc_id % 5 <> 0")).orderBy("doc_id").toPandas()
     whole = score()

@@ -172,6 +172,12 @@ def _pair_key(before: Column, after: Column) -> Column:
     return turned.bitwiseXOR(after).bitwiseAND(F.lit(PAIR_MASK))
 
 
+def _least_count(types: DataFrame, limit: int) -> int:
+    """The smallest count that at most ``limit`` entries reach, by ``types(n, types)``, how many have each count."""
+    reaching = types.select("n", F.sum("types").over(Window.orderBy(F.desc("n"))).alias("reaching"))
+    return reaching.where(F.col("reaching") <= limit).agg(F.coalesce(F.min("n"), F.lit((1 << 63) - 1))).first()[0]
+
+
 def _of_frequent(model: Broadcast[Frequent], values: str) -> Callable[[Column], Column]:
     """A function from the codes of frequent words to what the workers hold of them."""
 
@@ -292,8 +298,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     total, distinct = seen.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     by_count = dict(seen.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect())
     factors = discounts(by_count)
-    head = words.orderBy(F.col("key") < 0, F.desc("n"), "key").limit(SHIPPED_WORDS).toPandas()  # marks come first
-    most = head["n"].where(head["key"] < 0).min()  # rare words are no more frequent than this
+    least_word = _least_count(words.where("key < 0").groupBy("n").agg(F.count("*").alias("types")), SHIPPED_WORDS)
+    head = words.where((F.col("key") > 0) | (F.col("n") >= least_word)).toPandas()
     lacking = pd.DataFrame({"key": [k for k in (END, START) if k not in set(head["key"])], "n": 0}, dtype="int64")
     head = pd.concat([head.astype("int64"), lacking]).sort_values("key", ignore_index=True)  # floats would blur hashes
 
@@ -325,10 +331,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     shown = shown.groupBy("n").agg(F.sum("types").alias("types")).checkpoint()
     few = shown.union(single.groupBy("n").count()).where(F.col("n") <= DISCOUNTED + 1)
     pair_factors = discounts(dict(few.groupBy("n").agg(F.sum("types")).collect()))
-    # Pairs as frequent as this or more go to the workers.
-    ranks = Window.orderBy(F.desc("n"))
-    least_pair = shown.where("n > 1").withColumn("rank", F.sum("types").over(ranks)).where(F.col("rank") <= SHIPPED_PAIRS)
-    least_pair = least_pair.agg(F.min("n")).first()[0]
+    least_pair = _least_count(shown, SHIPPED_PAIRS)
 
     def left(n: np.ndarray) -> np.ndarray:
         return n * pair_factors[np.minimum(n, DISCOUNTED + 1)]
@@ -344,7 +347,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     def factor(found: np.ndarray) -> Column:
         return F.element_at(F.array(*map(F.lit, map(float, found))), F.least("n", F.lit(DISCOUNTED + 1)).cast("int") + 1)
 
-    rare = words.where((F.col("key") < 0) & (F.col("n") <= F.lit(float(most))))
+    rare = words.where((F.col("key") < 0) & (F.col("n") < least_word))
     rare = rare.select(F.col("key").alias("code"), "n", (F.col("n") * factor(factors) / mass).alias("own"))
     weighted = (F.col("n") * factor(pair_factors)).alias("weighted")
     near = single.where("after >= 0").select("before", "after", "n", weighted, F.pow(F.lit(10.0), _of_frequent(lookup, "word_score")("after")).alias("own"))
@@ -371,10 +374,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 keys, n = _unpack_sorted(keys), _unpack(n)
                 yield pd.DataFrame({"key": keys, "n": n})[n >= least_pair]
 
-    if least_pair:
-        top = packed.select("keys", "n").mapInPandas(most_frequent, "key long, n long").toPandas().sort_values("key")
-        frequent.pairs = top["key"].to_numpy()
-        frequent.pair_gain = frequent.gains(frequent.pairs, log_counts(top["n"].to_numpy()))
+    top = packed.select("keys", "n").mapInPandas(most_frequent, "key long, n long").toPandas().astype("int64").sort_values("key")
+    frequent.pairs = top["key"].to_numpy()
+    frequent.pair_gain = frequent.gains(frequent.pairs, log_counts(top["n"].to_numpy()))
     model = spark.sparkContext.broadcast(frequent)
 
     # After all other words: none of them has many pairs.

@@ -286,7 +286,7 @@ def test_a_rare_word_after_the_first_frequent_one_counts_once(spark, monkeypatch
     texts = spark.createDataFrame([(0, "a b"), (1, "b"), (2, "c b d"), (3, "a zz")], "doc_id long, text string")
     score = lambda: katz.score_texts(texts, train).orderBy("doc_id").toPandas()
     whole = score()
-    monkeypatch.setattr(katz, "SHIPPED_WORDS", 3)  # the marks and "a"
+    monkeypatch.setattr(katz, "SHIPPED_WORDS", 1)  # "a", besides the marks
     joined = score()
     assert joined.n_known.tolist() == whole.n_known.tolist() == [3, 2, 4, 2]
     assert np.allclose(whole.score, joined.score) and np.allclose(whole.base_score, joined.base_score)

@@ -299,8 +299,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     by_count = dict(seen.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect())
     factors = discounts(by_count)
     least_word = _least_count(words.where("key < 0").groupBy("n").agg(F.count("*").alias("types")), SHIPPED_WORDS)
-    head = words.where((F.col("key") > 0) | (F.col("n") >= least_word)).toPandas()
-    lacking = pd.DataFrame({"key": [k for k in (END, START) if k not in set(head["key"])], "n": 0}, dtype="int64")
+    head = words.where((F.col("key") > 0) | (F.col("n") >= least_word)).toArrow().to_pandas()
+    lacking = pd.DataFrame({"key": [k for k in (END, START) if not (head["key"] == k).any()], "n": 0}, dtype="int64")
     head = pd.concat([head.astype("int64"), lacking]).sort_values("key", ignore_index=True)  # floats would blur hashes
 
     taken_off = sum(n * (1 - factors[n]) * types for n, types in by_count.items() if n <= DISCOUNTED)
@@ -359,7 +359,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     sums = packed.select("keys", "n").mapInPandas(sum_contexts, "before long, off double, own double")
     after_frequent = single.where("before >= 0")
     sums = sums.union(after_frequent.select("before", F.col("n") - F.col("weighted"), "own"))
-    sums = sums.groupBy("before").agg(F.sum("off").alias("off"), F.sum("own").alias("own")).toPandas()
+    sums = sums.groupBy("before").agg(F.sum("off").alias("off"), F.sum("own").alias("own")).toArrow().to_pandas()
     at, off = sums["before"].to_numpy(dtype=np.int64), np.where(sums["off"] > 1e-9, sums["off"], 0.5)
     times = counts[at]
     frequent.context_weight[at] = np.log10(off / times) - np.log10(np.maximum(1 - sums["own"], unknown))
@@ -374,7 +374,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 keys, n = _unpack_sorted(keys), _unpack(n)
                 yield pd.DataFrame({"key": keys, "n": n})[n >= least_pair]
 
-    top = packed.select("keys", "n").mapInPandas(most_frequent, "key long, n long").toPandas().astype("int64").sort_values("key")
+    top = packed.select("keys", "n").mapInPandas(most_frequent, "key long, n long").toArrow().to_pandas().astype("int64").sort_values("key")
     frequent.pairs = top["key"].to_numpy()
     frequent.pair_gain = frequent.gains(frequent.pairs, log_counts(top["n"].to_numpy()))
     model = spark.sparkContext.broadcast(frequent)

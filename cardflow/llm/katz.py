@@ -26,7 +26,7 @@ SHIPPED_WORDS = 1_000_000  # the most frequent words and pairs, scored without a
 SHIPPED_PAIRS = 1_000_000
 BUCKETS = 24  # of pairs, and one more for every BUCKET_TOKENS words of training text
 BUCKET_TOKENS = 20_000_000
-PORTION = 4_000_000  # characters that a worker takes up at once
+PORTION = 2_000_000  # characters that a worker takes up at once
 DISCOUNTED = 5  # counts up to this are discounted
 END, START = 1, 2  # hashes of the marks at the end and the start of a text
 PAIR_BITS = 21  # enough for the place of a frequent word
@@ -103,6 +103,7 @@ class Frequent:
         """The buckets of sorted pair keys, each with the places of its keys in order."""
         before, after = keys >> PAIR_BITS, keys & ((1 << PAIR_BITS) - 1)
         bucket = (before + np.where(self.spread[before], after, 0)) % self.buckets
+        bucket = bucket.astype(np.min_scalar_type(self.buckets))  # short numbers are sorted by digits
         order = np.argsort(bucket, kind="stable")
         for places in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
             if len(places):

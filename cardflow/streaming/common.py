@@ -9,7 +9,12 @@ from cardflow.storage import list_dirs, path_exists
 
 
 def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType) -> DataFrame:
-    """A Parquet file stream over the files of ``folder`` whose names match ``file_glob``."""
+    """A Parquet file stream over the files of ``folder`` whose names match ``file_glob``.
+
+    If that is the name of a table stored as a folder, the stream reads the table's files.
+    """
+    if file_glob in list_dirs(spark, folder):
+        return spark.readStream.schema(schema).parquet(f"{folder}/{file_glob}")
     return spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(folder)
 
 

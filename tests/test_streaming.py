@@ -88,3 +88,13 @@ def test_fetch_split_across_batches_is_packed_whole(spark, data_dir, tmp_path):
     expected = jobs.ingest_saved_responses(spark, src)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_dir, tmp_path):
+    src = os.path.join(data_dir, "sf0.001")
+    for name in (landing.ENVELOPES, landing.RESPONSES):
+        landing.read_table(spark, src, name).repartition(3).write.parquet(landing.table_path(str(tmp_path), name))
+    for query in (jobs.streaming_landing_flatten, jobs.streaming_response_ingest):
+        got, expected = query(spark, str(tmp_path)), query(spark, src)
+        assert expected.count() > 0
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

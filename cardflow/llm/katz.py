@@ -79,25 +79,67 @@ def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     return factors
 
 
+class Places:
+    """Finds the places of many numbers in a fixed array of distinct ones.
+
+    The numbers are scrambled, and a table with twice as many slots has them in ascending
+    order, each at the slot of its leading bits or soon after.  A free slot repeats the next
+    number, so a search goes on only while it meets smaller ones.  Only the numbers are sent to
+    the workers; each makes the table at its first search.
+    """
+
+    def __init__(self, numbers: np.ndarray):
+        self.numbers, self.bits = numbers, 0
+
+    def _fill(self) -> None:
+        numbers = self.numbers
+        self.bits = max(len(numbers), 1).bit_length() + 1
+        scrambled = self._scramble(numbers)
+        order = np.argsort(scrambled)
+        scrambled, i = scrambled[order], np.arange(len(numbers))
+        slots = np.maximum.accumulate(self._slots(scrambled) - i) + i
+        size = max(1 << self.bits, slots[-1] + 1 if len(slots) else 0) + 1
+        following = np.searchsorted(slots, np.arange(size))
+        self.held = np.append(scrambled, np.uint64((1 << 64) - 1))[following]
+        self.place = np.append(order, -1)[following].astype(np.int32)
+
+    def _scramble(self, numbers: np.ndarray) -> np.ndarray:
+        return numbers.view(np.uint64) * np.uint64(BASE)
+
+    def _slots(self, scrambled: np.ndarray) -> np.ndarray:
+        return (scrambled >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def find(self, numbers: np.ndarray) -> np.ndarray:
+        """The place of each number, or -1."""
+        if not self.bits:
+            self._fill()
+        wanted = self._scramble(numbers)
+        slots = self._slots(wanted)
+        smaller = np.flatnonzero(self.held[slots] < wanted)
+        while len(smaller):
+            slots[smaller] += 1
+            smaller = smaller[self.held[slots[smaller]] < wanted[smaller]]
+        return np.where(self.held[slots] == wanted, self.place[slots], -1)
+
+
 @dataclass
 class Frequent:
-    """What every worker holds of the frequent words, sorted by hash, and of frequent pairs, sorted by key."""
+    """What every worker holds of the frequent words and the frequent pairs."""
 
-    words: np.ndarray
+    words: Places
     counts: np.ndarray
-    word_base: np.ndarray
     word_score: np.ndarray
     spread: np.ndarray  # is the word so frequent that its pairs are dealt over all buckets?
     buckets: int
     context_weight: np.ndarray
     context_count: np.ndarray  # log10, less what is taken off where no count is discounted
-    pairs: np.ndarray
+    pairs: Places
     pair_gain: np.ndarray
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each hash among the frequent words, or the (negative) hash itself."""
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, hashes)
+        at = self.words.find(hashes)
+        return np.where(at >= 0, at, hashes)
 
     def by_bucket(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The buckets of sorted pair keys, each with the places of its keys in order."""
@@ -114,19 +156,19 @@ class Frequent:
         before, after = keys >> PAIR_BITS, keys & ((1 << PAIR_BITS) - 1)
         return weighted - self.context_count[before] - self.context_weight[before] - self.word_score[after]
 
-    def shipped(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each key among the frequent pairs, and whether it is one."""
-        at = np.minimum(np.searchsorted(self.pairs, keys), max(len(self.pairs) - 1, 0))
-        return at, self.pairs[at] == keys if len(self.pairs) else np.zeros(len(keys), bool)
-
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """The lowest bytes of all numbers, then the next ones, and so on: small numbers compress well."""
-    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """How many bytes the largest number (none is negative) needs, then the lowest bytes of all
+    numbers, the next ones, and so on: small numbers take little memory and compress well."""
+    width = max((int(numbers.max(initial=0)).bit_length() + 7) // 8, 1)
+    return bytes([width]) + numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    found = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    numbers = np.zeros((found.shape[1], 8), np.uint8)
+    numbers[:, : data[0]] = found.T
+    return numbers.view("<i8").ravel()
 
 
 def _pack_sorted(keys: np.ndarray) -> bytes:
@@ -153,9 +195,15 @@ def _portions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield portion
 
 
-def _contexts(codes: np.ndarray, start: int) -> np.ndarray:
-    """The code before each word; the mark at the start comes before the first."""
-    return np.concatenate([[start], codes[:-1]])
+def _rows_and_hashes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of all texts in order, and the number of each word's text."""
+    found = [word_hashes(t) for t in texts]
+    return np.repeat(np.arange(len(found)), [*map(len, found)]), np.concatenate(found)
+
+
+def _contexts(rows: np.ndarray, codes: np.ndarray, start: int) -> np.ndarray:
+    """The code before each word; the mark at the start comes before the first of a text."""
+    return np.where(np.diff(rows, prepend=-1) > 0, start, np.roll(codes, 1))
 
 
 def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -199,8 +247,9 @@ def _count_pairs(texts: DataFrame, lookup: Broadcast[Frequent], start: int) -> D
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _portions(batches):
             m = lookup.value
-            codes = [m.codes(word_hashes(t)) for t in batch["text"]]
-            after, before = np.concatenate(codes), np.concatenate([_contexts(c, start) for c in codes])
+            rows, hashes = _rows_and_hashes(batch["text"])
+            after = m.codes(hashes)
+            before = _contexts(rows, after, start)
             frequent = (before >= 0) & (after >= 0)
             keys, n = np.unique(_pair_keys(before[frequent], after[frequent]), return_counts=True)
             blocks = [(b, _pack_sorted(keys[at]), _pack(n[at]), False) for b, at in m.by_bucket(keys)]
@@ -237,14 +286,14 @@ def _score_packed_pairs(docs: DataFrame, packed: DataFrame, model: Broadcast[Fre
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _portions(batches):
-            m, found = model.value, []
-            for text in batch["text"]:
-                codes = m.codes(word_hashes(text))
-                before = _contexts(codes, start)
-                frequent = (before >= 0) & (codes >= 0)
-                keys = _pair_keys(before[frequent], codes[frequent])
-                found.append(keys[~m.shipped(keys)[1]])
-            rows, keys = np.repeat(np.arange(len(found)), [*map(len, found)]), np.concatenate(found)
+            m = model.value
+            rows, hashes = _rows_and_hashes(batch["text"])
+            codes = m.codes(hashes)
+            before = _contexts(rows, codes, start)
+            frequent = (before >= 0) & (codes >= 0)
+            rows, keys = rows[frequent], _pair_keys(before[frequent], codes[frequent])
+            joined = m.pairs.find(keys) < 0
+            rows, keys = rows[joined], keys[joined]
             order = np.argsort(keys, kind="stable")
             rows, keys, ids = rows[order], keys[order], batch["doc_id"].to_numpy()
             blocks = []
@@ -314,8 +363,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     own = np.where(counts > 0, counts * factors[np.minimum(counts, DISCOUNTED + 1)] / mass, unknown)
     buckets = BUCKETS + total // BUCKET_TOKENS
     frequent = Frequent(
-        head["key"].to_numpy(), counts, np.log10((counts + 0.5) / smoothed), np.log10(own),
-        counts * 10 * buckets > total, buckets, np.zeros(len(head)), np.zeros(len(head)), np.empty(0, np.int64), np.empty(0),
+        Places(head["key"].to_numpy()), counts.astype(np.min_scalar_type(total)), np.log10(own),
+        counts * 10 * buckets > total, buckets, np.empty(0), np.empty(0), Places(np.empty(0, np.int64)), np.empty(0),
     )
     lookup = spark.sparkContext.broadcast(frequent)
     pairs = tables.write("pairs", _count_pairs(texts, lookup, start))
@@ -363,6 +412,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     sums = sums.groupBy("before").agg(F.sum("off").alias("off"), F.sum("own").alias("own")).toArrow().to_pandas()
     at, off = sums["before"].to_numpy(dtype=np.int64), np.where(sums["off"] > 1e-9, sums["off"], 0.5)
     times = counts[at]
+    frequent.context_weight, frequent.context_count = np.zeros(len(head)), np.zeros(len(head))
     frequent.context_weight[at] = np.log10(off / times) - np.log10(np.maximum(1 - sums["own"], unknown))
     frequent.context_count[at] = np.log10(times) - np.where(sums["off"] > 1e-9, 0, np.log10((times - 0.5) / times))
 
@@ -375,9 +425,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 keys, n = _unpack_sorted(keys), _unpack(n)
                 yield pd.DataFrame({"key": keys, "n": n})[n >= least_pair]
 
-    top = packed.select("keys", "n").mapInPandas(most_frequent, "key long, n long").toArrow().to_pandas().astype("int64").sort_values("key")
-    frequent.pairs = top["key"].to_numpy()
-    frequent.pair_gain = frequent.gains(frequent.pairs, log_counts(top["n"].to_numpy()))
+    top = packed.select("keys", "n").mapInPandas(most_frequent, "key long, n long").toArrow().to_pandas().astype("int64")
+    frequent.pairs = Places(top["key"].to_numpy())
+    frequent.pair_gain = frequent.gains(top["key"].to_numpy(), log_counts(top["n"].to_numpy()))
     model = spark.sparkContext.broadcast(frequent)
 
     # After all other words: none of them has many pairs.
@@ -398,28 +448,28 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         m = model.value
         for batch in _portions(batches):
-            keys, times, sums = [], [], []
-            for text in batch["text"]:
-                hashes = word_hashes(text)
-                codes = m.codes(hashes)
-                known = codes[codes >= 0]
-                before = _contexts(codes, start)
-                pair = _pair_keys(before, codes)
-                both = (before >= 0) & (codes >= 0)
-                at, here = m.shipped(pair)
-                lacking = len(hashes) - len(known)
-                context = m.context_weight[before[before >= 0]].sum()
-                sums.append((
-                    len(hashes), (m.counts[known] > 0).sum(), m.word_base[known].sum() + lacking * unknown_base,
-                    m.word_score[known].sum() + lacking * unknown_score + context + m.pair_gain[at[here & both]].sum(),
-                ))
-                key, n = np.unique(np.concatenate([pair[~both], hashes[codes < 0]]), return_counts=True)
-                keys.append(key)
-                times.append(n)
-            rows = np.repeat(np.arange(len(batch)), [len(k) for k in keys])
-            out = pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[rows], "key": np.concatenate(keys), "times": np.concatenate(times)})
+            rows, hashes = _rows_and_hashes(batch["text"])
+            codes = m.codes(hashes)
+            before = _contexts(rows, codes, start)
+            known, follows = codes >= 0, before >= 0
+            both, pair = known & follows, _pair_keys(before, codes)
+            total_of = lambda chosen, values=None: np.bincount(rows[chosen], values, len(batch))
+            lacking, held = total_of(~known), codes[known]
+            at = m.pairs.find(pair[both])
+            gain = np.zeros(len(at))
+            gain[at >= 0] = m.pair_gain[at[at >= 0]]
+            whole = pd.DataFrame({
+                "n_tokens": total_of(slice(None)), "n_known": total_of(known, m.counts[held] > 0).astype("int64"),
+                "base": total_of(known, np.log10((m.counts[held] + 0.5) / smoothed)) + lacking * unknown_base,
+                "score": total_of(known, m.word_score[held]) + lacking * unknown_score
+                + total_of(follows, m.context_weight[before[follows]]) + total_of(both, gain),
+            })
+            wanted = pd.DataFrame({
+                "row": np.concatenate([rows[~both], rows[~known]]), "key": np.concatenate([pair[~both], hashes[~known]]),
+            }).groupby(["row", "key"]).size().reset_index(name="times")
+            out = wanted[["key", "times"]]
+            out.insert(0, "doc_id", batch["doc_id"].to_numpy()[wanted["row"]])
             yield out.assign(n_tokens=0, n_known=0, base=0.0, score=0.0)
-            whole = pd.DataFrame(sums, columns=["n_tokens", "n_known", "base", "score"])
             spread = (1 << 50) + np.arange(len(batch))  # so that these rows, which need no join, are dealt evenly
             yield whole.assign(doc_id=batch["doc_id"].to_numpy(), key=spread, times=0)[[*out.columns, *whole.columns]]
 

@@ -292,6 +292,18 @@ def test_a_rare_word_after_the_first_frequent_one_counts_once(spark, monkeypatch
     assert np.allclose(whole.score, joined.score) and np.allclose(whole.base_score, joined.base_score)
 
 
+def test_frequent_entries_are_found_and_small_numbers_stay_small():
+    rng = np.random.default_rng(3)
+    keys = np.unique(np.append(rng.integers(-(1 << 63), 1 << 62, 5000), np.arange(3000)))  # made-up hashes and pair keys
+    held, other = keys[::2], keys[1::2]
+    places = katz.Places(held)
+    assert (places.find(held) == np.arange(len(held))).all() and (places.find(other) == -1).all()
+    assert (katz.Places(held[:0]).find(other) == -1).all()
+    for numbers in (np.arange(200), np.array([0, 1 << 40]), np.arange(0)):
+        assert (katz._unpack(katz._pack(numbers)) == numbers).all()
+    assert len(katz._pack(np.arange(200))) < 2 * 200
+
+
 def test_sampling_meets_the_targets(spark, docs, no_docs):
     rng = random.Random(4)
     text = lambda n: " ".join(["word"] * n)

@@ -7,6 +7,7 @@ import pytest
 
 from cardflow.operators.incremental import SchemaDriftError, rows_after_high_water, sync_columns, upsert_by_key
 from cardflow.plans.ingest import pack_envelopes
+from cardflow.sources import landing
 
 FETCH = datetime(2025, 7, 1, 6, 0)
 URL = "https://api.example.test/cards?misc=yes"
@@ -126,3 +127,24 @@ def test_page_offsets_span_blocks(spark):
         for _, p, n in sorted(r for r in rows if r[0] == fetch):
             assert got[(fetch, p)] == total
             total += n
+
+
+def test_one_csv_file_is_read_by_many_tasks_with_whole_records(spark, tmp_path):
+    payloads = ['{"a": "x, y"}', 'line\nbreak, "quoted"\n\n"\n', "\n" * 50, "é\r\n,", *["{}\n" * (1 + i % 4) for i in range(60)]]  # made up for the test
+    rows = [(f"id{i}", "dev", URL, 200, p, FETCH, i % 2 == 0) for i, p in enumerate(payloads)]
+    path = str(tmp_path / "seed")
+    log = spark.createDataFrame(rows, landing.ENVELOPE_SCHEMA)
+    log.coalesce(1).write.option("header", True).options(quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    changed = {"spark.sql.files.maxPartitionBytes": "", "spark.sql.files.openCostInBytes": "1",
+               "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for size in ("97", "1000", "1000000"):
+            for key, value in changed.items():
+                spark.conf.set(key, value or size)
+            got = landing.read_envelope_csv(spark, path)
+            assert got.rdd.getNumPartitions() > 1
+            assert sorted(map(tuple, got.collect())) == sorted(rows)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

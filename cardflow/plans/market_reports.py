@@ -17,7 +17,7 @@ from cardflow.plans.history import PRINTING
 from cardflow.sources.lookups import BAN_STATUSES
 from cardflow.sources.schemas import PRICE_COLUMNS
 
-SALTS = 16  # parts into which the owners of one printing are split
+BROADCAST_GROUPS = 100_000  # pairs of set name and rarity; a larger table is shuffled
 
 
 def _known_price(price: str | Column) -> Column:
@@ -175,24 +175,29 @@ def collection_valuation(held: DataFrame, dim_sets: DataFrame, set_prices: DataF
     """Copies and value of every collection per set name and rarity, at current prices and at
     those first seen; a missing price counts as 0.
 
-    Copies are added up per collector and printing before prices are joined, and the owners of
-    a printing are split over several tasks, since one may be in most collections.
+    Copies are added up per collector and printing before prices are joined.  Printings and
+    the pairs of set name and rarity travel as numbers, and the names join the sums at the end.
     """
     printing = F.struct(*PRINTING)
     version = F.struct("valid_from", "set_name", "set_price")
     prices = set_prices.groupBy(printing.alias("printing")).agg(
         F.max(F.when(F.col("valid_to").isNull(), version)).alias("now"), F.min(version).alias("first")
     )
-    rows = dim_sets.select("set_sk", printing.alias("printing")).join(prices, "printing")
-    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
-    priced = rows.select("set_sk", "printing", "now", "first", salts)
-    salted = held.withColumn("salt", F.pmod(F.hash("collector_id"), F.lit(SALTS)))
-    copies, now, first = F.col("copies"), F.col("now.set_price"), F.col("first.set_price")
-    return salted.join(priced, ["set_sk", "salt"]).groupBy(
-        "collector_id", F.col("now.set_name").alias("set_name"), F.col("printing.set_rarity").alias("set_rarity")
-    ).agg(
-        F.count_distinct("printing").alias("printings"), F.sum("copies").alias("copies"),
+    numbers = dim_sets.groupBy(printing.alias("printing")).agg(F.min("set_sk").alias("printing_no"))
+    printings = prices.join(numbers, "printing").select(
+        "printing", "printing_no", F.struct("now.set_name", "printing.set_rarity").alias("names"),
+        F.col("now.set_price").alias("now"), F.col("first.set_price").alias("first"),
+    ).checkpoint()
+    groups = printings.groupBy("names").agg(F.min("printing_no").alias("group_no")).checkpoint()
+    if groups.count() <= BROADCAST_GROUPS:
+        groups = F.broadcast(groups)
+    priced = dim_sets.select("set_sk", printing.alias("printing")).join(printings.join(groups, "names"), "printing")
+    copies, now, first = F.col("copies"), F.col("now"), F.col("first")
+    rows = held.join(priced.select("set_sk", "printing_no", "group_no", "now", "first"), "set_sk").drop("set_sk")
+    values = rows.repartition("collector_id", "group_no").groupBy("collector_id", "group_no").agg(
+        F.count_distinct("printing_no").alias("printings"), F.sum("copies").alias("copies"),
         F.sum(F.when(now.isNull(), copies).otherwise(0.0)).alias("unpriced_copies"),
         F.sum(copies * F.coalesce(now, F.lit(0.0))).alias("current_value"),
         F.sum(copies * F.coalesce(first, F.lit(0.0))).alias("first_value"),
     )
+    return values.join(groups, "group_no").select("collector_id", "names.*", *values.columns[2:])

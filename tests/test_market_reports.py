@@ -81,6 +81,23 @@ def test_collections_are_valued_at_current_and_first_prices(spark):
     assert [tuple(r) for r in rows] == [(50, "S", "Rare", 2, 7.0, 4.0, 15.0, 6.0)]
 
 
+@pytest.mark.parametrize("broadcast", [0, 100])
+def test_collections_are_summed_by_number_and_named_at_the_end(spark, monkeypatch, broadcast):
+    """Names and rarities may be missing; no printing is repeated and no text is sent with a holding."""
+    monkeypatch.setattr(market_reports, "BROADCAST_GROUPS", broadcast)
+    sets = spark.createDataFrame([(1, 7, "A", None), (2, 7, "A", None), (3, 8, "B", None), (4, 9, "C", "Rare")],
+                                 "set_sk long, card_id long, set_code string, set_rarity string")
+    prices = spark.createDataFrame([(7, "A", None, None, 2.0, day(1), None), (8, "B", None, None, 3.0, day(1), None), (9, "C", "Rare", "S", 5.0, day(1), None)],
+                                   "card_id long, set_code string, set_rarity string, set_name string, set_price double, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    held = spark.createDataFrame([(50, 1, 1.0), (50, 2, 1.0), (50, 3, 1.0), (50, 4, 2.0), (60, 3, 1.0)], "collector_id long, set_sk long, copies double")
+    found = market_reports.collection_valuation(held, sets, prices)
+    assert sorted(map(tuple, found.collect()), key=repr) == [
+        (50, "S", "Rare", 1, 2.0, 0.0, 10.0, 10.0), (50, None, None, 2, 3.0, 0.0, 7.0, 7.0), (60, None, None, 1, 1.0, 0.0, 3.0, 3.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "explode" not in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning(collector_id" in line and "set_name" in line]
+
+
 def test_backtest_equals_rankings_built_from_the_log_of_that_day(spark, data_dir):
     source = f"{data_dir}/odd"
     found = {(r.as_of, r.iva_semaforo): r for r in jobs.arbitrage_backtest(spark, source).collect()}

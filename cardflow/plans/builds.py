@@ -4,8 +4,8 @@ Layers run in dependency order (flat, staging, histories, dimensions, facts) and
 the quality rules of each layer run, and are stored, right after it.  A full
 build writes every table as a new version in the store, so a build stopped
 halfway and started again rebuilds the same tables without touching what other
-readers see.  A daily run appends new flat rows and changed history versions and
-writes new versions of everything else.
+readers see.  A daily run appends new flat and staged rows and changed history
+versions and writes new versions of everything else.
 """
 
 from __future__ import annotations
@@ -113,17 +113,25 @@ def load_new_runs(previous: Pipeline, responses: DataFrame, as_of: datetime, siz
         "flat_card_sets": lambda obs: flat.flatten_card_sets(obs, as_of),
         "flat_card_images": lambda obs: flat.flatten_card_images(obs, as_of),
     }
-    marks = {name: store.read(name).agg(F.max("ingesta_ts")).scalar() for name in flatten}
+    # Staging tables have one row for each flat row, so stored ones grow with the flat tables.
+    tables = flatten | {
+        staged: lambda obs, stage=stage, rows=flatten[name]: stage(rows(obs))
+        for name, stages in staging.STAGED.items() for staged, stage in stages.items()
+        if p0.store_staging and store.exists(staged)
+    }
+    marks = {name: store.read(name).agg(F.max("ingesta_ts")).scalar() for name in tables}
     is_new = {name: m.isNull() | (F.col("ingesta_ts") > m) for name, m in marks.items()}
-    # parsed once for all three tables
+    # parsed once for all tables
     observations = store.write(
         "new_observations", flat.card_observations(p.landing.where(reduce(or_, is_new.values())))
     )
     # Every loaded envelope is newer than every stored row, and its id is derived
     # from its own fetch, so no stored row shares a merge key with a loaded row:
     # the keyed merge into the flat tables is an append, and stored files stay put.
-    for name, rows in flatten.items():
-        p.use(name, store.append(name, rows(observations.where(is_new[name]))))
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        stored = pool.map(lambda name: store.append(name, tables[name](observations.where(is_new[name]))), tables)
+        for name, rows in zip(tables, stored, strict=True):
+            p.use(name, rows)
     # Only open versions can change, so the new runs are folded into them alone.
     for name, fold, stage in [
         ("price_snapshot", history.price_snapshot, staging.stage_card_prices),
@@ -149,11 +157,11 @@ def daily_run(
     1. Pack the saved responses into envelopes and keep only those strictly after
        the newest envelope already landed for the environment; the others are late
        and skipped.  The kept envelopes are appended to the landing log.
-    2. Parse the envelopes that a flat table lacks, and append their rows to it.
+    2. Parse the envelopes that a flat or staging table lacks, and append their rows to it.
     3. Fold the new runs into the open versions of both stored histories (they are
        all later than every run applied before, so this equals rebuilding the
        histories).
-    4. Rebuild staging tables, dimensions and facts from the extended tables at ``as_of``.
+    4. Rebuild dimensions and facts from the extended tables at ``as_of``.
 
     Returns the stored tables' row counts plus ``skipped_envelopes``.  Run again on
     the same store with the same responses, it adds no rows; after a stop, it adds

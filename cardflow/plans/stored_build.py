@@ -29,12 +29,6 @@ from cardflow.sources.landing import scan_landing
 from cardflow.sources.schemas import ENVELOPE_SCHEMA
 from cardflow.storage import TableStore
 
-STAGED = {
-    "flat_cards": {"stage_cards": staging.stage_cards, "stage_card_prices": staging.stage_card_prices,
-                   "stage_card_banlists": staging.stage_card_banlists},
-    "flat_card_sets": {"stage_card_sets": staging.stage_card_sets},
-    "flat_card_images": {"stage_card_images": staging.stage_card_images},
-}
 HISTORIES = {
     "price_snapshot": (history.price_snapshot, "stage_card_prices", "price_versions"),
     "ban_snapshot": (history.ban_snapshot, "stage_card_banlists", "ban_versions"),
@@ -82,7 +76,7 @@ def resume(p: Pipeline) -> DataFrame:
         "flat_card_images": flat.flatten_card_images(observations, p.processed_at),
     }
     tables = flattened | {
-        staged: stage(flattened[name]) for name, stages in STAGED.items() for staged, stage in stages.items()
+        staged: stage(flattened[name]) for name, stages in staging.STAGED.items() for staged, stage in stages.items()
     }
 
     def fold_history(name: str) -> DataFrame:

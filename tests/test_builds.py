@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from cardflow import jobs
-from cardflow.plans import builds, history
+from cardflow.plans import builds, history, staging
 from cardflow.plans.pipeline import Pipeline
 from cardflow.sources import landing
 from cardflow.storage import TableStore
@@ -32,7 +32,13 @@ def test_daily_run_twice_adds_nothing(spark, data_dir):
     first.pop("skipped_envelopes")
     assert second == first
     # the log was parsed whole once, by the full build
-    assert len(TableStore(spark, folder)._folders("card_observations")) == 1
+    store = TableStore(spark, folder)
+    assert len(store._folders("card_observations")) == 1
+    # and staged once; each daily run only added its new rows
+    for flat_table, stages in staging.STAGED.items():
+        for name, stage in stages.items():
+            assert {version for version, _ in store._folders(name)} == {0}
+            assert sorted(map(repr, store.read(name).collect())) == sorted(map(repr, stage(store.read(flat_table)).collect()))
 
 
 def test_daily_run_stopped_before_each_write_loses_nothing(spark, data_dir, monkeypatch):

@@ -8,8 +8,11 @@ log alone, so an envelope id that comes back on a later day replaces nothing, an
 stopped halfway can simply be repeated.
 
 Newer runs are folded into the open versions of both histories.  If the log gained envelopes
-older than that, the histories are built anew from the first stored ones.  Dimensions and
-facts are written anew each time.
+older than that, the histories are built anew from the first stored ones.
+
+Dimensions and facts are written anew each time, since their keys number all rows.  They are
+made from the newest rows of each card, the distinct printings and the artworks.  These are
+stored too, and newer runs are folded into them, so staged rows are not all read again.
 """
 
 from __future__ import annotations
@@ -21,8 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.operators.incremental import rows_after_high_water, upsert_by_key
+from cardflow.operators.keyed import latest_per_key, newest_rows
 from cardflow.plans import flat, history, staging
 from cardflow.plans.builds import BUILD_ORDER, MAX_CONCURRENT_JOBS, build_all, row_counts
+from cardflow.plans.dimensions import DIM_SET_COLUMNS, LATEST_ORDER
 from cardflow.plans.ingest import pack_envelopes
 from cardflow.plans.pipeline import Pipeline
 from cardflow.sources.landing import scan_landing
@@ -33,6 +38,15 @@ HISTORIES = {
     "price_snapshot": (history.price_snapshot, "stage_card_prices", "price_versions"),
     "ban_snapshot": (history.ban_snapshot, "stage_card_banlists", "ban_versions"),
 }
+ARTWORK = ["card_id", "image_id", "is_main_artwork"]
+# What dimensions and facts need of a staging table: its columns, and how rows are reduced.
+# Reducing reduced rows together with new ones equals reducing all rows.
+REDUCED = {
+    "newest_cards": ("stage_cards", staging.STAGE_CARD_COLUMNS, lambda rows: newest_rows(rows, ["card_id"], LATEST_ORDER)),
+    "printings": ("stage_card_sets", DIM_SET_COLUMNS, DataFrame.distinct),
+    "artworks": ("stage_card_images", [*ARTWORK, *LATEST_ORDER, "image_url"],
+                 lambda rows: latest_per_key(rows, ARTWORK, [*LATEST_ORDER, "image_url"])),
+}
 
 
 def _day() -> Column:
@@ -48,16 +62,17 @@ def _log_days(log: DataFrame) -> DataFrame:
     )
 
 
-def _changes(store: TableStore, log: DataFrame, now: DataFrame) -> tuple[set[str], bool]:
-    """The days on which the log differs from what was loaded, and whether it only gained
-    runs newer than all loaded ones."""
+def _changes(store: TableStore, log: DataFrame, now: DataFrame) -> tuple[set[str], datetime | None]:
+    """The days on which the log differs from what was loaded and, if it only gained runs
+    newer than all loaded ones, the time of the newest loaded one."""
     if not store.exists("loaded_days"):
-        return {row.day for row in now.select("day").collect()}, False
+        return {row.day for row in now.select("day").collect()}, None
     before = store.read("loaded_days")
-    older = _log_days(log.where(F.col("ingesta_ts") <= before.agg(F.max("newest")).scalar()))
+    newest = before.agg(F.max("newest")).first()[0]
+    older = _log_days(log.where(F.col("ingesta_ts") <= F.lit(newest).cast("timestamp_ntz")))
     only_newer = older.exceptAll(before).isEmpty() and before.exceptAll(older).isEmpty()
     differing = now.exceptAll(before).unionByName(before.exceptAll(now))
-    return {row.day for row in differing.select("day").distinct().collect()}, only_newer
+    return {row.day for row in differing.select("day").distinct().collect()}, newest if only_newer else None
 
 
 def resume(p: Pipeline) -> DataFrame:
@@ -67,9 +82,11 @@ def resume(p: Pipeline) -> DataFrame:
     """
     store = p.store
     now = store.write("log_days", _log_days(p.landing))
-    days, only_newer = _changes(store, p.landing, now)
+    days, loaded_until = _changes(store, p.landing, now)
     log = p.landing.where(_day().isin(sorted(days)))
-    observations = store.write("new_observations", flat.card_observations(log))
+    # gathered by day once, for all the tables below
+    by_day = flat.card_observations(log).withColumn("_day", _day()).hint("rebalance", "_day").drop("_day")
+    observations = store.write("new_observations", by_day)
     flattened = {
         "flat_cards": flat.flatten_cards(observations, p.processed_at, p.mock),
         "flat_card_sets": flat.flatten_card_sets(observations, p.processed_at),
@@ -82,24 +99,41 @@ def resume(p: Pipeline) -> DataFrame:
     def fold_history(name: str) -> DataFrame:
         fold, staged, first = HISTORIES[name]
         rows = getattr(p, staged)
-        until = rows.agg(F.max("ingesta_ts")).scalar()
-        if not only_newer or not store.exists(name):
+        if loaded_until is None or not store.exists(name):
+            until = rows.agg(F.max("ingesta_ts")).scalar()
             return history.store_history(store, name, fold(getattr(p, first), rows), until)
         before = history.open_versions(store, name)
         mark = before.agg(F.max("folded_until")).scalar()
-        fresh = rows.where(mark.isNull() | (F.col("ingesta_ts") > mark))
+        changed = store.read_days(staged, rows.schema, days)
+        until = changed.agg(F.max("ingesta_ts")).scalar()
+        fresh = changed.where(mark.isNull() | (F.col("ingesta_ts") > mark))
         return history.store_history(store, name, fold(before, fresh), F.greatest(mark, until), append=True)
 
+    def fold_reduced(name: str) -> DataFrame:
+        staged, columns, reduce = REDUCED[name]
+        rows = getattr(p, staged)
+        if loaded_until is not None and store.exists(name):
+            before = store.read(name)
+            last = F.lit(loaded_until).cast("timestamp_ntz")
+            # rows that a stopped run left may hold more than was loaded
+            if before.where(~F.col("folded_until").eqNullSafe(last)).isEmpty():
+                fresh = store.read_days(staged, rows.schema, days).where(F.col("ingesta_ts") > last)
+                rows = before.select(*columns).unionByName(fresh.select(*columns))
+        until = now.agg(F.max("newest")).scalar()
+        return store.write(name, reduce(rows.select(*columns)).withColumn("folded_until", until)).drop("folded_until")
+
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        stored = pool.map(lambda name: store.replace_days(name, tables[name], _day(), days), tables)
+        stored = pool.map(lambda name: store.replace_days(name, tables[name], _day(), days, gathered=True), tables)
         for name, rows in zip(tables, stored, strict=True):
             p.use(name, rows)
-        for name, rows in zip(HISTORIES, pool.map(fold_history, HISTORIES), strict=True):
-            p.use(name, rows)
+        folds = {name: pool.submit(fold_history, name) for name in HISTORIES}
+        folds |= {name: pool.submit(fold_reduced, name) for name in REDUCED}
+        for name, fold in folds.items():
+            p.use(name, fold.result())
 
     counts = store.write("row_counts", row_counts(build_all(p, quality=False)))
     store.save("loaded_days", now)  # last, so that a run stopped before starts over
-    store.remove_replaced([*BUILD_ORDER, "loaded_days", "log_days", "new_observations", "row_counts"])
+    store.remove_replaced([*BUILD_ORDER, *REDUCED, "loaded_days", "log_days", "new_observations", "row_counts"])
     return counts
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardflow.operators.aggregates import most_frequent
-from cardflow.operators.keyed import day_bucket, latest_per_key, neighbour_in_key, number_rows
+from cardflow.operators.keyed import day_bucket, latest_per_key, neighbour_in_key, newest_rows, number_rows
 
 
 def test_number_rows_is_gapless_in_order(spark):
@@ -26,6 +26,15 @@ def test_number_rows_on_empty_input(spark):
     assert number_rows(df, [F.col("k").asc()], "n").count() == 0
 
 
+def test_newest_rows_keep_ties_and_null_keys(spark):
+    rows = [(1, 5, "a"), (1, 5, "b"), (1, 4, "z"), (None, 2, "c"), (None, None, "d"), (2, None, "e")]
+    df = spark.createDataFrame(rows, "k long, t long, v string").repartition(3)
+    newest = newest_rows(df, ["k"], ["t"])
+    assert {tuple(r) for r in newest.collect()} == {(1, 5, "a"), (1, 5, "b"), (None, 2, "c"), (2, None, "e")}
+    found, expected = (latest_per_key(d, ["k"], ["t"]).collect() for d in (newest, df))
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+
+
 def test_neighbour_matches_plain_lag_and_lead(spark):
     rnd = random.Random(5)
     base = datetime(2025, 1, 1)

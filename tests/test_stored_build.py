@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardflow import jobs
-from cardflow.plans import builds, stored_build
+from cardflow.plans import builds, dimensions, stored_build
 from cardflow.plans.pipeline import Pipeline
 from cardflow.sources import landing
 from cardflow.sources.schemas import BAN_HISTORY_SCHEMA, ENVELOPE_SCHEMA, PRICE_HISTORY_SCHEMA
@@ -80,6 +80,16 @@ def test_growing_log_equals_a_new_build(spark, tmp_path, monkeypatch):
     assert _contents(same) == _contents(p)
 
 
+def test_dimensions_are_made_from_reduced_rows(spark, tmp_path, monkeypatch):
+    read = []
+    for name in ("dim_sets", "dim_cards"):
+        make = getattr(dimensions, name)
+        monkeypatch.setattr(dimensions, name, lambda *rows, make=make: read.extend(f for r in rows for f in r.inputFiles()) or make(*rows))
+    p, counts = _resume(spark, str(tmp_path), FIRST)
+    assert counts["dim_sets"] == 3 and counts["dim_cards"] == 2
+    assert read and not [f for f in read if "/stage_" in f]
+
+
 def test_replaced_days_and_versions_are_removed_only_if_written_here(spark, tmp_path):
     store, day = TableStore(spark, str(tmp_path)), F.col("d")
     rows = lambda n: spark.createDataFrame([(f"2025-01-0{i}", n) for i in (1, 2, 3)], "d string, n int")

@@ -88,6 +88,9 @@ def test_dimensions_are_made_from_reduced_rows(spark, tmp_path, monkeypatch):
     p, counts = _resume(spark, str(tmp_path), FIRST)
     assert counts["dim_sets"] == 3 and counts["dim_cards"] == 2
     assert read and not [f for f in read if "/stage_" in f]
+    plain = Pipeline(spark, p.envelopes, p.price_versions, p.ban_versions, as_of=AT)  # reads whole staging tables
+    for name in ("dim_sets", "dim_cards", "fact_arbitrage", "fact_popularity"):
+        assert sorted(map(repr, getattr(p, name).collect())) == sorted(map(repr, getattr(plain, name).collect()))
 
 
 def test_replaced_days_and_versions_are_removed_only_if_written_here(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Operators on document texts, against brute force over small made-up rows."""
 
+import hashlib
 import math
 import os
 import random
@@ -148,6 +149,16 @@ def test_passages_match_brute_force(docs, rows, no_docs, monkeypatch, shard_byte
     assert substrings.remove_repeated_passages(no_docs, length).count() == 0
 
 
+def test_passages_go_from_400_bytes_on(spark, tmp_path):
+    """Bytes count, not words: the shorter passage has 80 words too.  The texts are made up for the test."""
+    long, short = "".join(f"a{i:03} " for i in range(80)), "".join(f"b{i:03} " for i in range(80))[:-1]
+    texts = [f"x{long}y", f"u{long}v", f"x{short}y", f"u{short}v", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = substrings.documents_without_repeated_passages(spark, str(tmp_path)).collect()
+    expected = [(402, 400, 1, "xy"), (402, 400, 1, "uv"), (401, 0, 0, texts[2]), (401, 0, 0, texts[3]), (0, 0, 0, "")]
+    assert sorted(map(tuple, found)) == [(i, *counts, hashlib.sha256(kept.encode()).hexdigest()) for i, (*counts, kept) in enumerate(expected)]
+
+
 def test_suffix_array_finds_every_repeat():
     rng = np.random.default_rng(1)
     for _ in range(100):

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def rows_after_high_water(source: DataFrame, target: DataFrame, ts: str) -> DataFrame:
-    """Rows of ``source`` strictly newer than the newest ``ts`` of ``target``.
+def is_after_high_water(target: DataFrame, ts: str) -> Column:
+    """Whether a row is strictly newer than the newest ``ts`` of ``target``.
 
     The mark is a scalar subquery over the stored target; an empty target has a
     null mark and then every row loads (a first run).
     """
     mark = target.agg(F.max(ts)).scalar()
-    return source.where(mark.isNull() | (F.col(ts) > mark))
+    return mark.isNull() | (F.col(ts) > mark)
+
+
+def rows_after_high_water(source: DataFrame, target: DataFrame, ts: str) -> DataFrame:
+    """Rows of ``source`` strictly newer than the newest ``ts`` of ``target``."""
+    return source.where(is_after_high_water(target, ts))
 
 
 def upsert_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

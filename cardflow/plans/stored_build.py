@@ -19,11 +19,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.operators.incremental import rows_after_high_water, upsert_by_key
+from cardflow.operators.incremental import is_after_high_water, rows_after_high_water, upsert_by_key
 from cardflow.operators.keyed import latest_per_key, newest_rows
 from cardflow.plans import flat, history, staging
 from cardflow.plans.builds import BUILD_ORDER, MAX_CONCURRENT_JOBS, build_all, row_counts
@@ -140,13 +142,14 @@ def resume(p: Pipeline) -> DataFrame:
 def merge_days(store: TableStore, name: str, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Merges ``updates`` into a table kept by day on ``keys`` and returns the table.
 
-    Rewritten are the days of the updates and those on which a stored row has one of their
-    keys; a row whose key comes back on a later day moves there.
+    Rewritten are the days of the updates and those on which a stored row has the first of
+    their keys, the envelope; a row whose key comes back on a later day moves there.
     """
-    stored = store.read_days(name, updates.schema)
-    returning = stored.join(updates.select(*keys), keys, "left_semi")
-    touched = returning.select(_day().alias("day")).unionByName(updates.select(_day().alias("day"))).distinct()
-    days = {row.day for row in touched.collect()}
+    # one row for each day and envelope is compared, not every stored row
+    stored, fresh = (rows.select(_day().alias("day"), keys[0]).distinct() for rows in (store.read_days(name, updates.schema), updates))
+    # an inner join, since Spark would move a semi-join below the grouping, to the rows
+    returning = stored.join(fresh.select(keys[0]), keys[0]).select("day")
+    days = {row.day for row in returning.unionByName(fresh.select("day")).distinct().collect()}
     merged = upsert_by_key(store.read_days(name, updates.schema, days), updates, keys)
     return store.replace_days(name, merged, _day(), days)
 
@@ -155,7 +158,8 @@ def load_flat_tables(p: Pipeline, envelopes: DataFrame) -> DataFrame:
     """Merges ``envelopes`` newer than each stored flat table into it; returns the flat cards.
 
     The first run on a store fills the tables from the landing log of ``p``.  Every table goes
-    on from its own newest run, so a run after a stop completes what is missing.
+    on from its own newest run, so a run after a stop completes what is missing.  That run lies
+    in the table's newest day, and envelopes that any table lacks are parsed once for all three.
     """
     flatten = {
         "flat_cards": (lambda obs: flat.flatten_cards(obs, p.processed_at, p.mock), flat.FLAT_CARD_KEYS),
@@ -163,20 +167,22 @@ def load_flat_tables(p: Pipeline, envelopes: DataFrame) -> DataFrame:
         "flat_card_images": (lambda obs: flat.flatten_card_images(obs, p.processed_at), flat.FLAT_IMAGE_KEYS),
     }
 
-    def load(name: str) -> DataFrame:
-        rows, keys = flatten[name]
+    def newest_day(name: str) -> DataFrame:
         if not p.store.exists(f"{name}_days"):
-            first = rows(p.observations)
-            days = {row.day for row in first.select(_day().alias("day")).distinct().collect()}
-            p.store.replace_days(name, first, _day(), days)
-        schema = rows(flat.card_observations(envelopes)).schema
-        fresh = rows_after_high_water(envelopes, p.store.read_days(name, schema), "ingesta_ts")
-        return merge_days(p.store, name, rows(flat.card_observations(fresh)), keys)
+            p.store.replace_days(name, flatten[name][0](p.observations), _day())
+        return p.store.read_newest_day(name, flatten[name][0](flat.card_observations(envelopes)).schema)
+
+    def merge(name: str) -> DataFrame:
+        rows, keys = flatten[name]
+        return merge_days(p.store, name, rows(rows_after_high_water(observations, newest[name], "ingesta_ts")), keys)
 
     if not all(p.store.exists(f"{name}_days") for name in flatten):
         p.observations  # parsed once for all three
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        return list(pool.map(load, flatten))[0]
+        newest = dict(zip(flatten, pool.map(newest_day, flatten), strict=True))
+        lacking = envelopes.where(reduce(or_, [is_after_high_water(rows, "ingesta_ts") for rows in newest.values()]))
+        observations = p.store.write("new_observations", flat.card_observations(lacking))
+        return list(pool.map(merge, flatten))[0]
 
 
 def extended_log(store: TableStore, source_log: DataFrame) -> DataFrame:

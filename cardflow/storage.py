@@ -138,15 +138,16 @@ class TableStore:
         """The folder that holds each stored day (ISO date) of ``name``."""
         return dict(self.read(f"{name}_days").collect()) if self.exists(f"{name}_days") else {}
 
-    def replace_days(self, name: str, rows: DataFrame, day: Column, days: Collection[str],
+    def replace_days(self, name: str, rows: DataFrame, day: Column, days: Collection[str] | None = None,
                      gathered: bool = False) -> DataFrame:
         """Makes ``rows`` the whole content of ``days`` in one commit and returns the table.
 
-        ``day`` is the date of each row, which must be one of ``days`` (ISO dates).  The
-        files of all other days stay as they are.  With ``gathered``, the rows of a day already
-        lie together and are written where they are, without a shuffle.
+        ``day`` is the date of each row, which must be one of ``days`` (ISO dates); without
+        ``days``, those that have rows are replaced.  The files of all other days stay as they
+        are.  With ``gathered``, the rows of a day already lie together and are written where
+        they are, without a shuffle.
         """
-        if days:
+        if days is None or days:
             folder = f"rows-{uuid.uuid4().hex}"
             path = f"{self.root}/{name}/{folder}"
             dated = rows.withColumn("_day", day.cast("string"))
@@ -155,9 +156,10 @@ class TableStore:
             dated.write.partitionBy("_day").parquet(path)
             self._written.append((name, path))
             found = {d.removeprefix("_day="): folder for d in list_dirs(self.spark, path) if d.startswith("_day=")}
-            kept = {d: f for d, f in self.day_folders(name).items() if d not in days}
-            listed = self.spark.createDataFrame(sorted((kept | found).items()), "day string, folder string")
-            self.save(f"{name}_days", listed.coalesce(1))
+            if found or days:
+                kept = {d: f for d, f in self.day_folders(name).items() if d not in (days or found)}
+                listed = self.spark.createDataFrame(sorted((kept | found).items()), "day string, folder string")
+                self.save(f"{name}_days", listed.coalesce(1))
         return self.read_days(name, rows.schema)
 
     def read_days(self, name: str, schema: T.StructType, days: Collection[str] | None = None) -> DataFrame:
@@ -173,6 +175,11 @@ class TableStore:
             found = found.unionByName(rows.where(F.col("_day").isin(held)).drop("_day"))
         return found
 
+    def read_newest_day(self, name: str, schema: T.StructType) -> DataFrame:
+        """The rows of the newest day of a table kept by day; none if it is empty."""
+        dated = [day for day in self.day_folders(name) if day[0].isdigit()]  # rows without a date have no day
+        return self.read_days(name, schema, {max(dated)} if dated else set())
+
     def remove_replaced(self, names: Iterable[str]) -> list[str]:
         """Deletes what newer versions of the named tables replaced, and returns the folders.
 

@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +126,27 @@ def test_flat_load_moves_returning_keys_and_can_be_repeated(spark, data_dir, tmp
     back = spark.createDataFrame([("a", 1, datetime(2025, 1, 3))], schema)
     found = stored_build.merge_days(store, "t", back, ["ingesta_id", "card_id"])
     assert sorted((r.ingesta_id, r.ingesta_ts.day) for r in found.collect()) == [("a", 3), ("b", 2)]
+
+
+def test_flat_load_parses_new_envelopes_once(spark, tmp_path, monkeypatch):
+    log = lambda rows: spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+    p = Pipeline(spark, log(FIRST), None, None, store=TableStore(spark, str(tmp_path / "store")), as_of=AT)
+    log(FIRST[1:] + LATER).write.parquet(f"{tmp_path}/new_envelopes")
+    merge, read = stored_build.merge_days, []
+    monkeypatch.setattr(stored_build, "merge_days", lambda store, name, updates, keys: read.extend(updates.inputFiles()) or merge(store, name, updates, keys))
+    found = stored_build.load_flat_tables(p, spark.read.parquet(f"{tmp_path}/new_envelopes"))
+    assert read and not [f for f in read if "/new_envelopes/" in f]
+    # the envelope of the newest stored day is not newer, and card 1 of envelope "a" moves to its new day
+    assert sorted((r.ingesta_id, r.card_id, r.ingesta_ts.day) for r in found.collect()) == [("a", 1, 4), ("a", 2, 1), ("b", 1, 2)]
+    assert p.store.read_days("flat_card_sets", p.flat_card_sets.schema).count() == 3
+
+
+def test_newest_day_and_days_found_in_the_rows(spark, tmp_path):
+    store, schema = TableStore(spark, str(tmp_path)), "d date, n int"
+    rows = lambda *found: spark.createDataFrame(found, schema)
+    assert store.replace_days("t", rows(), F.col("d")).isEmpty() and not store.exists("t_days")  # no rows, nothing stored
+    assert store.read_newest_day("t", rows().schema).isEmpty()
+    store.replace_days("t", rows((date(2025, 1, 1), 1), (date(2025, 1, 2), 2), (date(2025, 1, 2), 2), (None, 9)), F.col("d"))
+    store.replace_days("t", rows((date(2025, 1, 1), 3)), F.col("d"))
+    assert [r.n for r in store.read_newest_day("t", rows().schema).collect()] == [2, 2]
+    assert sorted(r.n for r in store.read_days("t", rows().schema).collect()) == [2, 2, 3]

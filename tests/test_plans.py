@@ -82,3 +82,20 @@ def test_run_date_needs_no_join(lazy):
     calendar = dimensions.dim_date(lazy.spark)
     dated = cards.withColumn("fecha_sk", facts._run_date_key(calendar, datetime(2025, 7, 1)))
     assert "NestedLoop" not in _plan(dated)
+
+
+def test_archetypes_read_staged_rows_once(spark, tmp_path, monkeypatch):
+    from cardflow.plans import dimensions
+
+    # made-up rows: repeated ones, missing values, and a tie of two attributes
+    schema = "archetype_id string, card_id long, attribute_id string, race_id string"
+    rows = [("A", 1, "WIND", None), ("A", 1, "WIND", None), ("A", 2, "FIRE", "Fish"), ("A", 2, "FIRE", "Aqua"), ("A", 2, None, "Fish"),
+            ("A", None, None, "Aqua"), ("A", 3, None, "Fish"), ("B", None, None, None), (None, 4, "WIND", "Fish")]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/stage_cards")
+    bans = spark.createDataFrame([(1, "Limited"), (1, None), (2, "Forbidden"), (4, "Limited"), (None, "Forbidden")], "card_id long, ban_tcg string")
+
+    numbered = []
+    monkeypatch.setattr(dimensions, "number_rows", lambda df, *args: numbered.append(df) or number_rows(df, *args))
+    found = dimensions.dim_archetypes(spark.read.parquet(f"{tmp_path}/stage_cards"), bans)
+    assert sorted(map(tuple, found.collect())) == [(1, "A", 3, "FIRE", "Fish", True, True), (2, "B", 0, None, None, False, False)]
+    assert not numbered[0].inputFiles()  # all joined parts come from the counted rows

@@ -55,26 +55,32 @@ def _day() -> Column:
     return F.to_date("ingesta_ts").cast("string")
 
 
-def _log_days(log: DataFrame) -> DataFrame:
+def _log_days(log: DataFrame, loaded_until: datetime | None) -> DataFrame:
     """Per day, what tells one state of the log from another: its envelopes, their checksum
-    and the newest run.  Payloads are not read."""
-    checksum = F.bit_xor(F.xxhash64("ingesta_id", "ingesta_ts", "http_status_code", "endpoint_url"))
-    return log.groupBy(_day().alias("day")).agg(
-        F.count("*").alias("envelopes"), checksum.alias("checksum"), F.max("ingesta_ts").alias("newest")
-    )
-
-
-def _changes(store: TableStore, log: DataFrame, now: DataFrame) -> tuple[set[str], datetime | None]:
-    """The days on which the log differs from what was loaded and, if it only gained runs
-    newer than all loaded ones, the time of the newest loaded one."""
-    if not store.exists("loaded_days"):
-        return {row.day for row in now.select("day").collect()}, None
-    before = store.read("loaded_days")
-    newest = before.agg(F.max("newest")).first()[0]
-    older = _log_days(log.where(F.col("ingesta_ts") <= F.lit(newest).cast("timestamp_ntz")))
+    and the newest run.  ``older`` tells the same of the envelopes up to ``loaded_until``
+    alone, so the log is read once.  Payloads are not read."""
+    checksum = F.xxhash64("ingesta_id", "ingesta_ts", "http_status_code", "endpoint_url")
+
+    def state(counts: Column) -> list[Column]:
+        return [F.count_if(counts).alias("envelopes"), F.bit_xor(F.when(counts, checksum)).alias("checksum"),
+                F.max(F.when(counts, F.col("ingesta_ts"))).alias("newest")]
+
+    is_older = F.col("ingesta_ts") <= F.lit(loaded_until).cast("timestamp_ntz")
+    return log.groupBy(_day().alias("day")).agg(*state(F.lit(True)), F.struct(*state(is_older)).alias("older"))
+
+
+def _changes(store: TableStore, log: DataFrame) -> tuple[DataFrame, set[str], datetime | None]:
+    """The state of the log by day, the days on which it differs from what was loaded and, if it
+    only gained runs newer than all loaded ones, the time of the newest loaded one."""
+    before = store.read("loaded_days") if store.exists("loaded_days") else None
+    newest = None if before is None else before.agg(F.max("newest")).first()[0]
+    found = store.write("log_days", _log_days(log, newest))
+    now, older = found.drop("older"), found.where("older.envelopes > 0").select("day", "older.*")
+    if before is None:
+        return now, {row.day for row in now.select("day").collect()}, None
     only_newer = older.exceptAll(before).isEmpty() and before.exceptAll(older).isEmpty()
     differing = now.exceptAll(before).unionByName(before.exceptAll(now))
-    return {row.day for row in differing.select("day").distinct().collect()}, newest if only_newer else None
+    return now, {row.day for row in differing.select("day").distinct().collect()}, newest if only_newer else None
 
 
 def resume(p: Pipeline) -> DataFrame:
@@ -83,8 +89,7 @@ def resume(p: Pipeline) -> DataFrame:
     Returns the stored tables' row counts.  Repeated on the same log it changes nothing.
     """
     store = p.store
-    now = store.write("log_days", _log_days(p.landing))
-    days, loaded_until = _changes(store, p.landing, now)
+    now, days, loaded_until = _changes(store, p.landing)
     log = p.landing.where(_day().isin(sorted(days)))
     # gathered by day once, for all the tables below
     by_day = flat.card_observations(log).withColumn("_day", _day()).hint("rebalance", "_day").drop("_day")

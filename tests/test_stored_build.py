@@ -150,3 +150,20 @@ def test_newest_day_and_days_found_in_the_rows(spark, tmp_path):
     store.replace_days("t", rows((date(2025, 1, 1), 3)), F.col("d"))
     assert [r.n for r in store.read_newest_day("t", rows().schema).collect()] == [2, 2]
     assert sorted(r.n for r in store.read_days("t", rows().schema).collect()) == [2, 2, 3]
+
+
+def test_changed_days_are_found_in_one_reading_of_the_log(spark, tmp_path, monkeypatch):
+    store, make, readings = TableStore(spark, str(tmp_path)), stored_build._log_days, []
+    monkeypatch.setattr(stored_build, "_log_days", lambda *args: readings.append(args) or make(*args))
+
+    def changes(rows):
+        now, days, loaded_until = stored_build._changes(store, spark.createDataFrame(rows, ENVELOPE_SCHEMA))
+        store.save("loaded_days", now)
+        return sorted(days), loaded_until
+
+    evening = [("d", "pre", "url", 200, "{}", datetime(2025, 5, 2, 20), False)]  # on the newest loaded day
+    assert changes(FIRST) == (["2025-05-01", "2025-05-02"], None)
+    assert changes(FIRST + evening) == (["2025-05-02"], datetime(2025, 5, 2, 6))
+    assert changes(FIRST + evening) == ([], datetime(2025, 5, 2, 20))
+    assert changes(FIRST + evening + LATE) == (["2025-05-02"], None)
+    assert len(readings) == 4

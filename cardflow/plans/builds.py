@@ -71,6 +71,8 @@ def build_all(p: Pipeline, quality: bool = True, max_workers: int = MAX_CONCURRE
                 result = task.result()
                 if name in wave:
                     built[name] = result
+            if "dim_sets" in wave:  # holds every printing once; staged rows repeat them in each run
+                p.use("printings", built["dim_sets"])
             pending_report = QUALITY_AFTER_WAVE.get(i) if quality else None
         if pending_report is not None:
             p.keep(pending_report[0], pending_report[1](p))
@@ -119,8 +121,10 @@ def load_new_runs(previous: Pipeline, responses: DataFrame, as_of: datetime, siz
         for name, stages in staging.STAGED.items() for staged, stage in stages.items()
         if p0.store_staging and store.exists(staged)
     }
-    marks = {name: store.read(name).agg(F.max("ingesta_ts")).scalar() for name in tables}
-    is_new = {name: m.isNull() | (F.col("ingesta_ts") > m) for name, m in marks.items()}
+    # The newest run of every table is read once, for the parse and all appends.
+    newest = [store.read(name).agg(F.max("ingesta_ts")).scalar().cast("string").alias(name) for name in tables]
+    marks = p0.spark.range(1).select(*newest).first().asDict()
+    is_new = {name: F.lit(True) if m is None else F.col("ingesta_ts") > F.lit(m).cast("timestamp_ntz") for name, m in marks.items()}
     # parsed once for all tables
     observations = store.write(
         "new_observations", flat.card_observations(p.landing.where(reduce(or_, is_new.values())))

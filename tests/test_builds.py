@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from cardflow import jobs
-from cardflow.plans import builds, history, staging
+from cardflow.plans import builds, dimensions, history, staging
 from cardflow.plans.pipeline import Pipeline
 from cardflow.sources import landing
 from cardflow.storage import TableStore
@@ -87,3 +87,13 @@ def test_full_build_counts_match_single_queries(spark, data_dir):
                         ("fact_arbitrage", jobs.fact_arbitrage), ("dim_sets", jobs.dim_sets),
                         ("stage_card_images", jobs.stage_card_images)]:
         assert counts[name] == query(spark, src).count()
+
+
+def test_card_dimension_counts_distinct_printings(spark, data_dir, monkeypatch):
+    read, make = [], dimensions.dim_cards
+    monkeypatch.setattr(dimensions, "dim_cards", lambda cards, sets, images: read.extend(sets.inputFiles()) or make(cards, sets, images))
+    p = Pipeline.from_dir(spark, os.path.join(data_dir, "sf0.001"), store_staging=True,
+                          store=TableStore(spark, tempfile.mkdtemp(prefix="build-", dir="/tmp")))
+    found = builds.build_all(p, quality=False)["dim_cards"]
+    assert read and all("/dim_sets/" in file for file in read)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, make(p.stage_cards, p.stage_card_sets, p.stage_card_images).collect()))
